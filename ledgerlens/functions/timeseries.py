@@ -164,6 +164,27 @@ def as_of_lookup(spine_df: DataFrame, facts: DataFrame, keys: Sequence[str], tim
                          *[F.col(f"_last.{c}").alias(c) for c in value_cols])
 
 
+def cumulative_as_of(targets: DataFrame, facts: DataFrame, keys: Sequence[str], time_col: str,
+                     value_col: str, out_col: str) -> DataFrame:
+    """Add to each target row the sum of fact values of its key with time <= its time.
+
+    ``facts`` should be pre-aggregated to one row per (keys, time_col).
+    Targets and facts are unioned and a running sum per key is read off at
+    the target rows (facts sort first at equal time), so no range join is
+    needed; the result is 0 before the first fact.
+    """
+    keys = list(keys)
+    t_cols = [c for c in targets.columns if c not in keys and c != time_col]
+    f = facts.select(*keys, time_col, F.col(value_col).cast("double").alias("_v"), F.lit(0).alias("_side"))
+    t = targets.select(*keys, time_col, F.lit(None).cast("double").alias("_v"), F.lit(1).alias("_side"),
+                       F.struct(*[F.col(c) for c in t_cols]).alias("_t"))
+    u = f.unionByName(t, allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(time_col, "_side").rowsBetween(Window.unboundedPreceding, 0)
+    run = u.withColumn(out_col, F.coalesce(F.sum("_v").over(w), F.lit(0.0))).filter(F.col("_side") == 1)
+    return run.select(*keys, time_col, *[F.col(f"_t.{c}").alias(c) for c in t_cols], out_col) \
+        .select(*targets.columns, out_col)
+
+
 def moving_average(col: str, keys: Sequence[str], order_col: str, rows: int = 8) -> Column:
     """Mean of ``col`` over this row and the ``rows - 1`` preceding rows of the key."""
     w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(-(rows - 1), 0)

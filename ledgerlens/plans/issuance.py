@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import issuance as ops
+from ledgerlens.plans.defaults import AS_OF_DATE, PRODUCT
 from ledgerlens.sources import Tables
 
-AS_OF_DATE = "2022-12-31"
 
 
 def issuance_events_view(tables: Tables) -> DataFrame:
@@ -42,7 +42,7 @@ def calendar_spine(spark: SparkSession, root: str, as_of: str = AS_OF_DATE, grai
     return ops.calendar_spine(issuance_events_view(Tables(spark, root)), as_of, grain)
 
 
-def unit_supply_lookup(spark: SparkSession, root: str, symbol: str = "NTVLX2",
+def unit_supply_lookup(spark: SparkSession, root: str, symbol: str = PRODUCT,
                        as_of: str = AS_OF_DATE) -> DataFrame:
     """Daily supply rows of one product."""
     return ops.unit_supply_lookup(issuance_daily_view(Tables(spark, root), as_of), symbol)

@@ -60,6 +60,29 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to read the Parquet at ``path`` as a file stream.
+
+    A table stored as a folder is streamed as that folder.  A table stored
+    as a single file is streamed from its folder, filtered to its name, so
+    that later files of the same name pattern are picked up as they arrive.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rstrip("/").rsplit("/", 1)[0], name
+    return path, None
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 16) -> DataFrame:
+    """Parquet files at ``path`` as a stream with a fixed schema."""
+    folder, name = stream_location(spark, path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
 class Tables:
     """Lazy accessors for the tables under one root folder."""
 
