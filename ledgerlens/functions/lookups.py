@@ -32,9 +32,17 @@ def labelled_address(labels: DataFrame, name: str) -> bytes:
 
 
 def priced_token_address(minute_prices: DataFrame, symbol: str) -> bytes:
-    """Contract address that carries prices under ``symbol``."""
-    return bytes(_single(minute_prices.filter((F.col("symbol") == symbol) & F.col("contract_address").isNotNull()),
-                         "contract_address", f"priced token {symbol!r}"))
+    """Contract address that carries most prices under ``symbol`` (ties: smallest address).
+
+    A symbol can appear on several addresses (copies, stray rows); the
+    address with most price rows is the token's.
+    """
+    counts = (minute_prices.filter((F.col("symbol") == symbol) & F.col("contract_address").isNotNull())
+              .groupBy("contract_address").agg(F.count(F.lit(1)).alias("_n")))
+    top = counts.orderBy(F.col("_n").desc(), F.col("contract_address").asc()).limit(1).collect()
+    if not top:
+        raise LookupError(f"no priced token {symbol!r}")
+    return bytes(top[0][0])
 
 
 def normalised_label_type(col: str = "label_type") -> Column:

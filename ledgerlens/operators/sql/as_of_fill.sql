@@ -10,7 +10,7 @@ apy AS (SELECT evt_block_time, evt_tx_hash, rate,
 borrows AS (SELECT DISTINCT * FROM protocol_logs WHERE event_name = 'Borrow'),
 med AS (SELECT CAST(evt_block_time AT TIME ZONE 'UTC' AS DATE) AS day,
                quantile_disc(CAST(args.borrow_rate AS DOUBLE) / 1e27, 0.5) AS median_rate, COUNT(*) AS borrows
-        FROM borrows WHERE args.reserve = (SELECT DISTINCT contract_address FROM minute_prices WHERE symbol = 'WNTV' AND contract_address IS NOT NULL) AND args.rate_mode = '2' AND args.borrow_rate IS NOT NULL
+        FROM borrows WHERE args.reserve = (SELECT contract_address FROM minute_prices WHERE symbol = 'WNTV' AND contract_address IS NOT NULL GROUP BY contract_address ORDER BY COUNT(*) DESC, contract_address LIMIT 1) AND args.rate_mode = '2' AND args.borrow_rate IS NOT NULL
         GROUP BY 1),
 days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2021-04-01', TIMESTAMP '2022-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
 filled AS (

@@ -1,7 +1,7 @@
 -- Premium of the pool's USD price over NAV at each hour start.
 WITH prod AS (SELECT token_address AS p FROM products WHERE symbol = 'NTVLX2'),
-c AS (SELECT (SELECT DISTINCT contract_address FROM minute_prices WHERE symbol = 'ASNTV' AND contract_address IS NOT NULL) AS a),
-dbt AS (SELECT (SELECT DISTINCT contract_address FROM minute_prices WHERE symbol = 'VDWNTV' AND contract_address IS NOT NULL) AS a),
+c AS (SELECT (SELECT contract_address FROM minute_prices WHERE symbol = 'ASNTV' AND contract_address IS NOT NULL GROUP BY contract_address ORDER BY COUNT(*) DESC, contract_address LIMIT 1) AS a),
+dbt AS (SELECT (SELECT contract_address FROM minute_prices WHERE symbol = 'VDWNTV' AND contract_address IS NOT NULL GROUP BY contract_address ORDER BY COUNT(*) DESC, contract_address LIMIT 1) AS a),
 tt AS (SELECT DISTINCT * FROM token_transfers
        WHERE value IS NOT NULL AND contract_address IN ((SELECT a FROM c), (SELECT a FROM dbt))),
 flows AS (SELECT date_trunc('minute', evt_block_time AT TIME ZONE 'UTC') AS minute, contract_address AS token, 'in' AS dir, value

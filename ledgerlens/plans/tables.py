@@ -37,7 +37,7 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "day") -> DataFrame:
-    """Read a day-partitioned store with its schema; an absent or empty store reads as no rows."""
+    """Read a date-partitioned store with its schema; an absent or empty store reads as no rows."""
     full = T.StructType(schema.fields + [T.StructField(partition_col, T.DateType(), True)])
     try:
         return spark.read.schema(full).parquet(path)
@@ -45,6 +45,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partitio
         return spark.createDataFrame([], full)
 
 
+def write_by_day(df: DataFrame, path: str, mode: str = "append", partition_col: str = "day") -> None:
+    """Write ``df`` partitioned by ``partition_col``.
+
+    ``mode="overwrite"`` replaces only the partitions present in ``df``.
+    The rebalance hint clusters rows by partition value before the write,
+    so each day is written by few tasks (few files) while adaptive
+    execution still splits a very large day across several tasks.
+    """
+    writer = df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def rows_not_in(new: DataFrame, existing: DataFrame | None, cols: list[str]) -> DataFrame:
     """Rows of ``new`` with no equal row (NULLs equal) in ``existing``."""
     if existing is None:
@@ -66,7 +80,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, target: str, cols: lis
         touched = rows.select(partition_col).distinct()
         existing = existing.join(touched, on=partition_col, how="left_semi")
     fresh = rows_not_in(rows, existing, cols + [partition_col]) if existing is not None else rows
-    fresh.select(*cols, partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
+    write_by_day(fresh.select(*cols, partition_col), target, "append", partition_col)
 
 
 def product_dimension_load(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +146,7 @@ def update_daily_transfer_totals(spark: SparkSession, files: list[str], state: s
         append_new_rows(spark, rows, store, TRANSFER_COLUMNS)
         touched = rows.select("day").distinct()
         stored = spark.read.parquet(store).join(touched, on="day", how="left_semi")
-        (daily_transfer_totals(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(target))
+        write_by_day(daily_transfer_totals(stored), target, "overwrite")
         spark.createDataFrame([(f,) for f in new_files], "file string").write.mode("append").parquet(log_path)
     return spark.read.parquet(target).select("token", "day", "transfers", "volume", "null_values", "senders")
 
@@ -177,8 +190,7 @@ def merge_balances(spark: SparkSession, updates: DataFrame, target: str) -> Data
         merged = chosen
     # The merge reads the partitions it rewrites: materialise it first.
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part")
-     .parquet(target))
+    write_by_day(merged, target, "overwrite", "part")
     return spark.read.parquet(target).select(*BALANCE_COLUMNS)
 
 

@@ -1,13 +1,14 @@
 """Streaming issuance event table: issue/redeem logs and router logs as two streams.
 
 Both logs are read as streams and unioned into one micro-batch stream.
-Each batch appends its distinct rows to two day-partitioned stores (the
+Each batch appends its distinct rows to two month-partitioned stores (the
 issuance logs and the router logs) and then recomputes the normalised
-events of the affected days from the stores, overwriting those day
+events of the affected months from the stores, overwriting those month
 partitions of the event table.  A router log marks events of its own day
 and of the day before as affected, so a router row that arrives in a
 later batch (up to a day after the event) turns the event's route type
-into ``Exchange``.  Replayed batches add nothing to the stores and
+into ``Exchange``.  Issuance logs are product-level events (a small
+stream), so month partitions keep the tables to few files.  Replayed batches add nothing to the stores and
 recompute the same partitions, so restarts neither lose nor repeat rows.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.issuance import EVENT_COLUMNS, issuance_events
 from ledgerlens.plans.storage import job_table_path
-from ledgerlens.plans.tables import append_new_rows, read_or_empty
+from ledgerlens.plans.tables import append_new_rows, read_or_empty, write_by_day
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources import SCHEMAS, read_stream, read_table, table_path
 from ledgerlens.streaming.transfers_stream import run_available
@@ -31,7 +32,11 @@ ROUTER_LAG_DAYS = 1
 
 def tagged_stream(spark: SparkSession, name: str, source: str, kind: str) -> DataFrame:
     stream = read_stream(spark, source, SCHEMAS[name])
-    return stream.withColumn("_kind", F.lit(kind)).withColumn("day", F.to_date("evt_block_time"))
+    return stream.withColumn("_kind", F.lit(kind)).withColumn("month", month_of(F.col("evt_block_time")))
+
+
+def month_of(ts):
+    return F.trunc(F.to_date(ts), "month")
 
 
 def maintain_issuance_events(spark: SparkSession, issuance_source: str, router_source: str, products: DataFrame,
@@ -45,24 +50,26 @@ def maintain_issuance_events(spark: SparkSession, issuance_source: str, router_s
     def handle(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        logs = batch.filter(F.col("_kind") == "issuance").select(*ISSUANCE_COLUMNS, "day")
-        routers = batch.filter(F.col("_kind") == "router").select(*ROUTER_COLUMNS, "day")
-        append_new_rows(session, logs, logs_store, ISSUANCE_COLUMNS)
-        append_new_rows(session, routers, routers_store, ROUTER_COLUMNS)
-        affected = logs.select("day").unionByName(
-            routers.select(F.explode(F.sequence(F.date_sub("day", ROUTER_LAG_DAYS), F.col("day"))).alias("day"))
-        ).distinct()
+        logs = batch.filter(F.col("_kind") == "issuance").select(*ISSUANCE_COLUMNS, "month")
+        routers = batch.filter(F.col("_kind") == "router").select(*ROUTER_COLUMNS, "month")
+        append_new_rows(session, logs, logs_store, ISSUANCE_COLUMNS, "month")
+        append_new_rows(session, routers, routers_store, ROUTER_COLUMNS, "month")
+        lagged = F.date_sub(F.to_date("evt_block_time"), ROUTER_LAG_DAYS)
+        affected = logs.select("month").unionByName(
+            routers.select(F.explode(F.array(F.col("month"), F.trunc(lagged, "month"))).alias("month"))
+        ).distinct().persist()
         batch.unpersist()
-        stored_logs = read_or_empty(session, logs_store, SCHEMAS["issuance_logs"]).join(
-            affected, on="day", how="left_semi")
-        router_days = affected.select(
-            F.explode(F.sequence(F.col("day"), F.date_add("day", ROUTER_LAG_DAYS))).alias("day")).distinct()
-        stored_routers = read_or_empty(session, routers_store, SCHEMAS["router_logs"]).join(
-            router_days, on="day", how="left_semi")
+        stored_logs = read_or_empty(session, logs_store, SCHEMAS["issuance_logs"], "month").join(
+            affected, on="month", how="left_semi")
+        # Router logs of an affected month and of the month after it can match.
+        router_months = affected.select(
+            F.explode(F.array(F.col("month"), F.add_months("month", 1))).alias("month")).distinct()
+        stored_routers = read_or_empty(session, routers_store, SCHEMAS["router_logs"], "month").join(
+            router_months, on="month", how="left_semi")
         events = issuance_events(stored_logs.select(*ISSUANCE_COLUMNS), products,
                                  stored_routers.select(*ROUTER_COLUMNS))
-        (events.withColumn("day", F.to_date("evt_block_time")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
+        write_by_day(events.withColumn("month", month_of(F.col("evt_block_time"))), target, "overwrite", "month")
+        affected.unpersist()
 
     run_available(stream, handle, checkpoint, "issuance_events_stream")
     return spark.read.parquet(target).select(*EVENT_COLUMNS)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.units import exact_sum
 from ledgerlens.plans.storage import job_table_path
-from ledgerlens.plans.tables import TRANSFER_COLUMNS, append_new_rows
+from ledgerlens.plans.tables import TRANSFER_COLUMNS, append_new_rows, write_by_day
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources import SCHEMAS, read_stream, table_path
 
@@ -74,8 +74,7 @@ def hourly_transfer_stream(spark: SparkSession, source: str, rows_table: str, ta
         append_new_rows(session, batch, rows_table, TRANSFER_COLUMNS)
         touched = batch.select("day").distinct()
         stored = session.read.parquet(rows_table).join(touched, on="day", how="left_semi")
-        (hourly_totals(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(target))
+        write_by_day(hourly_totals(stored), target, "overwrite")
 
     run_available(transfer_stream(spark, source), handle, checkpoint, "transfers_hourly_stream")
     return spark.read.parquet(target).select("token", "hour", "transfers", "volume", "senders")
