@@ -68,7 +68,8 @@ def running_total(df: DataFrame, keys: Sequence[str], order_col: str,
     keys = list(keys)
 
     def total(col: str, window: Window) -> Column:
-        return exact_running_sum(col, window) if exact else F.sum(col).over(window)
+        # NULL inputs count as 0; in exact mode a NULL marks an overflow and propagates.
+        return exact_running_sum(col, window) if exact else F.coalesce(F.sum(col).over(window), F.lit(0.0))
 
     if not by_day:
         w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
@@ -100,7 +101,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order_col: str,
         if exact:
             outs.append(F.try_add(F.col(f"_c{i}"), exact_running_sum(c, inner)).alias(o))
         else:
-            outs.append((F.col(f"_c{i}") + F.sum(c).over(inner)).alias(o))
+            outs.append((F.col(f"_c{i}") + total(c, inner)).alias(o))
     return joined.select(*df.columns, *outs)
 
 
