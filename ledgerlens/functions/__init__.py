@@ -3,9 +3,11 @@
 from ledgerlens.functions.timeseries import (
     as_of_lookup,
     bucket,
+    ceil_bucket,
     forward_fill,
     moving_average,
     running_total,
+    running_total_and_fill,
     spine,
 )
 from ledgerlens.functions.units import (
@@ -20,7 +22,7 @@ from ledgerlens.functions.units import (
 )
 
 __all__ = [
-    "ZERO_ADDRESS", "address_lit", "as_of_lookup", "bucket", "exact_add", "exact_running_sum",
-    "exact_sub", "exact_sum", "forward_fill", "moving_average", "running_total", "scale", "spine",
-    "zero_address",
+    "ZERO_ADDRESS", "address_lit", "as_of_lookup", "bucket", "ceil_bucket", "exact_add", "exact_running_sum",
+    "exact_sub", "exact_sum", "forward_fill", "moving_average", "running_total", "running_total_and_fill",
+    "scale", "spine", "zero_address",
 ]

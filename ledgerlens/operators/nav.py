@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timeseries import bucket, forward_fill, moving_average, running_total, spine
+from ledgerlens.functions.timeseries import (
+    bucket,
+    ceil_bucket,
+    moving_average,
+    running_total,
+    running_total_and_fill,
+    spine,
+)
 from ledgerlens.functions.units import ZERO_ADDRESS, scale
 from ledgerlens.operators.transfers import valued_transfers
 
@@ -23,71 +30,105 @@ def _ratio(num, den):
     return F.when(den != 0, num / den)
 
 
-def nav_aum_minute(transfers: DataFrame, events: DataFrame, minute_prices: DataFrame, product: bytes,
-                   symbol: str, collateral: bytes, debt: bytes, as_of_minute: str,
-                   native_symbol: str = "NTV", decimals: int = 18) -> DataFrame:
-    """Per-minute collateral, debt, supply, AUM and NAV per unit of one product.
-
-    Contract flows of the collateral and debt tokens are signed (+ into the
-    product contract, - out of it); flows equal in (minute, token,
-    direction, value) count once.  Prices are the latest non-NULL minute
-    mean at or before each minute.
+def nav_aum(transfers: DataFrame, events: DataFrame, minute_prices: DataFrame, product: bytes,
+            symbol: str, collateral: bytes, debt: bytes, as_of_minute: str,
+            native_symbol: str = "NTV", decimals: int = 18, grain: str = "minute",
+            close: bool = False) -> DataFrame:
+    """Collateral, debt, supply, AUM and NAV per unit of one product per time bucket.
+
+    Every ``grain`` bucket (``minute``, ``hour`` or ``day``) from the first
+    contract flow to ``as_of_minute`` gets the state at its start minute,
+    or with ``close=True`` at its last minute (the as-of minute for the
+    last bucket): all flows and issuance up to and including that minute,
+    and the latest non-NULL minute mean price at or before it.  So
+    ``grain="hour"`` is the minute series read at hour starts and
+    ``grain="day", close=True`` the minute series read at each day's last
+    minute, each computed on far fewer rows than the minute series.
+    Contract flows of the collateral and debt tokens are signed (+ into
+    the product contract, - out of it); flows equal in (minute, token,
+    direction, value) count once.  The time column is named after the
+    grain (a date for ``day``).
     """
     end = F.lit(as_of_minute).cast("timestamp")
+    # Rows of minutes up to and including the as-of minute (a raw-column bound the scan can use).
+    before_end = F.col("evt_block_time") < F.date_trunc("minute", end) + F.expr("INTERVAL 1 MINUTE")
     p = F.lit(product)
+
+    def at(minute_col):
+        # Bucket whose reported state includes this minute.
+        return bucket(minute_col, grain) if close else ceil_bucket(minute_col, grain)
+
     moves = valued_transfers(transfers.filter(
-        F.col("contract_address").isin(F.lit(collateral), F.lit(debt))
+        F.col("contract_address").isin(F.lit(collateral), F.lit(debt)) & before_end
         & ((F.col("to_address") == p) | (F.col("from_address") == p))))
     legs = moves.select(
-        F.date_trunc("minute", "evt_block_time").alias("minute"), "contract_address", "value",
+        F.date_trunc("minute", "evt_block_time").alias("_min"), "contract_address", "value",
         F.explode(F.array(
             F.when(F.col("to_address") == p, F.lit("in")), F.when(F.col("from_address") == p, F.lit("out"))
         )).alias("direction")).filter(F.col("direction").isNotNull()).dropDuplicates()
     signed = F.when(F.col("direction") == "in", 1.0).otherwise(-1.0) * scale("value", decimals)
-    flows = legs.groupBy("minute").agg(
+    flows = legs.groupBy(at(F.col("_min")).alias("_b")).agg(
         F.sum(F.when(F.col("contract_address") == F.lit(collateral), signed).otherwise(0.0)).alias("_dc"),
         F.sum(F.when(F.col("contract_address") == F.lit(debt), signed).otherwise(0.0)).alias("_dd"))
-    issuance = (events.filter(F.col("symbol") == symbol)
-                .groupBy(F.date_trunc("minute", "evt_block_time").alias("minute"))
-                .agg(F.sum(F.when(F.col("evt_type") == "Issue", F.col("amount"))
-                           .otherwise(-F.col("amount"))).alias("_ds")))
-    prices = (minute_prices.dropDuplicates().filter(F.col("price").isNotNull())
+    issued = events.filter((F.col("symbol") == symbol) & before_end)
+    issuance = issued.groupBy(at(F.date_trunc("minute", "evt_block_time")).alias("_b")).agg(
+        F.sum(F.when(F.col("evt_type") == "Issue", F.col("amount")).otherwise(-F.col("amount"))).alias("_ds"))
+    prices = (minute_prices.dropDuplicates().filter(F.col("price").isNotNull() & (F.col("minute") <= end))
               .filter(F.col("contract_address").isin(F.lit(collateral), F.lit(debt))
                       | ((F.col("symbol") == native_symbol) & F.col("contract_address").isNull()))
-              .groupBy("minute").agg(
+              .groupBy(F.col("minute").alias("_t")).agg(
                   F.avg(F.when(F.col("contract_address") == F.lit(collateral), F.col("price"))).alias("_pc"),
                   F.avg(F.when(F.col("contract_address") == F.lit(debt), F.col("price"))).alias("_pd"),
-                  F.avg(F.when(F.col("contract_address").isNull(), F.col("price"))).alias("_pn")))
-    start = flows.groupBy().agg(F.min("minute").alias("_first")).withColumn("_k", F.lit(1))
-    grid = spine(start, ["_k"], "_first", end, "minute", out_col="minute").withColumn("_grid", F.lit(1))
-    facts = (flows.unionByName(issuance, allowMissingColumns=True)
-             .unionByName(prices, allowMissingColumns=True).filter(F.col("minute") <= end))
-    dense = (grid.drop("_k").unionByName(facts, allowMissingColumns=True).groupBy("minute").agg(
+                  F.avg(F.when(F.col("contract_address").isNull(), F.col("price"))).alias("_pn"))
+              .withColumn("_b", at(F.col("_t"))))
+    start = flows.groupBy().agg(F.min("_b").alias("_first")).withColumn("_k", F.lit(1))
+    grid = (spine(start, ["_k"], "_first", end, grain, out_col="_b")
+            .select(F.col("_b").cast("timestamp").alias("_b"), F.lit(1).alias("_grid")))
+    facts = flows.unionByName(issuance, allowMissingColumns=True).unionByName(prices, allowMissingColumns=True)
+    # One row per bucket: summed flows, and each price at its latest priced minute in the bucket.
+    dense = (grid.unionByName(facts, allowMissingColumns=True).groupBy("_b").agg(
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("_dc", "_dd", "_ds")],
-        *[F.max(c).alias(c) for c in ("_pc", "_pd", "_pn")], F.max("_grid").alias("_grid"))
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_t"))).alias(c) for c in ("_pc", "_pd", "_pn")],
+        F.max("_grid").alias("_grid"))
         .withColumn("_k", F.lit(1)))
-    run = running_total(dense, ["_k"], "minute", ["_dc", "_dd", "_ds"],
-                        ["collateral_units", "debt_units", "supply"], by_day=True)
-    filled = forward_fill(run, ["_k"], "minute", ["_pc", "_pd", "_pn"], by_day=True)
-    out = filled.filter(F.col("_grid") == 1)
+    state = running_total_and_fill(dense, ["_k"], "_b", ["_dc", "_dd", "_ds"],
+                                   ["collateral_units", "debt_units", "supply"], ["_pc", "_pd", "_pn"])
+    out = state.filter(F.col("_grid") == 1)
     aum_usd = F.col("collateral_units") * F.col("_pc") - F.col("debt_units") * F.col("_pd")
     out = out.withColumn("aum_usd", aum_usd).withColumn("aum_native", _ratio(F.col("aum_usd"), F.col("_pn")))
-    return out.select("minute", "collateral_units", "debt_units", "supply", "aum_usd", "aum_native",
+    when = F.col("_b").cast("date") if grain == "day" else F.col("_b")
+    return out.select(when.alias(grain), "collateral_units", "debt_units", "supply", "aum_usd", "aum_native",
                       _ratio(F.col("aum_usd"), F.col("supply")).alias("nav_usd"),
                       _ratio(F.col("aum_native"), F.col("supply")).alias("nav_native"))
 
 
+def nav_aum_minute(transfers: DataFrame, events: DataFrame, minute_prices: DataFrame, product: bytes,
+                   symbol: str, collateral: bytes, debt: bytes, as_of_minute: str,
+                   native_symbol: str = "NTV", decimals: int = 18) -> DataFrame:
+    """Per-minute collateral, debt, supply, AUM and NAV per unit of one product (see :func:`nav_aum`)."""
+    return nav_aum(transfers, events, minute_prices, product, symbol, collateral, debt, as_of_minute,
+                   native_symbol, decimals, "minute")
+
+
 def nav_aum_daily_close(nav_minute: DataFrame) -> DataFrame:
-    """The row of each day's last minute, keyed by the day."""
+    """The row of each day's last minute of a minute series, keyed by the day.
+
+    Equal to :func:`nav_aum` with ``grain="day", close=True``, which
+    computes the closes directly from the raw tables.
+    """
     last = nav_minute.groupBy(F.to_date("minute").alias("day")).agg(
         F.max_by(F.struct(*NAV_COLUMNS), F.col("minute")).alias("_r"))
     return last.select("day", *[F.col(f"_r.{c}").alias(c) for c in NAV_COLUMNS])
 
 
-def market_premium(nav_minute: DataFrame, feed: DataFrame, since: str | None = None,
+def market_premium(nav: DataFrame, feed: DataFrame, since: str | None = None,
                    until: str | None = None) -> DataFrame:
-    """Premium of the pool's USD price over NAV at each hour start present in both."""
-    nav = nav_minute.select(F.col("minute").alias("hour"), "nav_usd")
+    """Premium of the pool's USD price over NAV at each hour start present in both.
+
+    ``nav`` is the output of :func:`nav_aum` at ``hour`` grain (or at
+    ``minute`` grain, whose hour-start rows are used).
+    """
+    nav = nav.select(F.col("hour" if "hour" in nav.columns else "minute").alias("hour"), "nav_usd")
     price = feed.select("hour", F.col("usd_price").alias("market_price_usd"))
     if since is not None:
         nav = nav.filter(F.col("hour") >= F.lit(since).cast("timestamp"))

@@ -1,21 +1,26 @@
 """Wallet cohort jobs for the product: ledger, bot filter, grid, retention.
 
-``cohort_retention`` is the full job: it builds the wallet x day grid once,
-writes it as a table (which also cuts the long lineage), computes the
-retention curve from the written grid and publishes the result table.
-The holder-growth and repeat-buyer jobs read the same kept grid when it
-has been written for the same source, else build it.
+The chain reads each intermediate result more than once: the ledger feeds
+the bot filter and the exposure, the exposure feeds the cohorts and the
+daily amounts, the grid feeds the cohort limits and the trimmed rows.
+Those three results are materialised once into the shared checkpoint
+folder, so the transfer scan behind the ledger runs once per job and a
+lost executor replays one step, not the chain.
+
+``cohort_retention`` is the full job: it builds the wallet x day grid,
+writes it as a table, computes the retention curve from the written grid
+and publishes the result table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.lookups import labelled_address, product_address
 from ledgerlens.operators import wallets
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.storage import job_table_path
+from ledgerlens.session import materialise
 from ledgerlens.sources import Tables
 
 GRID_TABLE = "daily_wallet_balance"
@@ -28,23 +33,15 @@ def movements_frame(t: Tables, symbol: str = D.PRODUCT, pool_name: str = D.POOL_
 
 
 def exposure_frame(t: Tables) -> DataFrame:
-    moves = movements_frame(t)
+    moves = materialise(movements_frame(t))
     return wallets.running_exposure(moves, wallets.round_trip_wallets(moves))
 
 
 def grid_frame(t: Tables, spine_start: str = D.COHORT_SPINE_START, as_of: str = D.AS_OF_DATE) -> DataFrame:
-    exposure = exposure_frame(t)
+    exposure = materialise(exposure_frame(t))
     return wallets.daily_wallet_balance(exposure, wallets.wallet_cohorts(exposure), spine_start, as_of)
 
 
-def kept_grid(spark: SparkSession, root: str, t: Tables) -> DataFrame:
-    """The grid written by the retention job for this source, else a freshly built one."""
-    try:
-        return spark.read.parquet(job_table_path(spark, root, GRID_TABLE))
-    except AnalysisException:
-        return grid_frame(t)
-
-
 def wallet_movements(spark: SparkSession, root: str) -> DataFrame:
     """Double-entry ledger of product units per wallet."""
     return movements_frame(Tables(spark, root))
@@ -72,7 +69,7 @@ def daily_wallet_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def mature_cohort_days(spark: SparkSession, root: str) -> DataFrame:
     """Wallet grid trimmed to mature cohort days with retention flags."""
-    return wallets.mature_cohort_days(grid_frame(Tables(spark, root)))
+    return wallets.mature_cohort_days(materialise(grid_frame(Tables(spark, root))))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -88,11 +85,9 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def holder_growth(spark: SparkSession, root: str) -> DataFrame:
     """Holders by exposure bucket and cohort."""
-    t = Tables(spark, root)
-    return wallets.holder_growth(wallets.mature_cohort_days(kept_grid(spark, root, t)))
+    return wallets.holder_growth(wallets.mature_cohort_days(materialise(grid_frame(Tables(spark, root)))))
 
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Wallets per day by number of buy days so far."""
-    t = Tables(spark, root)
-    return wallets.repeat_buyers(kept_grid(spark, root, t))
+    return wallets.repeat_buyers(materialise(grid_frame(Tables(spark, root))))

@@ -35,11 +35,16 @@ def component_weights_daily(spark: SparkSession, root: str) -> DataFrame:
     return positions.component_weights_daily(t.set_positions, t.minute_prices)
 
 
-def nav_minute(t: Tables, symbol: str = D.PRODUCT, as_of_minute: str = D.AS_OF_MINUTE) -> DataFrame:
-    return nav.nav_aum_minute(
+def nav_frame(t: Tables, symbol: str = D.PRODUCT, as_of_minute: str = D.AS_OF_MINUTE,
+              grain: str = "minute", close: bool = False) -> DataFrame:
+    return nav.nav_aum(
         t.token_transfers, issuance_events_view(t), t.minute_prices, product_address(t.products, symbol), symbol,
         priced_token_address(t.minute_prices, D.COLLATERAL), priced_token_address(t.minute_prices, D.DEBT),
-        as_of_minute, D.NATIVE)
+        as_of_minute, D.NATIVE, grain=grain, close=close)
+
+
+def nav_minute(t: Tables, symbol: str = D.PRODUCT, as_of_minute: str = D.AS_OF_MINUTE) -> DataFrame:
+    return nav_frame(t, symbol, as_of_minute, "minute")
 
 
 def nav_aum_minute(spark: SparkSession, root: str, as_of_minute: str = D.AS_OF_MINUTE) -> DataFrame:
@@ -49,20 +54,22 @@ def nav_aum_minute(spark: SparkSession, root: str, as_of_minute: str = D.AS_OF_M
 
 def nav_aum_daily_close(spark: SparkSession, root: str) -> DataFrame:
     """Daily closing NAV, AUM and supply of the product."""
-    return nav.nav_aum_daily_close(nav_minute(Tables(spark, root)))
+    # Each day's state at its last minute, computed at day grain.
+    return nav_frame(Tables(spark, root), grain="day", close=True)
 
 
 def market_premium(spark: SparkSession, root: str, since: str | None = None) -> DataFrame:
     """Premium of the pool price over NAV at each hour start."""
     t = Tables(spark, root)
-    return nav.market_premium(nav_minute(t), pool_price_feed_view(t), since)
+    # The premium is read at hour starts only, so NAV is computed at hour grain.
+    return nav.market_premium(nav_frame(t, grain="hour"), pool_price_feed_view(t), since)
 
 
 def market_premium_30d(spark: SparkSession, root: str, as_of: str = D.AS_OF_MINUTE) -> DataFrame:
     """Hourly market premium over the thirty days before ``as_of``."""
     t = Tables(spark, root)
     since = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=30)).isoformat(sep=" ")
-    return nav.market_premium(nav_minute(t, as_of_minute=as_of), pool_price_feed_view(t), since, as_of)
+    return nav.market_premium(nav_frame(t, as_of_minute=as_of, grain="hour"), pool_price_feed_view(t), since, as_of)
 
 
 def streaming_fee_revenue(spark: SparkSession, root: str, symbol: str = D.PRODUCT, fee: float = D.STREAMING_FEE,

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -89,3 +90,15 @@ def tables_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{shared_dir(spark)}/ledgerlens-tables"
+
+
+def materialise(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads the same intermediate result several times (a
+    ledger filtered out of a very large table, a wallet x day grid): later
+    reads take the written files instead of recomputing the input scans,
+    and a lost executor does not replay the whole chain.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import chain, cohorts, issuance, market, product
 from ledgerlens.operators.rates import borrow_rates
-from ledgerlens.sources import read_table
+from ledgerlens.sources import Tables, read_table
 
 
 def test_active_wallets_estimate_within_error(spark, sf01):
@@ -106,3 +106,27 @@ def test_product_filters_reach_the_scan(spark, sf001):
 def test_top_k_is_cut_before_the_shuffle(spark, sf001):
     plan = plan_text(chain.top_holders_latest(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_nav_at_coarser_grains_reads_the_minute_series(spark, sf001):
+    minute = {r.minute: r for r in product.nav_frame(Tables(spark, sf001), grain="minute").collect()}
+    assert minute
+    hour = product.nav_frame(Tables(spark, sf001), grain="hour").collect()
+    starts = sorted(m for m in minute if m.minute == 0)
+    assert sorted(r.hour for r in hour) == starts
+    for r in hour:
+        m = minute[r.hour]
+        for c in ("collateral_units", "debt_units", "supply", "aum_usd", "nav_usd", "nav_native"):
+            a, b = getattr(r, c), getattr(m, c)
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), (r.hour, c)
+    last = {}
+    for m in minute:
+        if m.date() not in last or m > last[m.date()]:
+            last[m.date()] = m
+    close = product.nav_frame(Tables(spark, sf001), grain="day", close=True).collect()
+    assert sorted(r.day for r in close) == sorted(last)
+    for r in close:
+        m = minute[last[r.day]]
+        for c in ("collateral_units", "debt_units", "supply", "aum_native", "nav_usd"):
+            a, b = getattr(r, c), getattr(m, c)
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), (r.day, c)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeseries import (
     as_of_lookup,
+    ceil_bucket,
     cumulative_as_of,
     forward_fill,
     running_total,
+    running_total_and_fill,
     spine,
 )
 from ledgerlens.functions.units import exact_running_sum, exact_sum, scale
@@ -49,6 +51,33 @@ def test_two_level_forward_fill_equals_brute_force(spark):
         assert got[(k, ts)] == (earlier[-1] if earlier else None)
 
 
+def test_fused_total_and_fill_equals_brute_force(spark):
+    data = minute_series(seed=23)
+    rnd = random.Random(5)
+    # A second, sparser value column to fill, NULL on most rows and on whole days.
+    rows = [(k, ts, v, None if rnd.random() < 0.8 else rnd.uniform(1, 2)) for k, ts, v in data]
+    df = spark.createDataFrame(rows, "k int, ts timestamp, v double, p double")
+    out = running_total_and_fill(df, ["k"], "ts", ["v"], ["v_run"], ["p"])
+    assert out.columns == ["k", "ts", "v", "p", "v_run"]
+    got = {(r.k, r.ts): (r.v, r.p, r.v_run) for r in out.collect()}
+    assert len(got) == len(rows)
+    for k, ts, v, _ in rows:
+        run = sum(x for kk, t, x, _ in rows if kk == k and t <= ts and x is not None)
+        seen = [p for kk, t, _, p in rows if kk == k and t <= ts and p is not None]
+        gv, gp, grun = got[(k, ts)]
+        assert gv == v
+        assert gp == (seen[-1] if seen else None)
+        assert abs(grun - run) < 1e-9
+
+
+def test_ceil_bucket_maps_to_next_start_unless_on_a_start(spark):
+    rows = [(dt.datetime(2022, 1, 1, 10, 0),), (dt.datetime(2022, 1, 1, 10, 1),),
+            (dt.datetime(2022, 1, 1, 23, 59, 30),), (None,)]
+    df = spark.createDataFrame(rows, "ts timestamp")
+    got = [r.h for r in df.select(ceil_bucket("ts", "hour").alias("h")).collect()]
+    assert got == [dt.datetime(2022, 1, 1, 10), dt.datetime(2022, 1, 1, 11), dt.datetime(2022, 1, 2, 0), None]
+
+
 def test_exact_sums_turn_null_on_overflow(spark):
     big = Decimal(9 * 10 ** 37)
     df = spark.createDataFrame([(1, big), (1, big), (2, Decimal(5)), (2, Decimal(6))], "k int, v decimal(38,0)")
