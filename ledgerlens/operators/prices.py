@@ -58,16 +58,27 @@ def hourly_price_fill(minute_prices: DataFrame, as_of_hour: str) -> DataFrame:
 
 
 def price_gap_report(minute_prices: DataFrame, threshold_minutes: int = 360) -> DataFrame:
-    """Stretches between consecutive priced minutes of a token longer than the threshold."""
-    minutes = priced_minutes(minute_prices).select(*TOKEN, "minute").dropDuplicates()
-    w = Window.partitionBy(*TOKEN).orderBy("minute")
-    gaps = minutes.select(*TOKEN, F.col("minute").alias("gap_start"),
-                          F.lead("minute").over(w).alias("gap_end"))
-    length = (F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / 60
-    return (gaps.filter(F.col("gap_end").isNotNull())
-            .withColumn("gap_minutes", length.cast("bigint"))
-            .filter((F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) > threshold_minutes * 60)
-            .select(*TOKEN, "gap_start", "gap_end", "gap_minutes"))
+    """Stretches between consecutive priced minutes of a token longer than the threshold.
+
+    Consecutive pairs are found in two levels, so no window holds a token's
+    whole minute history: pairs inside one UTC day (a window per token and
+    day, at most 1440 rows), and pairs from a day's last priced minute to
+    the first priced minute of the token's next priced day (a window over
+    one summary row per token and day).
+    """
+    minutes = (priced_minutes(minute_prices).select(*TOKEN, "minute").dropDuplicates()
+               .withColumn("_day", F.to_date("minute")))
+    within = Window.partitionBy(*TOKEN, "_day").orderBy("minute")
+    same_day = minutes.select(*TOKEN, F.col("minute").alias("gap_start"),
+                              F.lead("minute").over(within).alias("gap_end"))
+    days = minutes.groupBy(*TOKEN, "_day").agg(F.min("minute").alias("_first"), F.max("minute").alias("_last"))
+    across = Window.partitionBy(*TOKEN).orderBy("_day")
+    next_day = days.select(*TOKEN, F.col("_last").alias("gap_start"),
+                           F.lead("_first").over(across).alias("gap_end"))
+    gaps = same_day.unionByName(next_day).filter(F.col("gap_end").isNotNull())
+    seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
+    return (gaps.filter(seconds > threshold_minutes * 60)
+            .select(*TOKEN, "gap_start", "gap_end", (seconds / 60).cast("bigint").alias("gap_minutes")))
 
 
 def swap_ratios(pool_logs: DataFrame) -> DataFrame:
