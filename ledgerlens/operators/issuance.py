@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeseries import bucket, running_total, spine
@@ -132,3 +132,37 @@ def exchange_issuance_share(events: DataFrame) -> DataFrame:
     return out.select("symbol", "day", "evt_type", "total_amount", "exchange_amount",
                       F.try_divide("exchange_amount", F.nullif("total_amount", F.lit(0.0))).alias("exchange_share"),
                       "events")
+
+
+def router_attribution(events: DataFrame, router_logs: DataFrame, address_book: DataFrame) -> DataFrame:
+    """Daily issued and redeemed units per product and router contract.
+
+    An event is routed through every distinct router contract that logged
+    the same transaction and direction.  When a transaction holds logs of
+    k routers, each router is credited 1/k of the event's units, so the
+    routers and the ``Direct`` row (no router, ``router`` NULL) of a day
+    add up to the day's total.  ``events`` counts the events a router took
+    part in; ``share`` is the router's part of the day's units of that
+    product and event type.  Router names come from the cleaned address
+    book (:func:`ledgerlens.operators.registry.address_book_clean`).
+    """
+    routers = (router_logs.select("evt_tx_hash", "direction", F.col("contract_address").alias("router"))
+               .dropDuplicates()
+               .groupBy("evt_tx_hash", "direction").agg(F.collect_set("router").alias("_routers")))
+    direction = F.when(F.col("evt_type") == "Issue", "issue").when(F.col("evt_type") == "Redeem", "redeem")
+    keyed = events.select("symbol", F.to_date("evt_block_time").alias("day"), "evt_type", "evt_tx_hash",
+                          direction.alias("direction"), "amount")
+    routed = keyed.join(routers, on=["evt_tx_hash", "direction"], how="left")
+    legs = routed.select("symbol", "day", "evt_type", F.explode_outer("_routers").alias("router"),
+                         (F.col("amount") / F.greatest(F.coalesce(F.size("_routers"), F.lit(1)), F.lit(1)))
+                         .alias("_units"))
+    per_router = legs.groupBy("symbol", "day", "evt_type", "router").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"), F.sum("_units").alias("amount"))
+    # One row per router of a (product, day, type): the window holds a handful of rows.
+    day_total = F.sum("amount").over(Window.partitionBy("symbol", "day", "evt_type"))
+    names = address_book.select(F.col("address").alias("router"), F.col("name").alias("router_name"))
+    out = per_router.join(names, on="router", how="left")
+    return out.select("symbol", "day", "evt_type",
+                      F.when(F.col("router").isNull(), "Direct").otherwise("Exchange").alias("route"),
+                      "router", "router_name", "events", "amount",
+                      F.try_divide(F.col("amount"), F.nullif(day_total, F.lit(0.0))).alias("share"))

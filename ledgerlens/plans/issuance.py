@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import issuance as ops
+from ledgerlens.operators.registry import address_book_clean
 from ledgerlens.plans.defaults import AS_OF_DATE, PRODUCT
 from ledgerlens.sources import Tables
 
 
-
 def issuance_events_view(tables: Tables) -> DataFrame:
     events = ops.issuance_events(tables.issuance_logs, tables.products, tables.router_logs)
     events.createOrReplaceTempView("issuance_events")
@@ -56,3 +56,10 @@ def issuer_summary(spark: SparkSession, root: str) -> DataFrame:
 def exchange_issuance_share(spark: SparkSession, root: str) -> DataFrame:
     """Daily share of issuance routed through exchanges."""
     return ops.exchange_issuance_share(issuance_events_view(Tables(spark, root)))
+
+
+def router_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Daily issuance and redemption units per product and router contract."""
+    t = Tables(spark, root)
+    return ops.router_attribution(issuance_events_view(t), t.router_logs,
+                                  address_book_clean(t.address_labels))

@@ -25,6 +25,7 @@ JOBS = {
     "calendar_spine": (issuance.calendar_spine, ["symbol", "bucket"]),
     "issuer_summary": (issuance.issuer_summary, ["wallet_address", "symbol"]),
     "exchange_issuance_share": (issuance.exchange_issuance_share, ["symbol", "day", "evt_type"]),
+    "router_attribution": (issuance.router_attribution, ["symbol", "day", "evt_type", "router"]),
     "daily_avg_price": (market.daily_avg_price, ["symbol", "contract_address", "day"]),
     "hourly_price_fill": (market.hourly_price_fill, ["symbol", "contract_address", "hour"]),
     "price_gap_report": (market.price_gap_report, ["symbol", "contract_address", "gap_start"]),

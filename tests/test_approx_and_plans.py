@@ -130,3 +130,20 @@ def test_nav_at_coarser_grains_reads_the_minute_series(spark, sf001):
         for c in ("collateral_units", "debt_units", "supply", "aum_native", "nav_usd"):
             a, b = getattr(r, c), getattr(m, c)
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), (r.day, c)
+
+
+def test_router_attribution_adds_up_to_issuance(spark, sf01):
+    routed = issuance.router_attribution(spark, sf01)
+    share = issuance.exchange_issuance_share(spark, sf01)
+    by_route = routed.groupBy("symbol", "day", "evt_type").agg(
+        F.sum("amount").alias("total"),
+        F.sum(F.when(F.col("route") == "Exchange", F.col("amount")).otherwise(0.0)).alias("exchange"),
+        F.sum("share").alias("shares"))
+    got = {(r.symbol, r.day, r.evt_type): r for r in by_route.collect()}
+    want = {(r.symbol, r.day, r.evt_type): r for r in share.collect()}
+    assert got.keys() == want.keys()
+    for key, r in want.items():
+        assert got[key].total == pytest.approx(r.total_amount, rel=1e-9, abs=1e-9)
+        assert got[key].exchange == pytest.approx(r.exchange_amount, rel=1e-9, abs=1e-9)
+        if r.total_amount:
+            assert got[key].shares == pytest.approx(1.0, rel=1e-9)
