@@ -161,3 +161,39 @@ def repeat_buyers(grid: DataFrame, cap: int = 5, min_balance: float = 0.01, frac
     counted = flagged.withColumn("_buys", F.sum("_buy").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     label = F.when(F.col("_buys") >= cap, F.lit(f"{cap}+")).otherwise(F.col("_buys").cast("string"))
     return counted.groupBy("dt", label.alias("buys")).agg(F.count(F.lit(1)).alias("wallets"))
+
+
+def holder_pnl(movements: DataFrame, feed: DataFrame, as_of_hour: str) -> DataFrame:
+    """Mark-to-market result of every wallet in the product, from its ledger.
+
+    Each movement of the double-entry ledger is valued at the product's
+    USD price of its hour (``feed``: one row per hour with ``usd_price``,
+    gaps already filled): units received are cost, units sent are
+    proceeds, and the units held at the end are valued at the price of
+    ``as_of_hour``.  ``pnl_usd`` = value + proceeds - cost.  Every term
+    is a sum, so the job is one aggregation per wallet, combined
+    map-side for very active wallets.  A wallet with a movement in an
+    hour without a price (``unpriced_moves`` > 0) gets NULL cost,
+    proceeds and result instead of an understated one.
+    """
+    prices = feed.select("hour", F.col("usd_price").alias("_price"))
+    priced = movements.select("address", "amount", F.date_trunc("hour", "evt_block_minute").alias("hour")) \
+        .join(prices, on="hour", how="left")
+    gained = F.when(F.col("amount") > 0, F.col("amount")).otherwise(0.0)
+    given = F.when(F.col("amount") < 0, -F.col("amount")).otherwise(0.0)
+    per = priced.groupBy("address").agg(
+        F.sum("amount").alias("units"), F.sum(gained).alias("received_units"), F.sum(given).alias("sent_units"),
+        F.sum(gained * F.col("_price")).alias("_cost"), F.sum(given * F.col("_price")).alias("_proceeds"),
+        F.sum(F.col("_price").isNull().cast("int")).cast("bigint").alias("unpriced_moves"),
+        F.count(F.lit(1)).cast("bigint").alias("moves"))
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
+    end_price = (prices.filter(F.col("hour") == F.lit(as_of_hour).cast("timestamp"))
+                 .agg(F.max("_price").alias("end_price")).withColumn("_k", F.lit(1)))
+    out = per.withColumn("_k", F.lit(1)).join(F.broadcast(end_price), on="_k", how="left")
+    complete = F.col("unpriced_moves") == 0
+    cost = F.when(complete, F.col("_cost"))
+    proceeds = F.when(complete, F.col("_proceeds"))
+    value = F.col("units") * F.col("end_price")
+    return out.select("address", "units", "received_units", "sent_units", cost.alias("cost_usd"),
+                      proceeds.alias("proceeds_usd"), value.alias("value_usd"),
+                      (value + proceeds - cost).alias("pnl_usd"), "moves", "unpriced_moves")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.lookups import labelled_address, product_address
 from ledgerlens.operators import wallets
 from ledgerlens.plans import defaults as D
+from ledgerlens.plans.market import pool_price_feed_view
 from ledgerlens.plans.storage import job_table_path
 from ledgerlens.session import materialise
 from ledgerlens.sources import Tables
@@ -91,3 +92,9 @@ def holder_growth(spark: SparkSession, root: str) -> DataFrame:
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Wallets per day by number of buy days so far."""
     return wallets.repeat_buyers(materialise(grid_frame(Tables(spark, root))))
+
+
+def holder_pnl(spark: SparkSession, root: str, as_of_hour: str = D.AS_OF_HOUR) -> DataFrame:
+    """Mark-to-market cost, proceeds, value and result of every wallet in the product."""
+    t = Tables(spark, root)
+    return wallets.holder_pnl(movements_frame(t), pool_price_feed_view(t), as_of_hour)

@@ -185,11 +185,10 @@ def merge_balances(spark: SparkSession, updates: DataFrame, target: str) -> Data
         touched = chosen.select("part").distinct()
         kept = (existing.join(touched, on="part", how="left_semi")
                 .join(chosen.select(*BALANCE_KEY), on=BALANCE_KEY, how="left_anti"))
-        merged = chosen.unionByName(kept.select(*chosen.columns))
+        # The merge reads the partitions it rewrites: materialise it first.
+        merged = chosen.unionByName(kept.select(*chosen.columns)).checkpoint(eager=True)
     else:
         merged = chosen
-    # The merge reads the partitions it rewrites: materialise it first.
-    merged = merged.checkpoint(eager=True)
     write_by_day(merged, target, "overwrite", "part")
     return spark.read.parquet(target).select(*BALANCE_COLUMNS)
 

@@ -1,0 +1,78 @@
+"""Mark-to-market holder results on small hand-made ledgers, checked by brute force."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pytest
+
+from ledgerlens.operators.wallets import holder_pnl
+
+MOVES = "address binary, evt_block_minute timestamp, amount double, type string, evt_tx_hash binary"
+FEED = "hour timestamp, usd_price double"
+
+
+def brute_force(moves, feed, as_of):
+    price = dict(feed)
+    out = {}
+    for address, minute, amount, _, _ in moves:
+        p = price.get(minute.replace(minute=0, second=0))
+        w = out.setdefault(address, {"units": 0.0, "recv": 0.0, "sent": 0.0, "cost": 0.0, "proc": 0.0,
+                                     "moves": 0, "unpriced": 0})
+        w["units"] += amount
+        w["recv"] += max(amount, 0.0)
+        w["sent"] += max(-amount, 0.0)
+        w["moves"] += 1
+        if p is None:
+            w["unpriced"] += 1
+        else:
+            w["cost"] += max(amount, 0.0) * p
+            w["proc"] += max(-amount, 0.0) * p
+    end = price.get(as_of)
+    for w in out.values():
+        w["value"] = None if end is None else w["units"] * end
+        if w["unpriced"]:
+            w["cost"] = w["proc"] = None
+        w["pnl"] = None if None in (w["value"], w["cost"], w["proc"]) else w["value"] + w["proc"] - w["cost"]
+    return out
+
+
+def ledger(seed: int = 3):
+    rnd = random.Random(seed)
+    start = dt.datetime(2022, 1, 1)
+    hours = [start + dt.timedelta(hours=h) for h in range(48)]
+    # Hour 5 has no usable price; the rest are priced.
+    feed = [(h, None if i == 5 else round(rnd.uniform(50, 150), 2)) for i, h in enumerate(hours)]
+    wallets = [bytes([i]) * 20 for i in range(6)]
+    moves = []
+    for _ in range(300):
+        minute = start + dt.timedelta(minutes=rnd.randrange(48 * 60))
+        a, b = rnd.sample(wallets[:5], 2)
+        units = round(rnd.uniform(0, 10), 4)
+        moves += [(a, minute, -units, "transfer", b"t"), (b, minute, units, "transfer", b"t")]
+    # A wallet that only sends, and a zero movement.
+    moves += [(wallets[5], start + dt.timedelta(hours=3), -2.5, "transfer", b"x"),
+              (wallets[5], start + dt.timedelta(hours=7), 0.0, "transfer", b"y")]
+    return moves, feed, hours
+
+
+@pytest.mark.parametrize("as_of_index, priced_end", [(47, True), (5, False)])
+def test_holder_pnl_equals_brute_force(spark, as_of_index, priced_end):
+    moves, feed, hours = ledger()
+    as_of = hours[as_of_index]
+    got = {bytes(r.address): r for r in holder_pnl(spark.createDataFrame(moves, MOVES),
+                                                   spark.createDataFrame(feed, FEED),
+                                                   as_of.isoformat(sep=" ")).collect()}
+    want = brute_force(moves, feed, as_of)
+    assert got.keys() == want.keys()
+    approx = lambda x: None if x is None else pytest.approx(x, rel=1e-9, abs=1e-9)
+    for address, w in want.items():
+        r = got[address]
+        assert (r.moves, r.unpriced_moves) == (w["moves"], w["unpriced"])
+        assert r.units == approx(w["units"]) and r.received_units == approx(w["recv"])
+        assert r.sent_units == approx(w["sent"])
+        for col, key in (("cost_usd", "cost"), ("proceeds_usd", "proc"), ("value_usd", "value"), ("pnl_usd", "pnl")):
+            assert getattr(r, col) == approx(w[key]), (address, col)
+    assert any(w["unpriced"] for w in want.values())
+    assert all((r.value_usd is None) != priced_end for r in got.values())
