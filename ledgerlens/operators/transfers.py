@@ -169,11 +169,13 @@ def daily_active_wallets(transfers: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_wallets_approx(transfers: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def daily_active_wallets_approx(transfers: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Estimated distinct active wallets per token and day; exact transfer count.
 
     Large groups use a HyperLogLog sketch (relative standard error
-    ``rsd``), merged map-side.  A sketch without a sparse mode can merge two
+    ``rsd``), merged map-side.  Each group carries the whole register array
+    through the shuffle (4096 registers at 2%, four times that at 1%), so
+    ``rsd`` is set to the error the dashboards accept, not lower.  A sketch without a sparse mode can merge two
     wallets of a small group into one register, so groups whose estimate is
     below ``exact_below`` are recounted exactly; only their rows take part
     in that second, exact aggregation.
@@ -182,15 +184,20 @@ def daily_active_wallets_approx(transfers: DataFrame, rsd: float = 0.01, exact_b
         F.col("contract_address").alias("token"), F.to_date("evt_block_time").alias("day"),
         "from_address", "to_address")
     zero = F.lit(ZERO_ADDRESS)
-    addresses = F.array(F.when(F.col("from_address") != zero, F.col("from_address")),
-                        F.when(F.col("to_address") != zero, F.col("to_address")))
-    legs = base.select("token", "day", F.explode(addresses).alias("address")).filter(F.col("address").isNotNull())
-    counts = base.groupBy("token", "day").agg(F.count(F.lit(1)).alias("transfers"))
-    sketch = legs.groupBy("token", "day").agg(F.approx_count_distinct("address", rsd).alias("_est"))
+    # Two legs per transfer; the sender leg carries the transfer count.  The zero address
+    # becomes NULL, which the sketch and the exact recount skip.
+    legs = base.select("token", "day", F.explode(F.array(
+        F.struct(F.when(F.col("from_address") != zero, F.col("from_address")).alias("address"),
+                 F.lit(1).alias("n")),
+        F.struct(F.when(F.col("to_address") != zero, F.col("to_address")).alias("address"),
+                 F.lit(0).alias("n")))).alias("_l")).select("token", "day", "_l.*")
+    sketch = legs.groupBy("token", "day").agg(F.sum("n").alias("transfers"),
+                                              F.approx_count_distinct("address", rsd).alias("_est"))
     small = sketch.filter(F.col("_est") < exact_below).select("token", "day")
-    exact = (legs.join(small, on=["token", "day"], how="left_semi").dropDuplicates()
+    exact = (legs.filter(F.col("address").isNotNull()).select("token", "day", "address")
+             .join(small, on=["token", "day"], how="left_semi").dropDuplicates()
              .groupBy("token", "day").agg(F.count(F.lit(1)).alias("_exact")))
-    out = counts.join(sketch, on=["token", "day"], how="left").join(exact, on=["token", "day"], how="left")
+    out = sketch.join(exact, on=["token", "day"], how="left")
     return out.select("token", "day",
                       F.coalesce("_exact", "_est", F.lit(0)).cast("bigint").alias("active_approx"),
                       F.col("transfers").cast("bigint").alias("transfers"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import chain, cohorts, issuance, market, product
+from ledgerlens.operators import transfers
 from ledgerlens.operators.rates import borrow_rates
 from ledgerlens.sources import Tables, read_table
 
@@ -147,3 +148,25 @@ def test_router_attribution_adds_up_to_issuance(spark, sf01):
         assert got[key].exchange == pytest.approx(r.exchange_amount, rel=1e-9, abs=1e-9)
         if r.total_amount:
             assert got[key].shares == pytest.approx(1.0, rel=1e-9)
+
+
+def test_active_wallets_sketch_on_a_large_group(spark):
+    # Made-up transfers: one token-day with 60,000 distinct senders paying 1,000 receivers,
+    # beside a small token-day that is recounted exactly.
+    n = 60_000
+    big = spark.range(n).select(
+        F.lit(b"\x01" * 20).alias("contract_address"),
+        F.to_binary(F.lpad(F.hex(F.col("id") + 1), 40, "0"), F.lit("hex")).alias("from_address"),
+        F.to_binary(F.lpad(F.hex(F.col("id") % 1000 + n + 1), 40, "0"), F.lit("hex")).alias("to_address"),
+        F.lit("2022-05-01 12:00:00").cast("timestamp").alias("evt_block_time"))
+    small = spark.range(7).select(
+        F.lit(b"\x02" * 20).alias("contract_address"),
+        F.to_binary(F.lpad(F.hex(F.col("id") + 1), 40, "0"), F.lit("hex")).alias("from_address"),
+        F.lit(bytes(20)).alias("to_address"),
+        F.lit("2022-05-01 13:00:00").cast("timestamp").alias("evt_block_time"))
+    got = {bytes(r.token): (r.active_approx, r.transfers)
+           for r in transfers.daily_active_wallets_approx(big.unionByName(small)).collect()}
+    estimate, count = got[b"\x01" * 20]
+    assert count == n
+    assert abs(estimate - (n + 1000)) / (n + 1000) <= 0.06
+    assert got[b"\x02" * 20] == (7, 7)
