@@ -33,8 +33,13 @@ def median_borrow_rate_daily(protocol_logs: DataFrame, reserve: bytes, rate_mode
         F.count(F.lit(1)).alias("borrows"))
 
 
-def median_borrow_rate_approx(protocol_logs: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate daily median per reserve and rate mode (rank error <= n / accuracy)."""
+def median_borrow_rate_approx(protocol_logs: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate daily median per reserve and rate mode (rank error <= n / accuracy).
+
+    The quantile sketch of a large group grows with ``accuracy``; 1000 gives
+    a rank error of at most 0.1% of the group, ten times inside the 1% the
+    dashboards accept, while keeping each group's partial state small.
+    """
     rates = borrow_rates(protocol_logs)
     return rates.groupBy("reserve", "rate_mode", "day").agg(
         F.percentile_approx("rate", 0.5, accuracy).alias("median_rate"),
