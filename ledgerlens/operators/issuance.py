@@ -166,3 +166,17 @@ def router_attribution(events: DataFrame, router_logs: DataFrame, address_book:
                       F.when(F.col("router").isNull(), "Direct").otherwise("Exchange").alias("route"),
                       "router", "router_name", "events", "amount",
                       F.try_divide(F.col("amount"), F.nullif(day_total, F.lit(0.0))).alias("share"))
+
+
+def issuance_size_distribution(events: DataFrame) -> DataFrame:
+    """Issue and redeem events per product, month and order-of-magnitude size band.
+
+    ``size_band`` is the power of ten at or below the event's units
+    (``floor(log10(amount))``: 0 for 1 to under 10 units, -2 for 0.01 to
+    under 0.1, ...); events of zero or NULL units fall in a NULL band.
+    """
+    band = F.when(F.col("amount") > 0, F.floor(F.log10("amount"))).cast("int")
+    return events.groupBy("symbol", F.trunc(F.to_date("evt_block_time"), "month").alias("month"), "evt_type",
+                          band.alias("size_band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"), F.sum("amount").alias("amount"),
+        F.countDistinct("wallet_address").cast("bigint").alias("wallets"))

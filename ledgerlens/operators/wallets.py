@@ -197,3 +197,34 @@ def holder_pnl(movements: DataFrame, feed: DataFrame, as_of_hour: str) -> DataFr
     return out.select("address", "units", "received_units", "sent_units", cost.alias("cost_usd"),
                       proceeds.alias("proceeds_usd"), value.alias("value_usd"),
                       (value + proceeds - cost).alias("pnl_usd"), "moves", "unpriced_moves")
+
+
+def wallet_holding_periods(grid: DataFrame, min_balance: float = 0.01) -> DataFrame:
+    """First holding period of each wallet, from the dense wallet x day grid.
+
+    A day counts as holding when the running balance is above
+    ``min_balance`` (the retention rule).  ``first_held_dt`` is the first
+    holding day (NULL if the wallet never held), ``exit_dt`` the first later
+    day that is not holding (NULL while the first period lasts),
+    ``days_held`` the days from ``first_held_dt`` to the exit, or to the last
+    grid day inclusive for a period still running (0 if never held), and
+    ``still_holding`` whether the last grid day holds.  The "held before"
+    flag is a window per wallet over its day rows, in the order the grid's
+    running balance already uses; the rest is one aggregation per wallet.
+    """
+    holding = F.col("running_amount") > min_balance
+    before = Window.partitionBy("address").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = grid.select("address", "dt", "running_amount", "cohort", "exposure", holding.alias("_h"),
+                          F.max(holding.cast("int")).over(before).alias("_before"))
+    per = flagged.groupBy("address").agg(
+        F.min("dt").alias("start_dt"), F.max("dt").alias("_last"),
+        F.min(F.when(F.col("_h"), F.col("dt"))).alias("first_held_dt"),
+        F.min(F.when(~F.col("_h") & (F.col("_before") == 1), F.col("dt"))).alias("exit_dt"),
+        F.max_by("_h", F.col("dt")).alias("still_holding"),
+        F.max("running_amount").alias("peak_amount"),
+        F.max("cohort").alias("cohort"), F.max("exposure").alias("exposure"))
+    held = (F.when(F.col("first_held_dt").isNull(), F.lit(0))
+            .when(F.col("exit_dt").isNotNull(), F.datediff("exit_dt", "first_held_dt"))
+            .otherwise(F.datediff("_last", "first_held_dt") + 1))
+    return per.select("address", "cohort", "exposure", "start_dt", "first_held_dt", "exit_dt",
+                      held.alias("days_held"), "still_holding", "peak_amount")

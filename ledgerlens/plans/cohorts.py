@@ -98,3 +98,13 @@ def holder_pnl(spark: SparkSession, root: str, as_of_hour: str = D.AS_OF_HOUR) -
     """Mark-to-market cost, proceeds, value and result of every wallet in the product."""
     t = Tables(spark, root)
     return wallets.holder_pnl(movements_frame(t), pool_price_feed_view(t), as_of_hour)
+
+
+def wallet_holding_periods(spark: SparkSession, root: str, spine_start: str = D.DATA_START) -> DataFrame:
+    """First day, exit day, days held and peak balance of every wallet in the product.
+
+    The grid runs from ``spine_start`` (by default the start of the data, so
+    every wallet's period starts on its first day), not from the later
+    start of the retention grid.
+    """
+    return wallets.wallet_holding_periods(grid_frame(Tables(spark, root), spine_start=spine_start))

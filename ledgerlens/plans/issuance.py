@@ -63,3 +63,8 @@ def router_attribution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ops.router_attribution(issuance_events_view(t), t.router_logs,
                                   address_book_clean(t.address_labels))
+
+
+def issuance_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Issue and redeem events per product, month and size band."""
+    return ops.issuance_size_distribution(issuance_events_view(Tables(spark, root)))

@@ -26,6 +26,7 @@ JOBS = {
     "issuer_summary": (issuance.issuer_summary, ["wallet_address", "symbol"]),
     "exchange_issuance_share": (issuance.exchange_issuance_share, ["symbol", "day", "evt_type"]),
     "router_attribution": (issuance.router_attribution, ["symbol", "day", "evt_type", "router"]),
+    "issuance_size_distribution": (issuance.issuance_size_distribution, ["symbol", "month", "evt_type", "size_band"]),
     "daily_avg_price": (market.daily_avg_price, ["symbol", "contract_address", "day"]),
     "hourly_price_fill": (market.hourly_price_fill, ["symbol", "contract_address", "hour"]),
     "price_gap_report": (market.price_gap_report, ["symbol", "contract_address", "gap_start"]),
@@ -80,6 +81,7 @@ JOBS = {
     "cohort_retention": (cohorts.cohort_retention, ["cohort", "day"]),
     "holder_growth": (cohorts.holder_growth, ["exposure", "cohort"]),
     "repeat_buyers": (cohorts.repeat_buyers, ["dt", "buys"]),
+    "wallet_holding_periods": (cohorts.wallet_holding_periods, ["address"]),
 }
 
 WITH_SQL = sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""Mark-to-market holder results on small hand-made ledgers, checked by brute force."""
+"""Per-wallet results (mark-to-market PnL, holding periods) on small hand-made rows, checked by brute force."""
 
 from __future__ import annotations
 
@@ -76,3 +76,30 @@ def test_holder_pnl_equals_brute_force(spark, as_of_index, priced_end):
             assert getattr(r, col) == approx(w[key]), (address, col)
     assert any(w["unpriced"] for w in want.values())
     assert all((r.value_usd is None) != priced_end for r in got.values())
+
+
+GRID = "address binary, dt date, running_amount double, cohort string, exposure string"
+
+
+def test_holding_periods_equal_brute_force(spark):
+    from ledgerlens.operators.wallets import wallet_holding_periods
+    day = dt.date(2022, 3, 1)
+    series = {
+        b"a": [0.0, 5.0, 5.0, 0.005, 0.0, 3.0],   # holds, exits, comes back
+        b"b": [-1.0, -1.0, -2.0],                 # never holds
+        b"c": [0.5, 0.5, 0.02],                   # still holding
+        b"d": [0.01],                             # exactly the floor: not holding
+        b"e": [7.0],                              # one day, holding
+    }
+    rows = [(a, day + dt.timedelta(days=i), v, "Mar 2022", "<10") for a, vs in series.items() for i, v in enumerate(vs)]
+    got = {bytes(r.address): r for r in wallet_holding_periods(spark.createDataFrame(rows, GRID)).collect()}
+    for a, vs in series.items():
+        held = [v > 0.01 for v in vs]
+        first = next((i for i, h in enumerate(held) if h), None)
+        exit_ = None if first is None else next((i for i in range(first + 1, len(vs)) if not held[i]), None)
+        days = 0 if first is None else (exit_ - first if exit_ is not None else len(vs) - first)
+        r = got[a]
+        assert r.start_dt == day
+        assert r.first_held_dt == (None if first is None else day + dt.timedelta(days=first))
+        assert r.exit_dt == (None if exit_ is None else day + dt.timedelta(days=exit_))
+        assert (r.days_held, r.still_holding, r.peak_amount) == (days, held[-1], max(vs))
