@@ -186,10 +186,10 @@ def holder_pnl(movements: DataFrame, feed: DataFrame, as_of_hour: str) -> DataFr
         F.sum(gained * F.col("_price")).alias("_cost"), F.sum(given * F.col("_price")).alias("_proceeds"),
         F.sum(F.col("_price").isNull().cast("int")).cast("bigint").alias("unpriced_moves"),
         F.count(F.lit(1)).cast("bigint").alias("moves"))
-    # A global aggregate is exactly one row, so broadcasting it is bounded.
+    # The as-of price is a global aggregate (exactly one row): a scalar subquery, not a join.
     end_price = (prices.filter(F.col("hour") == F.lit(as_of_hour).cast("timestamp"))
-                 .agg(F.max("_price").alias("end_price")).withColumn("_k", F.lit(1)))
-    out = per.withColumn("_k", F.lit(1)).join(F.broadcast(end_price), on="_k", how="left")
+                 .agg(F.max("_price")).scalar())
+    out = per.withColumn("end_price", end_price)
     complete = F.col("unpriced_moves") == 0
     cost = F.when(complete, F.col("_cost"))
     proceeds = F.when(complete, F.col("_proceeds"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import bisect
+import contextlib
+import io
 from collections import defaultdict
 
 import pytest
@@ -62,7 +64,11 @@ def test_decoded_table_catalog_splits_names(spark, sf01):
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 FACT_GRAIN_JOBS = {
@@ -74,6 +80,13 @@ FACT_GRAIN_JOBS = {
     "daily_active_wallets": chain.daily_active_wallets,
     "hourly_price_fill": market.hourly_price_fill,
     "issuance_daily": issuance.issuance_daily,
+    "nav_aum_daily_close": product.nav_aum_daily_close,
+    "market_premium": product.market_premium,
+    "price_gap_report": market.price_gap_report,
+    "holder_pnl": cohorts.holder_pnl,
+    "router_attribution": issuance.router_attribution,
+    "wallet_holding_periods": cohorts.wallet_holding_periods,
+    "daily_active_wallets_approx": chain.daily_active_wallets_approx,
 }
 
 
@@ -104,6 +117,15 @@ def test_product_filters_reach_the_scan(spark, sf001):
     assert any("In(contract_address" in line or "EqualTo(contract_address" in line for line in scan), scan
 
 
+def test_as_of_bound_and_token_keys_reach_the_scans(spark, sf001):
+    nav = plan_text(product.nav_aum_minute(spark, sf001))
+    assert any("LessThan(evt_block_time" in line for line in nav.splitlines() if "PushedFilters" in line)
+    dex = plan_text(market.dex_trade_volume(spark, sf001))
+    # The trade keys touching the token filter the feed before its de-duplication.
+    assert "LeftSemi" in dex
+    assert any("token_a_address" in line for line in dex.splitlines() if "PushedFilters" in line)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, sf001):
     plan = plan_text(chain.top_holders_latest(spark, sf001))
     assert "WindowGroupLimit" in plan
