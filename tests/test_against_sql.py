@@ -82,6 +82,7 @@ JOBS = {
     "holder_growth": (cohorts.holder_growth, ["exposure", "cohort"]),
     "repeat_buyers": (cohorts.repeat_buyers, ["dt", "buys"]),
     "wallet_holding_periods": (cohorts.wallet_holding_periods, ["address"]),
+    "holder_pnl": (cohorts.holder_pnl, ["address"]),
 }
 
 WITH_SQL = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
