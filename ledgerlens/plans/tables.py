@@ -92,26 +92,49 @@ def product_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["products"]).parquet(target)
 
 
-def ingest_transfers(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
+def processed_files(spark: SparkSession, log_path: str) -> set[str]:
+    """Files recorded in a processed-file log (one row per file, bounded by the file count)."""
+    log = read_if_exists(spark, log_path)
+    return set() if log is None else {r[0] for r in log.select("file").collect()}
+
+
+def record_files(spark: SparkSession, log_path: str, files: list[str]) -> None:
+    spark.createDataFrame([(f,) for f in files], "file string").write.mode("append").parquet(log_path)
+
+
+def ingest_transfers(spark: SparkSession, source: str, target: str, quarantine: str,
+                     log_path: str | None = None) -> DataFrame:
     """Load transfer logs into a day-partitioned table, quarantining undecoded rows.
 
-    The source must match the declared schema exactly.  Rows whose value is
-    NULL go to ``quarantine`` with a reason; all other distinct rows are
-    appended to ``target`` unless already there.
+    Only source files not yet in the processed-file log (``log_path``,
+    default ``<target>_files``) are read, so a run costs the new files,
+    not the whole history.  Each new file must match the declared schema
+    exactly.  Rows whose value is NULL go to ``quarantine`` with a reason;
+    all other distinct rows are appended to ``target`` unless already
+    there (the anti join also covers a run that stopped before it logged
+    its files, and logs repeated across files).
     """
     ensure_utc(spark)
-    rows = read_checked(spark, source, SCHEMAS["token_transfers"]).withColumn("day", F.to_date("evt_block_time"))
-    bad = rows.filter(F.col("value").isNull()).withColumn("reason", F.lit(BAD_VALUE))
-    append_new_rows(spark, bad, quarantine, TRANSFER_COLUMNS + ["reason"])
-    append_new_rows(spark, rows.filter(F.col("value").isNotNull()), target, TRANSFER_COLUMNS)
-    return spark.read.parquet(target).select(*TRANSFER_COLUMNS, "day")
+    log_path = log_path or f"{target.rstrip('/')}_files"
+    files = sorted(spark.read.parquet(source).inputFiles())
+    done = processed_files(spark, log_path)
+    new_files = [f for f in files if f not in done]
+    if new_files:
+        rows = (read_checked(spark, new_files, SCHEMAS["token_transfers"])
+                .withColumn("day", F.to_date("evt_block_time")))
+        bad = rows.filter(F.col("value").isNull()).withColumn("reason", F.lit(BAD_VALUE))
+        append_new_rows(spark, bad, quarantine, TRANSFER_COLUMNS + ["reason"])
+        append_new_rows(spark, rows.filter(F.col("value").isNotNull()), target, TRANSFER_COLUMNS)
+        record_files(spark, log_path, new_files)
+    return read_or_empty(spark, target, SCHEMAS["token_transfers"]).select(*TRANSFER_COLUMNS, "day")
 
 
 def transfers_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the transfer logs of ``root`` into its clean day-partitioned table."""
     return ingest_transfers(spark, table_path(root, "token_transfers"),
                             job_table_path(spark, root, "transfers_clean"),
-                            job_table_path(spark, root, "transfers_quarantine"))
+                            job_table_path(spark, root, "transfers_quarantine"),
+                            job_table_path(spark, root, "transfers_clean_files"))
 
 
 def daily_transfer_totals(rows: DataFrame) -> DataFrame:
@@ -138,8 +161,7 @@ def update_daily_transfer_totals(spark: SparkSession, files: list[str], state: s
     """
     ensure_utc(spark)
     log_path, store = f"{state}/processed_files", f"{state}/rows"
-    log = read_if_exists(spark, log_path)
-    done = set() if log is None else {r[0] for r in log.select("file").collect()}
+    done = processed_files(spark, log_path)
     new_files = [f for f in files if f not in done]
     if new_files:
         rows = read_table_files(spark, new_files).withColumn("day", F.to_date("evt_block_time"))
@@ -147,7 +169,7 @@ def update_daily_transfer_totals(spark: SparkSession, files: list[str], state: s
         touched = rows.select("day").distinct()
         stored = spark.read.parquet(store).join(touched, on="day", how="left_semi")
         write_by_day(daily_transfer_totals(stored), target, "overwrite")
-        spark.createDataFrame([(f,) for f in new_files], "file string").write.mode("append").parquet(log_path)
+        record_files(spark, log_path, new_files)
     return spark.read.parquet(target).select("token", "day", "transfers", "volume", "null_values", "senders")
 
 

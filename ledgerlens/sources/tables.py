@@ -40,8 +40,8 @@ def _comparable(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
-def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` and fail unless every file has ``schema``.
+def read_checked(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read Parquet at ``path`` (a folder, a file or a list of files) and fail unless every file has ``schema``.
 
     The footers of all files are merged (a distributed job); a column whose
     type differs between files fails the merge, and a merged schema that
@@ -49,7 +49,8 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     :class:`SchemaMismatch`.  The data itself is then read with the declared
     schema.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    paths = [path] if isinstance(path, str) else list(path)
+    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
     want = {f.name: _comparable(f.dataType) for f in schema.fields}
     got = {f.name: _comparable(f.dataType) for f in found.fields}
     if want != got:
@@ -57,7 +58,7 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         extra = sorted(set(got) - set(want))
         changed = sorted(k for k in set(want) & set(got) if want[k] != got[k])
         raise SchemaMismatch(f"{path}: missing={missing} unexpected={extra} retyped={changed}")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

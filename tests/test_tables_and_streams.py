@@ -155,3 +155,21 @@ def test_issuance_stream_with_late_router_logs(spark, sf001, scratch_dir):
     cols = ["evt_tx_hash", "evt_index", "module", "contract_use_type", "evt_type", "amount"]
     assert out.count() == batch.count()
     assert as_set(out, cols) == as_set(batch, cols)
+
+
+def test_transfers_ingest_reads_only_new_files(spark, sf001, scratch_dir):
+    rows, first, second = split_transfers(spark, sf001, scratch_dir)
+    # The source folder receives the early file, then the late file (which repeats early rows).
+    source = f"{scratch_dir}/source"
+    spark.read.parquet(*first).coalesce(1).write.parquet(source)
+    target, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/bad"
+    jobs.ingest_transfers(spark, source, target, quarantine)
+    spark.read.parquet(*second).coalesce(1).write.mode("append").parquet(source)
+    result = jobs.ingest_transfers(spark, source, target, quarantine)
+    again = jobs.ingest_transfers(spark, source, target, quarantine)
+    cols = jobs.TRANSFER_COLUMNS
+    good = rows.filter(F.col("value").isNotNull()).dropDuplicates()
+    assert result.count() == good.count() == again.count()
+    assert as_set(result, cols) == as_set(good, cols)
+    logged = spark.read.parquet(f"{target}_files").select("file").collect()
+    assert len(logged) == len(spark.read.parquet(source).inputFiles()) == 2
