@@ -42,3 +42,12 @@ def sf001() -> str:
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def table_root(request) -> str:
+    """A small table folder: the smallest scale, and the copy with NULLs, repeats and repeated keys."""
+    root = f"{data_dir()}/{request.param}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} table folder")
+    return root

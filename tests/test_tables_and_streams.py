@@ -38,14 +38,14 @@ def as_set(df, cols):
     return {tuple(r) for r in df.select(*cols).collect()}
 
 
-def test_transfers_ingest_reruns_and_quarantine(spark, sf001, scratch_dir):
-    source = table_path(sf001, "token_transfers")
+def test_transfers_ingest_reruns_and_quarantine(spark, table_root, scratch_dir):
+    source = table_path(table_root, "token_transfers")
     target, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/bad"
     first = jobs.ingest_transfers(spark, source, target, quarantine)
     n = first.count()
     again = jobs.ingest_transfers(spark, source, target, quarantine)
     assert again.count() == n
-    raw = read_table(spark, sf001, "token_transfers")
+    raw = read_table(spark, table_root, "token_transfers")
     good = raw.filter(F.col("value").isNotNull()).dropDuplicates()
     assert n == good.count()
     bad = spark.read.parquet(quarantine)
@@ -66,8 +66,8 @@ def test_transfers_ingest_rejects_wrong_schema(spark, sf001, scratch_dir):
         jobs.ingest_transfers(spark, f"{scratch_dir}/src2", f"{scratch_dir}/t2", f"{scratch_dir}/q2")
 
 
-def test_daily_incremental_equals_full_recompute(spark, sf001, scratch_dir):
-    rows, first, second = split_transfers(spark, sf001, scratch_dir)
+def test_daily_incremental_equals_full_recompute(spark, table_root, scratch_dir):
+    rows, first, second = split_transfers(spark, table_root, scratch_dir)
     state, target = f"{scratch_dir}/state", f"{scratch_dir}/daily"
     jobs.update_daily_transfer_totals(spark, first, state, target)
     jobs.update_daily_transfer_totals(spark, first + second, state, target)
@@ -109,8 +109,8 @@ def test_product_dimension_load_replaces(spark, sf001):
     assert as_set(second, cols) == as_set(products, cols)
 
 
-def test_stream_ingest_restarts_without_loss_or_repeats(spark, sf001, scratch_dir):
-    rows, first, second = split_transfers(spark, sf001, scratch_dir)
+def test_stream_ingest_restarts_without_loss_or_repeats(spark, table_root, scratch_dir):
+    rows, first, second = split_transfers(spark, table_root, scratch_dir)
     source = f"{scratch_dir}/incoming"
     spark.read.parquet(*first).write.parquet(source, mode="append")
     target, checkpoint = f"{scratch_dir}/rows", f"{scratch_dir}/ckpt"
@@ -124,8 +124,8 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, sf001, scratch_di
     assert as_set(out, cols) == as_set(distinct, cols)
 
 
-def test_hourly_stream_matches_batch(spark, sf001, scratch_dir):
-    rows, first, second = split_transfers(spark, sf001, scratch_dir)
+def test_hourly_stream_matches_batch(spark, table_root, scratch_dir):
+    rows, first, second = split_transfers(spark, table_root, scratch_dir)
     source = f"{scratch_dir}/incoming"
     spark.read.parquet(*first).write.parquet(source, mode="append")
     args = (f"{scratch_dir}/rows", f"{scratch_dir}/totals", f"{scratch_dir}/ckpt")
@@ -138,10 +138,10 @@ def test_hourly_stream_matches_batch(spark, sf001, scratch_dir):
     assert as_set(out, cols) == as_set(batch.select(*cols), cols)
 
 
-def test_issuance_stream_with_late_router_logs(spark, sf001, scratch_dir):
-    logs = read_table(spark, sf001, "issuance_logs")
-    routers = read_table(spark, sf001, "router_logs")
-    products = read_table(spark, sf001, "products")
+def test_issuance_stream_with_late_router_logs(spark, table_root, scratch_dir):
+    logs = read_table(spark, table_root, "issuance_logs")
+    routers = read_table(spark, table_root, "router_logs")
+    products = read_table(spark, table_root, "products")
     logs_dir, routers_dir = f"{scratch_dir}/logs", f"{scratch_dir}/routers"
     logs.write.parquet(logs_dir)
     # Router logs arrive in two batches; the second holds the later half.
@@ -157,8 +157,8 @@ def test_issuance_stream_with_late_router_logs(spark, sf001, scratch_dir):
     assert as_set(out, cols) == as_set(batch, cols)
 
 
-def test_transfers_ingest_reads_only_new_files(spark, sf001, scratch_dir):
-    rows, first, second = split_transfers(spark, sf001, scratch_dir)
+def test_transfers_ingest_reads_only_new_files(spark, table_root, scratch_dir):
+    rows, first, second = split_transfers(spark, table_root, scratch_dir)
     # The source folder receives the early file, then the late file (which repeats early rows).
     source = f"{scratch_dir}/source"
     spark.read.parquet(*first).coalesce(1).write.parquet(source)
@@ -173,3 +173,19 @@ def test_transfers_ingest_reads_only_new_files(spark, sf001, scratch_dir):
     assert as_set(result, cols) == as_set(good, cols)
     logged = spark.read.parquet(f"{target}_files").select("file").collect()
     assert len(logged) == len(spark.read.parquet(source).inputFiles()) == 2
+
+
+def test_balances_upsert_on_tables_equals_brute_force(spark, table_root, scratch_dir):
+    updates = read_table(spark, table_root, "balances_daily")
+    target = f"{scratch_dir}/balances"
+    jobs.merge_balances(spark, updates, target)
+    out = jobs.merge_balances(spark, updates, target)
+    best = {}
+    for r in updates.collect():
+        key = (r.day, bytes(r.wallet_address), bytes(r.token_address))
+        rank = (r.amount is not None, r.amount, r.amount_raw is not None, r.amount_raw)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (r.amount_raw, r.amount))
+    got = {(r.day, bytes(r.wallet_address), bytes(r.token_address)): (r.amount_raw, r.amount) for r in out.collect()}
+    assert out.count() == len(got) == len(best)
+    assert got == {k: v for k, (_, v) in best.items()}
