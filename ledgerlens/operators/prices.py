@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timeseries import bucket, forward_fill, spine
+from ledgerlens.functions.timeseries import bucket, spine
 
 TOKEN = ["symbol", "contract_address"]
 
@@ -34,19 +34,25 @@ def fill_gaps(facts: DataFrame, keys: Sequence[str], time_col: str, value_cols:
     """Dense series per key from its first fact bucket to ``end`` with forward fill.
 
     ``facts`` has one row per (keys, time_col).  Adds ``filled`` = true for
-    buckets without a fact.  The spine and the facts are unioned and
-    aggregated per bucket (NULL keys group together), then filled with a
-    window per key; a key's window holds one row per bucket.
+    buckets without a fact.  Spine rows and fact rows are unioned and read
+    with one window per key ordered by (bucket, fact before spine): the
+    latest non-NULL value up to a spine row is its filled value, and the
+    row just before it tells whether the bucket had a fact.  One shuffle
+    by key; a key's window holds one spine row and at most one fact row
+    per bucket.  NULL keys (the native asset) group together.
     """
     keys = list(keys)
     starts = facts.groupBy(*keys).agg(F.min(time_col).alias("_first"))
-    grid = spine(starts, keys, "_first", end, grain, out_col=time_col)
-    marked = facts.select(*keys, time_col, *value_cols, F.lit(1).alias("_fact"))
-    dense = (grid.unionByName(marked, allowMissingColumns=True)
-             .groupBy(*keys, time_col)
-             .agg(*[F.max(c).alias(c) for c in value_cols], F.max("_fact").alias("_fact")))
-    dense = dense.withColumn("filled", F.col("_fact").isNull()).drop("_fact")
-    return forward_fill(dense, keys, time_col, list(value_cols))
+    grid = spine(starts, keys, "_first", end, grain, out_col=time_col).withColumn("_side", F.lit(1))
+    marked = facts.select(*keys, time_col, *value_cols, F.lit(0).alias("_side"))
+    rows = marked.unionByName(grid, allowMissingColumns=True)
+    order = Window.partitionBy(*keys).orderBy(time_col, "_side")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    had_fact = (F.lag("_side").over(order) == 0) & (F.lag(time_col).over(order) == F.col(time_col))
+    out = rows.select(*keys, time_col, "_side",
+                      *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
+                      (~F.coalesce(had_fact, F.lit(False))).alias("filled"))
+    return out.filter(F.col("_side") == 1).drop("_side")
 
 
 def hourly_price_fill(minute_prices: DataFrame, as_of_hour: str) -> DataFrame:
