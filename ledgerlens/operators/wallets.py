@@ -103,21 +103,30 @@ def daily_wallet_balance(exposure: DataFrame, cohorts: DataFrame, spine_start: s
 
     Each wallet's grid starts at the later of its first day and
     ``spine_start``; movements before the grid's first day are not counted.
+    Daily amounts (only days from ``spine_start`` to ``as_of``, which every
+    wallet's grid covers) and grid rows are unioned and read with one
+    window per wallet ordered by (day, amount before grid row): the dense
+    grid is shuffled once, by wallet.
     """
-    first = F.greatest(F.col("start_dt"), F.lit(spine_start).cast("date"))
+    start, end = F.lit(spine_start).cast("date"), F.lit(as_of).cast("date")
+    first = F.greatest(F.col("start_dt"), start)
     starts = cohorts.select("address", "cohort", "exposure", first.alias("_first"))
-    grid = spine(starts, ["address", "cohort", "exposure"], "_first", F.lit(as_of).cast("date"), "day",
-                 out_col="dt").withColumn("_grid", F.lit(1))
-    daily = exposure.groupBy("address", F.to_date("dt").alias("dt")).agg(F.sum("amount").alias("_amt"))
-    dense = (grid.unionByName(daily, allowMissingColumns=True).groupBy("address", "dt")
-             .agg(F.coalesce(F.sum("_amt"), F.lit(0.0)).alias("amount"), F.max("cohort").alias("cohort"),
-                  F.max("exposure").alias("exposure"), F.max("_grid").alias("_grid"))
-             .filter(F.col("_grid") == 1))
-    w = Window.partitionBy("address").orderBy("dt")
-    return dense.select(
-        "address", "dt", "amount",
-        F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_amount"),
-        F.row_number().over(w).alias("day"), "cohort", "exposure")
+    grid = spine(starts, ["address", "cohort", "exposure"], "_first", end, "day",
+                 out_col="dt").withColumn("_side", F.lit(1))
+    daily = (exposure.withColumn("_day", F.to_date("dt")).filter((F.col("_day") >= start) & (F.col("_day") <= end))
+             .groupBy("address", F.col("_day").alias("dt")).agg(F.sum("amount").alias("_amt"))
+             .withColumn("_side", F.lit(0)))
+    rows = daily.unionByName(grid, allowMissingColumns=True)
+    order = Window.partitionBy("address").orderBy("dt", "_side")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    same_day = (F.lag("_side").over(order) == 0) & (F.lag("dt").over(order) == F.col("dt"))
+    out = rows.select(
+        "address", "dt", "_side", "cohort", "exposure",
+        F.when(same_day, F.lag("_amt").over(order)).otherwise(F.lit(0.0)).alias("amount"),
+        F.coalesce(F.sum("_amt").over(upto), F.lit(0.0)).alias("running_amount"),
+        F.sum("_side").over(upto).cast("int").alias("day"))
+    return out.filter(F.col("_side") == 1).select("address", "dt", "amount", "running_amount", "day", "cohort",
+                                                  "exposure")
 
 
 def trim_to_mature_days(grid: DataFrame, min_balance: float = 0.01, frac: str = "0.85") -> DataFrame:
