@@ -9,6 +9,7 @@ from ledgerlens.functions.timeseries import (
     running_total,
     running_total_and_fill,
     spine,
+    spine_state,
 )
 from ledgerlens.functions.units import (
     ZERO_ADDRESS,
@@ -24,5 +25,5 @@ from ledgerlens.functions.units import (
 __all__ = [
     "ZERO_ADDRESS", "address_lit", "as_of_lookup", "bucket", "ceil_bucket", "exact_add", "exact_running_sum",
     "exact_sub", "exact_sum", "forward_fill", "moving_average", "running_total", "running_total_and_fill",
-    "scale", "spine", "zero_address",
+    "scale", "spine", "spine_state", "zero_address",
 ]

@@ -168,6 +168,47 @@ def running_total_and_fill(df: DataFrame, keys: Sequence[str], order_col: str, s
     return joined.select(*[filled.get(c, F.col(c)) for c in df.columns], *sums)
 
 
+def spine_state(grid: DataFrame, facts: DataFrame, keys: Sequence[str], time_col: str,
+                sum_cols: Sequence[str], sum_out: Sequence[str], fill_cols: Sequence[str],
+                tie_col: str | None = None) -> DataFrame:
+    """Running sums and forward-filled values of ``facts`` read at every ``grid`` row.
+
+    ``grid`` holds one row per (keys, time_col) and any other columns;
+    ``facts`` holds rows of (keys, time_col, sum and fill columns, and
+    optionally ``tie_col``, which orders the facts of one bucket and should
+    be unique within it for fills to be deterministic).  At a grid
+    row, a sum is the total of the key's facts up to and including its
+    bucket and a fill value the latest non-NULL fact value (by bucket, then
+    ``tie_col``).  Two-level form over the union of grid and fact rows: a
+    per-(key, day) summary (combined map-side, so the grid rows add little
+    to that shuffle), a carry window over days, and one window per
+    (key, day) -- the dense rows are shuffled once.
+    """
+    keys, sum_cols, sum_out, fill_cols = list(keys), list(sum_cols), list(sum_out), list(fill_cols)
+    tie = [tie_col] if tie_col else []
+    f = facts.select(*keys, time_col, *sum_cols, *fill_cols, *tie, F.lit(0).alias("_side"))
+    g = grid.withColumn("_side", F.lit(1))
+    rows = f.unionByName(g, allowMissingColumns=True).withColumn("_blk", F.to_date(F.col(time_col)))
+    latest = F.struct(F.col(time_col), *[F.col(c) for c in tie])
+    per_block = rows.groupBy(*keys, "_blk").agg(
+        *[F.sum(c).alias(f"_bt{i}") for i, c in enumerate(sum_cols)],
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), latest)).alias(f"_bl{i}") for i, c in enumerate(fill_cols)])
+    prior = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(
+        *keys, "_blk",
+        *[F.coalesce(F.sum(f"_bt{i}").over(prior), F.lit(0.0)).alias(f"_c{i}") for i in range(len(sum_cols))],
+        *[F.last(f"_bl{i}", ignorenulls=True).over(prior).alias(f"_f{i}") for i in range(len(fill_cols))])
+    inner = (Window.partitionBy(*keys, "_blk").orderBy(time_col, "_side", *tie)
+             .rowsBetween(Window.unboundedPreceding, 0))
+    joined = rows.join(carry, on=[*keys, "_blk"], how="left")
+    sums = [(F.col(f"_c{i}") + F.coalesce(F.sum(c).over(inner), F.lit(0.0))).alias(o)
+            for i, (c, o) in enumerate(zip(sum_cols, sum_out))]
+    fills = [F.coalesce(F.last(c, ignorenulls=True).over(inner), F.col(f"_f{i}")).alias(c)
+             for i, c in enumerate(fill_cols)]
+    state = joined.select(*grid.columns, "_side", *sums, *fills)
+    return state.filter(F.col("_side") == 1).drop("_side")
+
+
 def ceil_bucket(col: Column | str, grain: str) -> Column:
     """Start of the first ``grain`` bucket at or after ``col``.
 

@@ -17,8 +17,8 @@ from ledgerlens.functions.timeseries import (
     ceil_bucket,
     moving_average,
     running_total,
-    running_total_and_fill,
     spine,
+    spine_state,
 )
 from ledgerlens.functions.units import ZERO_ADDRESS, scale
 from ledgerlens.operators.transfers import valued_transfers
@@ -82,18 +82,14 @@ def nav_aum(transfers: DataFrame, events: DataFrame, minute_prices: DataFrame, p
                   F.avg(F.when(F.col("contract_address").isNull(), F.col("price"))).alias("_pn"))
               .withColumn("_b", at(F.col("_t"))))
     start = flows.groupBy().agg(F.min("_b").alias("_first")).withColumn("_k", F.lit(1))
-    grid = (spine(start, ["_k"], "_first", end, grain, out_col="_b")
-            .select(F.col("_b").cast("timestamp").alias("_b"), F.lit(1).alias("_grid")))
-    facts = flows.unionByName(issuance, allowMissingColumns=True).unionByName(prices, allowMissingColumns=True)
-    # One row per bucket: summed flows, and each price at its latest priced minute in the bucket.
-    dense = (grid.unionByName(facts, allowMissingColumns=True).groupBy("_b").agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("_dc", "_dd", "_ds")],
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_t"))).alias(c) for c in ("_pc", "_pd", "_pn")],
-        F.max("_grid").alias("_grid"))
-        .withColumn("_k", F.lit(1)))
-    state = running_total_and_fill(dense, ["_k"], "_b", ["_dc", "_dd", "_ds"],
-                                   ["collateral_units", "debt_units", "supply"], ["_pc", "_pd", "_pn"])
-    out = state.filter(F.col("_grid") == 1)
+    grid = spine(start, ["_k"], "_first", end, grain, out_col="_b").select(
+        "_k", F.col("_b").cast("timestamp").alias("_b"))
+    facts = (flows.unionByName(issuance, allowMissingColumns=True).unionByName(prices, allowMissingColumns=True)
+             .withColumn("_k", F.lit(1)))
+    # Prices of one bucket are ordered by their minute, so the latest priced minute wins.
+    state = spine_state(grid, facts, ["_k"], "_b", ["_dc", "_dd", "_ds"],
+                        ["collateral_units", "debt_units", "supply"], ["_pc", "_pd", "_pn"], tie_col="_t")
+    out = state
     aum_usd = F.col("collateral_units") * F.col("_pc") - F.col("debt_units") * F.col("_pd")
     out = out.withColumn("aum_usd", aum_usd).withColumn("aum_native", _ratio(F.col("aum_usd"), F.col("_pn")))
     when = F.col("_b").cast("date") if grain == "day" else F.col("_b")

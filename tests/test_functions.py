@@ -16,6 +16,7 @@ from ledgerlens.functions.timeseries import (
     running_total,
     running_total_and_fill,
     spine,
+    spine_state,
 )
 from ledgerlens.functions.units import exact_running_sum, exact_sum, scale
 from ledgerlens.operators.wallets import exposure_bucket, trim_to_mature_days
@@ -70,6 +71,32 @@ def test_fused_total_and_fill_equals_brute_force(spark):
         assert abs(grun - run) < 1e-9
 
 
+def test_spine_state_equals_brute_force(spark):
+    rnd = random.Random(31)
+    start = dt.datetime(2022, 1, 1)
+    hours = [start + dt.timedelta(hours=h) for h in range(0, 24 * 4, 3)]
+    grid = [(k, h) for k in (1, 2) for h in hours]
+    facts, seen = [], set()
+    while len(facts) < 120:
+        k, h = rnd.choice((1, 2)), rnd.choice(hours)
+        t = h - dt.timedelta(minutes=rnd.randrange(180))
+        if (k, h, t) in seen:  # one fact per minute of a bucket, as the tie column promises
+            continue
+        seen.add((k, h, t))
+        # Made-up flows and prices; some prices NULL, several per bucket.
+        facts.append((k, h, round(rnd.uniform(-3, 3), 3), None if rnd.random() < 0.3 else round(rnd.uniform(1, 2), 4), t))
+    g = spark.createDataFrame(grid, "k int, b timestamp")
+    f = spark.createDataFrame(facts, "k int, b timestamp, v double, p double, t timestamp")
+    got = {(r.k, r.b): (r.total, r.p) for r in spine_state(g, f, ["k"], "b", ["v"], ["total"], ["p"], "t").collect()}
+    assert len(got) == len(grid)
+    for k, h in grid:
+        mine = [x for x in facts if x[0] == k and x[1] <= h]
+        priced = sorted((x[1], x[4], x[3]) for x in mine if x[3] is not None)
+        total, p = got[(k, h)]
+        assert abs(total - sum(x[2] for x in mine)) < 1e-9
+        assert p == (priced[-1][2] if priced else None)
+
+
 def test_ceil_bucket_maps_to_next_start_unless_on_a_start(spark):
     rows = [(dt.datetime(2022, 1, 1, 10, 0),), (dt.datetime(2022, 1, 1, 10, 1),),
             (dt.datetime(2022, 1, 1, 23, 59, 30),), (None,)]
