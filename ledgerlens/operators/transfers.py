@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timeseries import cumulative_as_of, running_total, spine
-from ledgerlens.functions.units import ZERO_ADDRESS, exact_sub, exact_sum, scale
+from ledgerlens.functions.timeseries import cumulative_as_of, spine
+from ledgerlens.functions.units import ZERO_ADDRESS, exact_running_sum, exact_sub, exact_sum, scale
 
 def raw_zero():
     """Zero as a raw decimal(38,0) amount."""
@@ -78,16 +78,21 @@ def token_supply_daily(transfers: DataFrame, as_of: str) -> DataFrame:
     )
     starts = daily.groupBy("token").agg(F.min("day").alias("_first"))
     grid = spine(starts, ["token"], "_first", F.lit(as_of).cast("date"), "day", out_col="day")
-    dense = (grid.unionByName(daily.withColumn("_fact", F.lit(1)), allowMissingColumns=True)
-             .groupBy("token", "day").agg(F.max("_minted").alias("_minted"), F.max("_burned").alias("_burned"),
-                                          F.max("_fact").alias("_fact")))
-    # A fact whose sum overflowed keeps its NULL; quiet days become 0.
-    filled = dense.select(
-        "token", "day",
-        F.when(F.col("_fact").isNull(), raw_zero()).otherwise(F.col("_minted")).alias("minted"),
-        F.when(F.col("_fact").isNull(), raw_zero()).otherwise(F.col("_burned")).alias("burned"),
-    ).withColumn("net", exact_sub(F.col("minted"), F.col("burned")))
-    return running_total(filled, ["token"], "day", ["net"], ["supply"], exact=True)
+    # Spine and fact rows in one window per token (fact first within a day): the dense
+    # series is shuffled once.  Spine rows add a raw zero, so only a fact whose sum
+    # overflowed (NULL) turns the running supply NULL from that day on.
+    facts = daily.select("token", "day", "_minted", "_burned",
+                         exact_sub(F.col("_minted"), F.col("_burned")).alias("_net"), F.lit(0).alias("_side"))
+    rows = facts.unionByName(grid.select("token", "day", raw_zero().alias("_net"), F.lit(1).alias("_side")),
+                             allowMissingColumns=True)
+    order = Window.partitionBy("token").orderBy("day", "_side")
+    same_day = (F.lag("_side").over(order) == 0) & (F.lag("day").over(order) == F.col("day"))
+    minted = F.when(same_day, F.lag("_minted").over(order)).otherwise(raw_zero())
+    burned = F.when(same_day, F.lag("_burned").over(order)).otherwise(raw_zero())
+    out = rows.select("token", "day", "_side", minted.alias("minted"), burned.alias("burned"),
+                      exact_running_sum("_net", order.rowsBetween(Window.unboundedPreceding, 0)).alias("supply"))
+    return out.filter(F.col("_side") == 1).select(
+        "token", "day", "minted", "burned", exact_sub(F.col("minted"), F.col("burned")).alias("net"), "supply")
 
 
 def wallet_token_balances(transfers: DataFrame, as_of: str) -> DataFrame:

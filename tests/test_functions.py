@@ -161,3 +161,29 @@ def test_exposure_buckets_and_mature_day_rounding(spark):
     grid = spark.createDataFrame(rows, "address string, cohort string, day int, running_amount double")
     kept = trim_to_mature_days(grid).groupBy("cohort").agg(F.max("day").alias("m"))
     assert {r.cohort: r.m for r in kept.collect()} == {"Jan 2022": 9, "Feb 2022": 26}
+
+
+def test_token_supply_overflow_and_repeats(spark):
+    from ledgerlens.operators.transfers import token_supply_daily
+    from ledgerlens.sources import SCHEMAS
+
+    zero, a, b, w = bytes(20), b"\x0a" * 20, b"\x0b" * 20, b"\x0c" * 20
+    big = Decimal(9 * 10 ** 37)
+
+    def row(tok, day, frm, to, value, i):
+        return (tok, frm, to, value, dt.datetime(2022, 1, day, 12), 100 + i, bytes([i]) * 32, i)
+
+    # Made-up mints and burns: token a overflows 38 digits on day 2; token b repeats a burn log.
+    rows = [row(a, 1, zero, w, Decimal(5), 1), row(a, 2, zero, w, big, 2), row(a, 2, zero, w, big, 3),
+            row(a, 3, zero, w, Decimal(1), 4), row(b, 2, zero, w, Decimal(7), 5),
+            row(b, 4, w, zero, Decimal(2), 6), row(b, 4, w, zero, Decimal(2), 6)]
+    out = token_supply_daily(spark.createDataFrame(rows, SCHEMAS["token_transfers"]), "2022-01-05")
+    got = {(bytes(r.token)[:1], r.day.day): (r.minted, r.burned, r.net, r.supply) for r in out.collect()}
+    d = Decimal
+    assert got == {
+        (b"\x0a", 1): (d(5), d(0), d(5), d(5)), (b"\x0a", 2): (None, d(0), None, None),
+        (b"\x0a", 3): (d(1), d(0), d(1), None), (b"\x0a", 4): (d(0), d(0), d(0), None),
+        (b"\x0a", 5): (d(0), d(0), d(0), None),
+        (b"\x0b", 2): (d(7), d(0), d(7), d(7)), (b"\x0b", 3): (d(0), d(0), d(0), d(7)),
+        (b"\x0b", 4): (d(0), d(2), d(-2), d(5)), (b"\x0b", 5): (d(0), d(0), d(0), d(5)),
+    }
