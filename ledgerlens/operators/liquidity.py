@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeseries import running_total, spine
-from ledgerlens.functions.units import ZERO_ADDRESS, exact_sub, exact_sum, scale
+from ledgerlens.functions.units import ZERO_ADDRESS, exact_running_sum, exact_sub, exact_sum, scale
 from ledgerlens.operators.transfers import raw_zero, valued_transfers
 
 
@@ -34,13 +34,15 @@ def pool_reserves_daily(pool_logs: DataFrame, as_of: str) -> DataFrame:
         F.lit(1).alias("_fact"))
     starts = changes.groupBy("pool").agg(F.min("day").alias("_first"))
     grid = spine(starts, ["pool"], "_first", F.lit(as_of).cast("date"), "day", out_col="day")
-    dense = (grid.unionByName(changes, allowMissingColumns=True).groupBy("pool", "day")
-             .agg(F.max("_d0").alias("_d0"), F.max("_d1").alias("_d1"), F.max("_fact").alias("_fact"))
-             .select("pool", "day",
-                     F.when(F.col("_fact").isNull(), raw_zero()).otherwise(F.col("_d0")).alias("d0"),
-                     F.when(F.col("_fact").isNull(), raw_zero()).otherwise(F.col("_d1")).alias("d1")))
-    out = running_total(dense, ["pool"], "day", ["d0", "d1"], ["reserve0", "reserve1"], exact=True)
-    return out.select("pool", "day", "reserve0", "reserve1")
+    # Spine and change rows in one window per pool (change first within a day): the dense
+    # series is shuffled once.  Spine rows add a raw zero, so only a change whose sum
+    # overflowed (NULL) turns the reserve NULL from that day on.
+    rows = changes.select("pool", "day", "_d0", "_d1", F.lit(0).alias("_side")).unionByName(
+        grid.select("pool", "day", raw_zero().alias("_d0"), raw_zero().alias("_d1"), F.lit(1).alias("_side")))
+    upto = Window.partitionBy("pool").orderBy("day", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    out = rows.select("pool", "day", "_side", exact_running_sum("_d0", upto).alias("reserve0"),
+                      exact_running_sum("_d1", upto).alias("reserve1"))
+    return out.filter(F.col("_side") == 1).select("pool", "day", "reserve0", "reserve1")
 
 
 def lp_activity_by_provider(pool_logs: DataFrame, chain_txs: DataFrame) -> DataFrame:

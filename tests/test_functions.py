@@ -187,3 +187,30 @@ def test_token_supply_overflow_and_repeats(spark):
         (b"\x0b", 2): (d(7), d(0), d(7), d(7)), (b"\x0b", 3): (d(0), d(0), d(0), d(7)),
         (b"\x0b", 4): (d(0), d(2), d(-2), d(5)), (b"\x0b", 5): (d(0), d(0), d(0), d(5)),
     }
+
+
+def test_pool_reserves_overflow_and_repeats(spark):
+    from ledgerlens.operators.liquidity import pool_reserves_daily
+    from ledgerlens.sources import SCHEMAS
+
+    p, q, s = b"\x0a" * 20, b"\x0b" * 20, b"\x0c" * 20
+    big = Decimal(9 * 10 ** 37)
+
+    def row(pool, day, event, a0, a1, i):
+        return (pool, event, dt.datetime(2022, 1, day, 12), bytes([i]) * 32, i, s, a0, a1, Decimal(1))
+
+    # Made-up pool logs: pool p overflows 38 digits in amount0 on day 2; pool q repeats a swap log
+    # and has an event that does not move reserves.
+    rows = [row(p, 1, "mint", Decimal(5), Decimal(6), 1), row(p, 2, "swap", big, Decimal(-1), 2),
+            row(p, 2, "swap", big, Decimal(-1), 3), row(p, 3, "burn", Decimal(1), Decimal(1), 4),
+            row(q, 2, "mint", Decimal(7), Decimal(8), 5), row(q, 4, "swap", Decimal(-2), Decimal(3), 6),
+            row(q, 4, "swap", Decimal(-2), Decimal(3), 6), row(q, 5, "collect", Decimal(9), Decimal(9), 7)]
+    out = pool_reserves_daily(spark.createDataFrame(rows, SCHEMAS["pool_logs"]), "2022-01-05")
+    got = {(bytes(r.pool)[:1], r.day.day): (r.reserve0, r.reserve1) for r in out.collect()}
+    d = Decimal
+    assert got == {
+        (b"\x0a", 1): (d(5), d(6)), (b"\x0a", 2): (None, d(4)), (b"\x0a", 3): (None, d(3)),
+        (b"\x0a", 4): (None, d(3)), (b"\x0a", 5): (None, d(3)),
+        (b"\x0b", 2): (d(7), d(8)), (b"\x0b", 3): (d(7), d(8)), (b"\x0b", 4): (d(5), d(11)),
+        (b"\x0b", 5): (d(5), d(11)),
+    }
