@@ -130,35 +130,36 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> DataFrame:
-    """Small nodes of all trees as rows (node, doc_id, tokens); ``docs`` has one row per class."""
-    def step(tree: int, level: int) -> str:  # a node is named by its tree and the tokens that lead to it
-        return f"xxhash64({tree}, substring(tokens, {4 * tree * depth + 1}, {4 * level}))"
-
-    def rows(table: DataFrame, levels: range) -> DataFrame:
-        paths = ", ".join(f"struct({t} AS tree, {k} AS level, {step(t, k)} AS node)"
-                          for t in range(trees) for k in levels)
-        return table.select("doc_id", F.expr(f"inline(array({paths}))"))
-
-    def sized(table: DataFrame, least: int) -> DataFrame:
-        sizes = table.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        return table.join(sizes.where(F.col("size") >= least), "node")
-
-    top = materialise(sized(rows(docs, range(1, 2)), 2))
-    crowded = top.where(F.col("size") > node_docs).select("doc_id", "tree", F.col("first").alias("hub"))
-    below = rows(docs.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi"), range(2, depth + 1))
-    below = materialise(sized(below.join(crowded, ["doc_id", "tree"]), 1))
-    # Of each path the first node that is small enough; if none is, the last one in parts.
+    """Small nodes of all trees as rows (node, doc_id, tokens); ``docs`` has one row per class.
+
+    Each step doubles the path and takes only the documents of nodes that are still too large.
+    """
+    def sized(level: int, least: int) -> DataFrame:
+        """Documents by node, which is named by its tree and the tokens that lead to it."""
+        path = F.expr(f"substring(tokens, 4 * {depth} * tree + 1, {4 * level})")
+        rows = open_docs.join(docs, "doc_id") if level > 1 else open_docs
+        rows = rows.select("doc_id", "tree", "hub", F.xxhash64("tree", path).alias("node"))
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+        return materialise(rows.join(sizes.where(F.col("size") >= least), "node"))
+
     fits = F.col("size") <= node_docs
-    ends = below.groupBy("doc_id", "tree", "hub").agg(
-        F.min_by(F.struct("node", "size"), F.when(fits, F.col("level")).otherwise(3 * depth - F.col("level")))
-        .alias("end")).select("doc_id", "hub", "end.*")
-    part = F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") / node_docs)))
-    ends = ends.withColumn("node", F.when(fits, F.col("node")).otherwise(part))
-    # The first document of a branched node goes along into all that lies below it.
-    hubs = ends.select(F.col("hub").alias("doc_id"), "node").distinct()
-    small = top.where(fits).select("doc_id", "node")
-    chosen = small.union(ends.select("doc_id", "node")).union(hubs)
-    return chosen.join(docs.select("doc_id", "tokens"), "doc_id").select("node", "doc_id", "tokens")
+    open_docs = docs.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"),
+                            F.lit(None).cast("long").alias("hub"))
+    nodes, level = sized(1, 2), 2
+    chosen = nodes.where(fits).select("doc_id", "node")
+    while level <= depth and not nodes.where(~fits).isEmpty():
+        open_docs = nodes.where(~fits).select("doc_id", "tree", F.coalesce("hub", "first").alias("hub"))
+        nodes = sized(level, 1)
+        level *= 2
+        if level > depth:  # what no path splits is compared in parts
+            part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") / node_docs))
+            ends = nodes.withColumn("node", F.when(fits, F.col("node")).otherwise(F.xxhash64("node", part)))
+        else:
+            ends = nodes.where(fits)
+        # The first document of a branched node goes along into all that lies below it.
+        hubs = ends.select(F.col("hub").alias("doc_id"), "node").distinct()
+        chosen = chosen.union(ends.select("doc_id", "node")).union(hubs)
+    return chosen.join(docs, "doc_id").select("node", "doc_id", "tokens")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
