@@ -1,18 +1,21 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
-The test items are cut into phrases.  For every phrase its two rarest terms
-are the anchors, and the index stores the places of all anchor terms in the
-documents, each with the words around it.  Shifting the postings of an anchor
-by its place in the phrase gives the starts at which the phrase may stand; the
-shifted lists of both anchors are intersected, and the words around confirm
-the rest.  The same postings show proximity matches, where a phrase's words
-stand close together in another order.
-
-Only built-in expressions are used.  The documents are read once.
+The test items are cut into phrases.  For every phrase the two terms that are
+rarest in the documents are the anchors, and the index stores the places of
+all anchor terms, those of a rarest one with the words around it.  Shifting
+the postings of an anchor by its place in the phrase gives the starts at which
+the phrase may stand; the shifted lists of both anchors are intersected, and
+the words around confirm the rest.  The same postings show proximity matches,
+where a phrase's words stand close together in another order.
+
+Only built-in expressions are used.  The documents are read twice: to count the
+phrases' terms, and to store the places of the anchors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,40 +51,45 @@ def item_phrases(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFram
             .select("item_id", F.slice("words", F.col("start"), F.lit(phrase_words)).alias("phrase")).distinct())
 
 
-def anchors(phrases: DataFrame) -> DataFrame:
-    """The two rarest terms of each phrase, by their number among the phrases, then longest first.
+def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of ``terms`` in ``docs``: their columns, ``doc_id``, ``position`` (from 1) and the document's ``words``."""
+    wanted = materialise(terms)
+    passes = max(1, -(-wanted.count() // BROADCAST_TERMS))
+    rows = docs.select(F.col("doc_id").cast("long"), _split(F.col("text")).alias("words"))
+    rows = rows.select("doc_id", "words", F.posexplode("words").alias("position", "word")).withColumn(
+        "term", _folded(F.col("word")))
+    parts = [rows.join(F.broadcast(wanted.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k)), "term")
+             for k in range(passes)]
+    return reduce(DataFrame.union, parts).where("position > 0").drop("word")
+
+
+def anchors(phrases: DataFrame, docs: DataFrame) -> DataFrame:
+    """The two terms of each phrase that are rarest in ``docs``.
 
     Returns ``phrase``, ``term``, ``offset`` (from 0) and ``place`` (1 or 2; a
     phrase of one word has its only term in both).
     """
-    terms = phrases.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("times"))
-    order = Window.partitionBy("phrase").orderBy("times", F.desc(F.length("term")), "offset")
-    ranked = terms.join(counts, "term").withColumn("rank", F.row_number().over(order)).where("rank <= 2")
+    terms = materialise(phrases.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("offset", "term")))
+    counts = _places(docs, terms.select("term").distinct()).groupBy("term").agg(F.count("*").alias("times"))
+    order = Window.partitionBy("phrase").orderBy(F.coalesce("times", F.lit(0)), "offset")
+    ranked = terms.join(counts, "term", "left").withColumn("rank", F.row_number().over(order)).where("rank <= 2")
     places = F.when(F.size("phrase") == 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array("rank"))
     return ranked.select("phrase", "term", "offset", F.explode(places).alias("place"))
 
 
-def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
-    """Places of ``terms`` (``term``) in ``docs``: ``doc_id``, ``term``, ``position`` (from 1) and ``around``.
+def postings(docs: DataFrame, chosen: DataFrame, reach: int) -> DataFrame:
+    """The index: places of the chosen anchors as ``doc_id``, ``term``, ``position`` (from 1) and ``around``.
 
-    ``around`` holds the words from ``reach`` before to ``reach`` after the
-    place.  Each document also has one row with an empty term, whose position
-    is its number of words plus one.
+    ``around`` holds, for the rarest term of any phrase, the words from
+    ``reach`` before to ``reach`` after the place, joined by spaces.  Each
+    document also has one row with an empty term, whose position is its number
+    of words plus one.
     """
-    wanted = materialise(terms.select("term").union(terms.sparkSession.sql("SELECT '' AS term")).distinct())
-    passes = -(-wanted.count() // BROADCAST_TERMS)
-    places = docs.select(F.col("doc_id").cast("long"), _split(F.col("text")).alias("words"))
-    places = places.select("doc_id", "words", F.posexplode("words").alias("position", "word")).withColumn(
-        "term", _folded(F.col("word")))
-    found = None
-    for k in range(passes):
-        part = wanted.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k)
-        rows = places.join(F.broadcast(part), "term").where("position > 0")
-        found = rows if found is None else found.union(rows)
+    terms = chosen.groupBy("term").agg(F.min("place").alias("place"))
     begin = F.greatest(F.col("position") - reach, F.lit(1))
-    around = F.transform(F.slice("words", begin + 1, F.col("position") + reach - begin + 1), _folded)
-    return found.select("doc_id", "term", "position", F.when(F.col("term") != "", around).alias("around"))
+    around = _folded(F.array_join(F.slice("words", begin + 1, F.col("position") + reach - begin + 1), " "))
+    found = _places(docs, terms.union(terms.sparkSession.sql("SELECT '' AS term, 0 AS place")))
+    return found.select("doc_id", "term", "position", F.when(F.col("place") == 1, around).alias("around"))
 
 
 def find_phrases(index: DataFrame, chosen: DataFrame, reach: int) -> DataFrame:
@@ -92,7 +100,7 @@ def find_phrases(index: DataFrame, chosen: DataFrame, reach: int) -> DataFrame:
     stand within ``reach`` words of its rarest term.
     """
     shifted = index.where("term != ''").join(chosen, "term").select(
-        "doc_id", "phrase", "place", "around", "position", (F.col("position") - F.col("offset")).alias("start"))
+        "doc_id", "phrase", "place", F.split("around", " ").alias("around"), "position", (F.col("position") - F.col("offset")).alias("start"))
     first, second = shifted.where("place = 1"), shifted.where("place = 2").select("doc_id", "phrase", "start")
     begin = F.greatest(F.col("position") - reach, F.lit(1))
     same = (F.col("start") >= begin) & (
@@ -120,7 +128,7 @@ def contamination(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_
     """
     reach = phrase_words - 1
     phrases = materialise(item_phrases(items, phrase_words))
-    chosen = materialise(anchors(phrases))
+    chosen = materialise(anchors(phrases, docs))
     index = materialise(postings(docs, chosen, reach))
     places = materialise(find_phrases(index, chosen, reach))
     exact = places.where("exact").select(
