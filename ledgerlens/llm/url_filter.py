@@ -37,7 +37,7 @@ def write_rules(folder: str, rules: dict[tuple[str, str], str], words: Iterable[
     if len(keys) > MOST_RULES:
         raise ValueError(f"{len(keys)} rules; the file holds up to {MOST_RULES}")
     ordered = sorted((xxh64_intdigest(k), k, v) for k, v in keys.items())
-    name = f"{folder}/url-rules-{xxh64_intdigest(repr(ordered)):016x}"
+    name = f"{folder}/{os.path.basename(folder)}"  # Spark knows shipped files by name, so each needs its own
     np.save(f"{name}.npy", np.array([d for d, _, _ in ordered], np.uint64))
     texts = pa.table({"key": pa.array([k for _, k, _ in ordered], pa.large_string()),
                       "verdict": pa.array([v for _, _, v in ordered], pa.string())})
