@@ -58,3 +58,8 @@ def exact_running_sum(col: Column | str, window: Window) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     nulls = F.sum(F.when(c.isNull(), 1).otherwise(0)).over(window)
     return F.when(nulls > 0, F.lit(None)).otherwise(F.try_sum(c).over(window))
+
+
+def trimmed(column: str) -> Column:
+    """Text without surrounding white space: blanks, tabs and line ends."""
+    return F.btrim(F.col(column), F.lit(" \t\n\r\f\v"))

@@ -34,9 +34,11 @@ def daily_holders(balances: DataFrame, token: bytes, burn_address: bytes = ZERO_
 
 def top_holders_latest(balances: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest holders of each token on the token's last balance day."""
-    amounts = wallet_day_amounts(balances)
-    last_day = amounts.groupBy("token").agg(F.max("day").alias("day"))
-    latest = amounts.join(last_day, on=["token", "day"], how="left_semi").filter(F.col("amount") > 0)
+    dated = balances.withColumn("_date", F.to_date("day"))
+    last_day = dated.groupBy("token_address").agg(F.max("_date").alias("_date"))
+    # Only the last day's rows are de-duplicated and summed, not the whole history.
+    latest = wallet_day_amounts(dated.join(last_day, on=["token_address", "_date"], how="left_semi").drop("_date"))
+    latest = latest.filter(F.col("amount") > 0)
     totals = latest.groupBy("token").agg(F.sum("amount").alias("_total"))
     w = Window.partitionBy("token").orderBy(F.col("amount").desc(), F.col("wallet").asc())
     top = latest.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

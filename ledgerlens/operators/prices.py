@@ -149,14 +149,17 @@ def product_components(protocol_logs: DataFrame, product: bytes) -> DataFrame:
 def component_prices(protocol_logs: DataFrame, minute_prices: DataFrame, product: bytes,
                      start: str | None = None, native_symbol: str = "NTV") -> DataFrame:
     """Daily USD and native-asset price of every component of a product."""
-    prices = priced_minutes(minute_prices).withColumn("day", F.to_date("minute"))
+    rows = minute_prices
     if start is not None:
-        prices = prices.filter(F.col("day") >= F.lit(start).cast("date"))
+        rows = rows.filter(F.col("minute") >= F.lit(start).cast("timestamp"))
     comps = product_components(protocol_logs, product)
-    usd = (prices.join(comps, prices["contract_address"] == comps["component_address"], "left_semi")
+    # Select first, so that only the components' prices are de-duplicated.
+    own = rows.join(comps, rows["contract_address"] == comps["component_address"], "left_semi")
+    usd = (priced_minutes(own).withColumn("day", F.to_date("minute"))
            .groupBy(F.col("contract_address").alias("component_address"), "day")
            .agg(F.avg("price").alias("usd_price"), F.min("symbol").alias("symbol")))
-    native = (prices.filter(F.col("symbol") == native_symbol).groupBy("day")
+    native = (priced_minutes(rows.filter(F.col("symbol") == native_symbol))
+              .withColumn("day", F.to_date("minute")).groupBy("day")
               .agg(F.avg("price").alias("native_usd")))
     return usd.join(native, on="day", how="inner").select(
         "day", "component_address", "symbol", "usd_price",

@@ -49,17 +49,20 @@ def median_borrow_rate_approx(protocol_logs: DataFrame, accuracy: int = 1000) ->
 def staking_share_apy(protocol_logs: DataFrame, start: str | None = None, periods: int = 365) -> DataFrame:
     """Pooled assets per share of each oracle report and the annualised change.
 
-    apy = (rate / previous rate)^periods - 1 in report order (time, then tx
+    Of several rows for a report the first by log index, contract and amounts
+    counts.  apy = (rate / previous rate)^periods - 1 in report order (time, then tx
     hash).  Reports arrive about daily, so the ordered window holds one row
     per report of the whole history.
     """
     reports = protocol_logs.filter(F.col("event_name") == "PostTotalShares").dropDuplicates()
     if start is not None:
         reports = reports.filter(F.col("evt_block_time") >= F.lit(start).cast("timestamp"))
-    reports = reports.dropDuplicates(["evt_block_time", "evt_tx_hash"])
-    shares = F.col("args.total_shares").cast("double")
+    order = ["evt_index", "contract_address", "args.total_pooled", "args.total_shares"]
+    first = F.struct(*[x for k, c in enumerate(order) for x in (F.col(c).isNull().alias(f"n{k}"), F.col(c).alias(f"c{k}"))])
+    reports = reports.groupBy("evt_block_time", "evt_tx_hash").agg(F.min(first).alias("_r"))
+    shares = F.col("_r.c3").cast("double")
     rated = reports.select("evt_block_time", "evt_tx_hash",
-                           F.when(shares != 0, F.col("args.total_pooled").cast("double") / shares).alias("rate"))
+                           F.when(shares != 0, F.col("_r.c2").cast("double") / shares).alias("rate"))
     w = Window.orderBy("evt_block_time", "evt_tx_hash")
     prev = F.lag("rate").over(w)
     return rated.select("evt_block_time", "evt_tx_hash", "rate",

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.units import trimmed
+
 NOT_DECODED = "NOT DECODED"
 
 
@@ -45,8 +47,8 @@ def set_creation_registry(protocol_logs: DataFrame, products: DataFrame) -> Data
     """Every created product token: creation time, initial and later-added component counts."""
     created = protocol_logs.filter(F.col("event_name") == "SetTokenCreated").dropDuplicates()
     first = created.groupBy(F.col("args.set_token").alias("set_token")).agg(
-        F.min_by(F.struct(F.col("evt_block_time").alias("created_at"), F.col("args.components").alias("components"),
-                          F.col("args.units").alias("units")), F.col("evt_block_time")).alias("_c"))
+        F.min(F.struct(F.col("evt_block_time").alias("created_at"), F.col("args.components").alias("components"),
+                       F.col("args.units").alias("units"))).alias("_c"))
     comps = F.coalesce(F.col("_c.components"), F.array().cast("array<binary>"))
     units = F.coalesce(F.col("_c.units"), F.array().cast("array<decimal(38,0)>"))
     base = first.select(
@@ -68,8 +70,8 @@ def set_creation_registry(protocol_logs: DataFrame, products: DataFrame) -> Data
 def address_book_clean(labels: DataFrame) -> DataFrame:
     """One cleaned entry per address: sorted label types, contract flag, first namespace and name."""
     clean = labels.select(
-        "address", F.lower(F.trim("label_type")).alias("label_type"), F.trim("namespace").alias("namespace"),
-        F.trim("name").alias("name"))
+        "address", F.lower(trimmed("label_type")).alias("label_type"), trimmed("namespace").alias("namespace"),
+        trimmed("name").alias("name"))
     order_key = F.struct(
         F.col("label_type").isNull().alias("n1"), F.col("label_type").alias("label_type"),
         F.col("namespace").isNull().alias("n2"), F.col("namespace").alias("namespace"),
@@ -85,24 +87,27 @@ def split_decoded_table_names(tables: DataFrame, schemas: Sequence[str] | None =
     """Split decoded table names ``<contract>_<evt|call>_<name>`` into their parts.
 
     ``tables`` has ``table_schema`` and ``table_name``; only names holding
-    ``_evt_`` or ``_call_`` are kept, optionally only in ``schemas``.  The
-    trace name is the third underscore-separated part, so text after a third
-    underscore is dropped.
+    ``_evt_`` or ``_call_`` are kept, optionally only in ``schemas``.  A name
+    is split at the first of these marks, so underscores in the contract's or
+    the trace's own name stay.
     """
     rows = tables
     if schemas is not None:
         rows = rows.filter(F.col("table_schema").isin(list(schemas)))
     rows = rows.filter(F.col("table_name").contains("_evt_") | F.col("table_name").contains("_call_"))
+
     def part(i: int):
-        return F.split_part(F.col("table_name"), F.lit("_"), F.lit(i))
+        return F.regexp_extract("table_name", r"^(.*?)_(evt|call)_(.*)$", i)
 
     return rows.select("table_schema", "table_name", part(1).alias("contract"), part(2).alias("trace_type"),
                        part(3).alias("trace_name")).dropDuplicates()
 
 
 def decoded_event_tables(logs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Decoded event tables implied by decoded logs: one per (contract, event name).
+    """Decoded event and call tables implied by decoded logs: one per (contract, log name).
 
+    By the naming rule of the contracts' language, a name that starts with a
+    lower-case letter is a function, so its table holds calls.
     The schema is the contract's address-book namespace and the contract
     part is its name (spaces removed), falling back to ``unlabelled`` and the
     address in hex.
@@ -112,8 +117,9 @@ def decoded_event_tables(logs: DataFrame, labels: DataFrame) -> DataFrame:
     pairs = logs.select(F.col("contract_address").alias("address"), "event_name").dropDuplicates()
     joined = pairs.join(book, on="address", how="left")
     contract = F.coalesce(F.nullif(F.col("nm"), F.lit("")), F.concat(F.lit("0x"), F.lower(F.hex("address"))))
+    kind = F.when(F.col("event_name").rlike("^[a-z]"), "call").otherwise("evt")
     return joined.select(F.coalesce(F.nullif(F.col("ns"), F.lit("")), F.lit("unlabelled")).alias("table_schema"),
-                         F.concat_ws("_", contract, F.lit("evt"), F.col("event_name")).alias("table_name"))
+                         F.concat_ws("_", contract, kind, F.col("event_name")).alias("table_name"))
 
 
 def failed_tx_daily(chain_txs: DataFrame) -> DataFrame:

@@ -131,7 +131,8 @@ def supply_reconciliation(daily: DataFrame, transfers: DataFrame, products: Data
     """Daily product supply from issuance events against supply from mints and burns."""
     zero = F.lit(ZERO_ADDRESS)
     prods = products.select(F.col("token_address").alias("contract_address"), "symbol")
-    moves = (valued_transfers(transfers).filter((F.col("from_address") == zero) | (F.col("to_address") == zero))
+    own = transfers.join(prods, on="contract_address", how="left_semi")
+    moves = (valued_transfers(own).filter((F.col("from_address") == zero) | (F.col("to_address") == zero))
              .join(prods, on="contract_address", how="inner"))
     signed = (F.when(F.col("from_address") == zero, scale("value", decimals)).otherwise(0.0)
               - F.when(F.col("to_address") == zero, scale("value", decimals)).otherwise(0.0))
@@ -174,38 +175,25 @@ def daily_active_wallets(transfers: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_wallets_approx(transfers: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def daily_active_wallets_approx(transfers: DataFrame, precision: int = 12) -> DataFrame:
     """Estimated distinct active wallets per token and day; exact transfer count.
 
-    Large groups use a HyperLogLog sketch (relative standard error
-    ``rsd``), merged map-side.  Each group carries the whole register array
-    through the shuffle (4096 registers at 2%, four times that at 1%), so
-    ``rsd`` is set to the error the dashboards accept, not lower.  A sketch without a sparse mode can merge two
-    wallets of a small group into one register, so groups whose estimate is
-    below ``exact_below`` are recounted exactly; only their rows take part
-    in that second, exact aggregation.
+    One pass with a HyperLogLog sketch of ``2 ** precision`` registers, merged
+    map-side: about 1.6% relative standard error at 12.  Small groups are
+    kept as lists inside the sketch and counted exactly.
     """
     base = distinct_transfers(transfers).select(
         F.col("contract_address").alias("token"), F.to_date("evt_block_time").alias("day"),
         "from_address", "to_address")
     zero = F.lit(ZERO_ADDRESS)
-    # Two legs per transfer; the sender leg carries the transfer count.  The zero address
-    # becomes NULL, which the sketch and the exact recount skip.
+    # Two legs per transfer; the sender's carries the count.  The zero address becomes NULL, which the sketch skips.
     legs = base.select("token", "day", F.explode(F.array(
-        F.struct(F.when(F.col("from_address") != zero, F.col("from_address")).alias("address"),
-                 F.lit(1).alias("n")),
-        F.struct(F.when(F.col("to_address") != zero, F.col("to_address")).alias("address"),
-                 F.lit(0).alias("n")))).alias("_l")).select("token", "day", "_l.*")
-    sketch = legs.groupBy("token", "day").agg(F.sum("n").alias("transfers"),
-                                              F.approx_count_distinct("address", rsd).alias("_est"))
-    small = sketch.filter(F.col("_est") < exact_below).select("token", "day")
-    exact = (legs.filter(F.col("address").isNotNull()).select("token", "day", "address")
-             .join(small, on=["token", "day"], how="left_semi").dropDuplicates()
-             .groupBy("token", "day").agg(F.count(F.lit(1)).alias("_exact")))
-    out = sketch.join(exact, on=["token", "day"], how="left")
-    return out.select("token", "day",
-                      F.coalesce("_exact", "_est", F.lit(0)).cast("bigint").alias("active_approx"),
-                      F.col("transfers").cast("bigint").alias("transfers"))
+        F.struct(F.when(F.col("from_address") != zero, F.col("from_address")).alias("address"), F.lit(1).alias("n")),
+        F.struct(F.when(F.col("to_address") != zero, F.col("to_address")).alias("address"), F.lit(0).alias("n")),
+    )).alias("_l")).select("token", "day", "_l.*")
+    sketch = legs.groupBy("token", "day").agg(F.sum("n").cast("bigint").alias("transfers"),
+                                              F.hll_sketch_agg("address", precision).alias("_sketch"))
+    return sketch.select("token", "day", F.hll_sketch_estimate("_sketch").cast("bigint").alias("active_approx"), "transfers")
 
 
 def top_tokens_daily(transfers: DataFrame, k: int = 10) -> DataFrame:
@@ -244,7 +232,8 @@ def product_flows_daily(transfers: DataFrame, products: DataFrame, decimals: int
     """Daily mints, burns, other moves and distinct wallets of every product token."""
     zero = F.lit(ZERO_ADDRESS)
     prods = products.select(F.col("token_address").alias("contract_address"), "symbol")
-    base = valued_transfers(transfers).join(prods, on="contract_address", how="inner") \
+    own = transfers.join(prods, on="contract_address", how="left_semi")
+    base = valued_transfers(own).join(prods, on="contract_address", how="inner") \
         .withColumn("day", F.to_date("evt_block_time"))
     is_mint = F.col("from_address") == zero
     is_burn = (F.col("to_address") == zero) & ~is_mint

@@ -11,6 +11,7 @@ from ledgerlens.operators import balances, liquidity, nav, positions, rates
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.issuance import issuance_daily_view, issuance_events_view
 from ledgerlens.plans.market import pool_price_feed_view
+from ledgerlens.plans.storage import job_table_path
 from ledgerlens.sources import Tables
 
 
@@ -81,9 +82,11 @@ def streaming_fee_revenue(spark: SparkSession, root: str, symbol: str = D.PRODUC
 
 
 def mint_redeem_volume_usd(spark: SparkSession, root: str, symbol: str = D.PRODUCT) -> DataFrame:
-    """Daily USD value of the product's issuance with moving averages."""
+    """Daily USD value of the product's issuance with moving averages, published as a table."""
     t = Tables(spark, root)
-    return nav.mint_redeem_volume_usd(issuance_daily_view(t), pool_price_feed_view(t), symbol)
+    target = job_table_path(spark, root, f"mint_redeem_volume_usd/{symbol}")
+    nav.mint_redeem_volume_usd(issuance_daily_view(t), pool_price_feed_view(t), symbol).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def median_borrow_rate_daily(spark: SparkSession, root: str, reserve_symbol: str = D.BORROWED,

@@ -7,8 +7,8 @@ and a run that stopped half-way is completed by the next run.
   of the days they touch, so a replayed or repeated append adds nothing.
 * Partition rewrites (``mode("overwrite")`` with dynamic partition
   overwrite) replace exactly the day partitions a batch touches.
-* A merge that must read and rewrite the same partitions first cuts its
-  lineage with ``DataFrame.checkpoint()`` into the shared checkpoint folder.
+* A merge that must read and rewrite the same partitions first writes them
+  whole to a staging table, from which a stopped run is completed.
 """
 
 from __future__ import annotations
@@ -22,20 +22,37 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.functions.units import exact_sum
 from ledgerlens.plans.storage import job_table_path
-from ledgerlens.session import checkpoint_dir, ensure_utc
+from ledgerlens.session import ensure_utc, materialise
 from ledgerlens.sources import SCHEMAS, read_checked, read_table, table_path
 
 TRANSFER_COLUMNS = [f.name for f in SCHEMAS["token_transfers"].fields]
 BAD_VALUE = "value failed to decode (NULL)"
 
 
+#: What Spark reports for a table that was never written or has no rows yet.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE:
+            raise
         return None
 
 
+def in_partitions_of(table: DataFrame, rows: DataFrame, partition_col: str = "day") -> DataFrame:
+    """The partitions of ``table`` that ``rows`` touch.
+
+    Their values, days or months and so bounded by the calendar, become
+    literals: only then does Spark leave out the other partitions' files.
+    """
+    values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    return table.where(F.col(partition_col).isin([v for v in values if v is not None])
+                       | (F.col(partition_col).isNull() if None in values else F.lit(False)))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "day") -> DataFrame:
     """Read a date-partitioned store with its schema; an absent or empty store reads as no rows."""
     full = T.StructType(schema.fields + [T.StructField(partition_col, T.DateType(), True)])
@@ -71,14 +88,12 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, target: str, cols: lis
                     partition_col: str = "day") -> None:
     """Append the distinct rows of ``rows`` that ``target`` lacks; partitioned by ``partition_col``.
 
-    Only the target partitions the new rows touch are compared (the semi
-    join on the partition column lets Spark prune the rest).
+    Only the target partitions that the new rows touch are read and compared.
     """
     rows = rows.dropDuplicates(cols + [partition_col])
     existing = read_if_exists(spark, target)
     if existing is not None:
-        touched = rows.select(partition_col).distinct()
-        existing = existing.join(touched, on=partition_col, how="left_semi")
+        existing = in_partitions_of(existing, rows, partition_col)
     fresh = rows_not_in(rows, existing, cols + [partition_col]) if existing is not None else rows
     write_by_day(fresh.select(*cols, partition_col), target, "append", partition_col)
 
@@ -92,14 +107,19 @@ def product_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["products"]).parquet(target)
 
 
-def processed_files(spark: SparkSession, log_path: str) -> set[str]:
-    """Files recorded in a processed-file log (one row per file, bounded by the file count)."""
+FILE_KEY = ["file", "length", "modificationTime"]
+
+
+def unprocessed_files(spark: SparkSession, source: str | list[str], log_path: str) -> DataFrame:
+    """Files of ``source`` that the log lacks; a file rewritten under its old name counts as new."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    found = found.where(F.col("path").endswith(".parquet")).select(F.col("path").alias("file"), *FILE_KEY[1:])
     log = read_if_exists(spark, log_path)
-    return set() if log is None else {r[0] for r in log.select("file").collect()}
+    return found if log is None else found.join(log, FILE_KEY, "left_anti")
 
 
-def record_files(spark: SparkSession, log_path: str, files: list[str]) -> None:
-    spark.createDataFrame([(f,) for f in files], "file string").write.mode("append").parquet(log_path)
+def record_files(files: DataFrame, log_path: str) -> None:
+    files.write.mode("append").parquet(log_path)
 
 
 def ingest_transfers(spark: SparkSession, source: str, target: str, quarantine: str,
@@ -116,16 +136,14 @@ def ingest_transfers(spark: SparkSession, source: str, target: str, quarantine:
     """
     ensure_utc(spark)
     log_path = log_path or f"{target.rstrip('/')}_files"
-    files = sorted(spark.read.parquet(source).inputFiles())
-    done = processed_files(spark, log_path)
-    new_files = [f for f in files if f not in done]
-    if new_files:
+    new = materialise(unprocessed_files(spark, source, log_path))
+    if new_files := sorted(r["file"] for r in new.collect()):
         rows = (read_checked(spark, new_files, SCHEMAS["token_transfers"])
                 .withColumn("day", F.to_date("evt_block_time")))
         bad = rows.filter(F.col("value").isNull()).withColumn("reason", F.lit(BAD_VALUE))
         append_new_rows(spark, bad, quarantine, TRANSFER_COLUMNS + ["reason"])
         append_new_rows(spark, rows.filter(F.col("value").isNotNull()), target, TRANSFER_COLUMNS)
-        record_files(spark, log_path, new_files)
+        record_files(new, log_path)
     return read_or_empty(spark, target, SCHEMAS["token_transfers"]).select(*TRANSFER_COLUMNS, "day")
 
 
@@ -161,15 +179,13 @@ def update_daily_transfer_totals(spark: SparkSession, files: list[str], state: s
     """
     ensure_utc(spark)
     log_path, store = f"{state}/processed_files", f"{state}/rows"
-    done = processed_files(spark, log_path)
-    new_files = [f for f in files if f not in done]
-    if new_files:
+    new = materialise(unprocessed_files(spark, files, log_path))
+    if new_files := sorted(r["file"] for r in new.collect()):
         rows = read_table_files(spark, new_files).withColumn("day", F.to_date("evt_block_time"))
         append_new_rows(spark, rows, store, TRANSFER_COLUMNS)
-        touched = rows.select("day").distinct()
-        stored = spark.read.parquet(store).join(touched, on="day", how="left_semi")
+        stored = in_partitions_of(spark.read.parquet(store), rows)
         write_by_day(daily_transfer_totals(stored), target, "overwrite")
-        record_files(spark, log_path, new_files)
+        record_files(new, log_path)
     return spark.read.parquet(target).select("token", "day", "transfers", "volume", "null_values", "senders")
 
 
@@ -188,15 +204,32 @@ BALANCE_KEY = ["day", "wallet_address", "token_address"]
 BALANCE_COLUMNS = [f.name for f in SCHEMAS["balances_daily"].fields]
 
 
+def note_merge(spark: SparkSession, target: str, state: str) -> None:
+    row = spark.range(1).select(F.lit(state).alias("state"))
+    row.write.mode("append").parquet(f"{target}_log")
+
+
+def finish_merge(spark: SparkSession, target: str) -> None:
+    """Replace the target's partitions by the staged ones, unless that was done already."""
+    log = read_if_exists(spark, f"{target}_log")
+    if log is not None and log.where("state = 'staged'").count() > log.where("state = 'done'").count():
+        write_by_day(spark.read.parquet(f"{target}_staged"), target, "overwrite", "part")
+        note_merge(spark, target, "done")
+
+
 def merge_balances(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Upsert balance snapshots into ``target`` keyed by (day, wallet, token).
 
     Of several update rows for a key the kept one has the largest amount,
     then a non-NULL amount_raw, then the larger amount_raw.  Only the day
     partitions the updates touch are rewritten.
+
+    The merged partitions are first written whole to ``<target>_staged`` and
+    noted in ``<target>_log``.  A run that stops while it replaces the target's
+    partitions loses nothing: the next one finds the note and replaces them.
     """
     ensure_utc(spark)
-    checkpoint_dir(spark)
+    finish_merge(spark, target)
     pick = F.max(F.struct(F.col("amount"), F.col("amount_raw").isNotNull().alias("_has_raw"),
                           F.col("amount_raw"))).alias("_p")
     chosen = updates.groupBy(*BALANCE_KEY).agg(pick).select(
@@ -204,14 +237,12 @@ def merge_balances(spark: SparkSession, updates: DataFrame, target: str) -> Data
     chosen = chosen.withColumn("part", F.to_date("day"))
     existing = read_if_exists(spark, target)
     if existing is not None:
-        touched = chosen.select("part").distinct()
-        kept = (existing.join(touched, on="part", how="left_semi")
+        kept = (in_partitions_of(existing, chosen, "part")
                 .join(chosen.select(*BALANCE_KEY), on=BALANCE_KEY, how="left_anti"))
-        # The merge reads the partitions it rewrites: materialise it first.
-        merged = chosen.unionByName(kept.select(*chosen.columns)).checkpoint(eager=True)
-    else:
-        merged = chosen
-    write_by_day(merged, target, "overwrite", "part")
+        chosen = chosen.unionByName(kept.select(*chosen.columns))
+    chosen.write.mode("overwrite").parquet(f"{target}_staged")
+    note_merge(spark, target, "staged")
+    finish_merge(spark, target)
     return spark.read.parquet(target).select(*BALANCE_COLUMNS)
 
 

@@ -7,6 +7,7 @@ prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from ledgerlens.session import ensure_utc
 from ledgerlens.sources.schemas import SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A file's columns differ from the declared schema of its table."""
 
@@ -43,21 +47,23 @@ def _comparable(dtype: T.DataType) -> T.DataType:
 def read_checked(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` (a folder, a file or a list of files) and fail unless every file has ``schema``.
 
-    The footers of all files are merged (a distributed job); a column whose
-    type differs between files fails the merge, and a merged schema that
-    differs from the declared one in names or types raises
-    :class:`SchemaMismatch`.  The data itself is then read with the declared
-    schema.
+    Every file's own footer is compared with the declared names and types, a
+    few at a time, before any row is read; the first that differs raises
+    :class:`SchemaMismatch`.  The data is then read with the declared schema.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
     want = {f.name: _comparable(f.dataType) for f in schema.fields}
-    got = {f.name: _comparable(f.dataType) for f in found.fields}
-    if want != got:
-        missing = sorted(set(want) - set(got))
-        extra = sorted(set(got) - set(want))
-        changed = sorted(k for k in set(want) & set(got) if want[k] != got[k])
-        raise SchemaMismatch(f"{path}: missing={missing} unexpected={extra} retyped={changed}")
+
+    def check(file: str) -> None:
+        got = {f.name: _comparable(f.dataType) for f in spark.read.parquet(file).schema.fields}
+        if want != got:
+            missing = sorted(set(want) - set(got))
+            extra = sorted(set(got) - set(want))
+            changed = sorted(k for k in set(want) & set(got) if want[k] != got[k])
+            raise SchemaMismatch(f"{file}: missing={missing} unexpected={extra} retyped={changed}")
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, spark.read.parquet(*paths).inputFiles()))
     return spark.read.schema(schema).parquet(*paths)
 
 

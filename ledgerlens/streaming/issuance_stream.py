@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.issuance import EVENT_COLUMNS, issuance_events
 from ledgerlens.plans.storage import job_table_path
-from ledgerlens.plans.tables import append_new_rows, read_or_empty, write_by_day
+from ledgerlens.plans.tables import append_new_rows, in_partitions_of, read_or_empty, write_by_day
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources import SCHEMAS, read_stream, read_table, table_path
 from ledgerlens.streaming.transfers_stream import run_available
@@ -59,13 +59,13 @@ def maintain_issuance_events(spark: SparkSession, issuance_source: str, router_s
             routers.select(F.explode(F.array(F.col("month"), F.trunc(lagged, "month"))).alias("month"))
         ).distinct().persist()
         batch.unpersist()
-        stored_logs = read_or_empty(session, logs_store, SCHEMAS["issuance_logs"], "month").join(
-            affected, on="month", how="left_semi")
+        stored_logs = in_partitions_of(
+            read_or_empty(session, logs_store, SCHEMAS["issuance_logs"], "month"), affected, "month")
         # Router logs of an affected month and of the month after it can match.
         router_months = affected.select(
             F.explode(F.array(F.col("month"), F.add_months("month", 1))).alias("month")).distinct()
-        stored_routers = read_or_empty(session, routers_store, SCHEMAS["router_logs"], "month").join(
-            router_months, on="month", how="left_semi")
+        stored_routers = in_partitions_of(
+            read_or_empty(session, routers_store, SCHEMAS["router_logs"], "month"), router_months, "month")
         events = issuance_events(stored_logs.select(*ISSUANCE_COLUMNS), products,
                                  stored_routers.select(*ROUTER_COLUMNS))
         write_by_day(events.withColumn("month", month_of(F.col("evt_block_time"))), target, "overwrite", "month")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.units import exact_sum
 from ledgerlens.plans.storage import job_table_path
-from ledgerlens.plans.tables import TRANSFER_COLUMNS, append_new_rows, write_by_day
+from ledgerlens.plans.tables import TRANSFER_COLUMNS, append_new_rows, in_partitions_of, write_by_day
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources import SCHEMAS, read_stream, table_path
 
@@ -72,8 +72,7 @@ def hourly_transfer_stream(spark: SparkSession, source: str, rows_table: str, ta
     def handle(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
         append_new_rows(session, batch, rows_table, TRANSFER_COLUMNS)
-        touched = batch.select("day").distinct()
-        stored = session.read.parquet(rows_table).join(touched, on="day", how="left_semi")
+        stored = in_partitions_of(session.read.parquet(rows_table), batch)
         write_by_day(hourly_totals(stored), target, "overwrite")
 
     run_available(transfer_stream(spark, source), handle, checkpoint, "transfers_hourly_stream")
