@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timeseries import bucket, spine
+from ledgerlens.functions.timeseries import as_of_lookup, bucket, spine
 
 TOKEN = ["symbol", "contract_address"]
 
@@ -179,3 +179,29 @@ def token_decimals(minute_prices: DataFrame, products: DataFrame) -> DataFrame:
     prods = products.select(F.col("token_address").alias("contract_address"), F.col("decimals").alias("_product"))
     return (priced.join(prods, on="contract_address", how="full")
             .select("contract_address", F.coalesce("_product", "_priced").alias("decimals")))
+
+
+def pool_fee_revenue_daily(pool_logs: DataFrame, pools: DataFrame, minute_prices: DataFrame) -> DataFrame:
+    """Fees that swaps paid to each pool's liquidity providers per day, in both tokens and in USD.
+
+    A token's price is its mean of the day, or that of the latest earlier day
+    with one.  Fees of unknown pools and tiers are NULL; a side without fees
+    needs no price.
+    """
+    swaps = pool_logs.filter(F.col("event_name") == "swap").dropDuplicates()
+    paid = [F.sum(F.when(F.col(c) > 0, F.col(c).cast("double")).otherwise(0.0)).alias(f"_{c}") for c in ("amount0", "amount1")]
+    daily = swaps.groupBy(F.col("contract_address").alias("pool"), F.to_date("evt_block_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("swaps"), *paid)
+    fees = daily.join(pools.withColumnRenamed("pool_address", "pool"), on="pool", how="left")
+    means = (priced_minutes(minute_prices.filter(F.col("contract_address").isNotNull()))
+             .groupBy(F.col("contract_address").alias("token"), F.to_date("minute").alias("day")).agg(F.avg("price").alias("price")))
+    usd = F.lit(0.0)
+    for k in (0, 1):
+        fees = fees.withColumn(f"fee{k}", F.col(f"_amount{k}") * F.col("fee_tier") / 1e6
+                               / F.pow(F.lit(10.0), F.col(f"token{k}_decimals")))
+        wanted = fees.select(F.col(f"token{k}_address").alias("token"), "day").dropDuplicates()
+        price = as_of_lookup(wanted, means, ["token"], "day", ["price"]).select(
+            F.col("token").alias(f"token{k}_address"), "day", F.col("price").alias(f"_price{k}"))
+        fees = fees.join(price, on=[f"token{k}_address", "day"], how="left")
+        usd = usd + F.when(F.col(f"fee{k}") == 0, 0.0).otherwise(F.col(f"fee{k}") * F.col(f"_price{k}"))
+    return fees.select("pool", "day", "swaps", "fee_tier", "fee0", "fee1", usd.alias("fee_usd"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeseries import cumulative_as_of, spine
-from ledgerlens.functions.units import ZERO_ADDRESS, exact_running_sum, exact_sub, exact_sum, scale
+from ledgerlens.functions.units import ZERO_ADDRESS, exact_running_sum, exact_sub, exact_sum, scale, trimmed
+from ledgerlens.session import materialise
 
 def raw_zero():
     """Zero as a raw decimal(38,0) amount."""
@@ -252,3 +253,18 @@ def product_flows_daily(transfers: DataFrame, products: DataFrame, decimals: int
     return flows.join(wallets, on=["symbol", "day"], how="left").select(
         "symbol", "day", "mints", "minted", "burns", "burned", "moves", "moved",
         F.coalesce("wallets", F.lit(0)).cast("bigint").alias("wallets"))
+
+
+def coheld_tokens(transfers: DataFrame, labels: DataFrame, product: bytes, as_of: str) -> DataFrame:
+    """Every other token that holders of ``product`` hold, with their number and share and all its holders.
+
+    The zero address and addresses labelled as contracts hold nothing here.
+    """
+    contracts = labels.filter(F.lower(trimmed("label_type")) == "contract").select(F.col("address").alias("wallet"))
+    held = materialise(wallet_token_balances(transfers, as_of)
+                       .filter((F.col("balance") > 0) & (F.col("wallet") != F.lit(ZERO_ADDRESS)))
+                       .join(contracts, on="wallet", how="left_anti").select("token", "wallet"))
+    owners = held.filter(F.col("token") == F.lit(product)).select("wallet", F.lit(1).alias("_own"))
+    counts = (held.filter(F.col("token") != F.lit(product)).join(owners, on="wallet", how="left").groupBy("token")
+              .agg(F.count("_own").alias("holders"), F.count(F.lit(1)).alias("wallets")).filter(F.col("holders") > 0))
+    return counts.select("token", "holders", (F.col("holders") / F.lit(owners.count())).alias("holder_share"), "wallets")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.lookups import product_address
-from ledgerlens.operators import balances, prices, registry, transfers
+from ledgerlens.operators import audit, balances, prices, registry, transfers
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.issuance import issuance_daily_view
 from ledgerlens.sources import Tables
@@ -120,3 +120,15 @@ def decoded_table_catalog(spark: SparkSession, root: str, schemas: list[str] | N
 def failed_tx_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily transactions, failure share and gas used."""
     return registry.failed_tx_daily(Tables(spark, root).chain_txs)
+
+
+def event_log_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Repeats, orphans, failures, wrong times and missing days of every event table."""
+    t = Tables(spark, root)
+    return audit.event_log_audit({name: t.read(name) for name in audit.EVENT_COLUMNS}, t.chain_txs)
+
+
+def coheld_tokens(spark: SparkSession, root: str, symbol: str = D.PRODUCT, as_of: str = D.AS_OF_TIME) -> DataFrame:
+    """What else the product's holders hold."""
+    t = Tables(spark, root)
+    return transfers.coheld_tokens(t.token_transfers, t.address_labels, product_address(t.products, symbol), as_of)

@@ -81,3 +81,9 @@ def lp_activity_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Liquidity added and removed per pool and provider."""
     t = Tables(spark, root)
     return liquidity.lp_activity_by_provider(t.pool_logs, t.chain_txs)
+
+
+def pool_fee_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fee revenue of every pool's liquidity providers."""
+    t = Tables(spark, root)
+    return prices.pool_fee_revenue_daily(t.pool_logs, t.pools, t.minute_prices)

@@ -92,6 +92,11 @@ ADDRESS_LABELS = _schema(
     ("name", T.StringType()),
 )
 
+POOLS = _schema(
+    ("pool_address", ADDRESS), ("token0_address", ADDRESS), ("token1_address", ADDRESS),
+    ("token0_decimals", T.IntegerType()), ("token1_decimals", T.IntegerType()), ("fee_tier", T.IntegerType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "token_transfers": TOKEN_TRANSFERS,
@@ -105,4 +110,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "set_positions": SET_POSITIONS,
     "protocol_logs": PROTOCOL_LOGS,
     "address_labels": ADDRESS_LABELS,
+    "pools": POOLS,
 }

@@ -148,6 +148,10 @@ class Tables:
     def protocol_logs(self) -> DataFrame:
         return self.read("protocol_logs")
 
+    @cached_property
+    def pools(self) -> DataFrame:
+        return self.read("pools")
+
     @cached_property
     def address_labels(self) -> DataFrame:
         return self.read("address_labels")

@@ -32,6 +32,9 @@ JOBS = {
     "price_gap_report": (market.price_gap_report, ["symbol", "contract_address", "gap_start"]),
     "signed_transfer_flows": (chain.signed_transfer_flows, ["token", "holder", "minute"]),
     "token_supply_daily": (chain.token_supply_daily, ["token", "day"]),
+    "event_log_audit": (chain.event_log_audit, ["table_name"]),
+    "coheld_tokens": (chain.coheld_tokens, ["token"]),
+    "pool_fee_revenue_daily": (market.pool_fee_revenue_daily, ["pool", "day"]),
     "wallet_token_balances": (chain.wallet_token_balances, ["token", "wallet"]),
     "top_tokens_daily": (chain.top_tokens_daily, ["day", "rank"]),
     "daily_active_wallets": (chain.daily_active_wallets, ["token", "day"]),
