@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.lookups import labelled_address, product_address
-from ledgerlens.operators import wallets
+from ledgerlens.operators import performance, wallets
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.market import pool_price_feed_view
 from ledgerlens.plans.storage import job_table_path
@@ -100,6 +100,13 @@ def holder_pnl(spark: SparkSession, root: str, as_of_hour: str = D.AS_OF_HOUR) -
     return wallets.holder_pnl(movements_frame(t), pool_price_feed_view(t), as_of_hour)
 
 
+def holder_pnl_average_cost(spark: SparkSession, root: str, as_of: str = D.AS_OF_TIME) -> DataFrame:
+    """Realised and unrealised result of every wallet in the product on the average-cost method."""
+    t = Tables(spark, root)
+    return performance.holder_pnl_average_cost(t.token_transfers, t.wallet_owners, pool_price_feed_view(t),
+                                               product_address(t.products, D.PRODUCT), as_of)
+
+
 def wallet_holding_periods(spark: SparkSession, root: str, spine_start: str = D.DATA_START) -> DataFrame:
     """First day, exit day, days held and peak balance of every wallet in the product.
 

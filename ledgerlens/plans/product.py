@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.lookups import labelled_address, priced_token_address, product_address
-from ledgerlens.operators import balances, liquidity, nav, positions, rates
+from ledgerlens.operators import balances, dex, liquidity, nav, performance, positions, rates
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.issuance import issuance_daily_view, issuance_events_view
 from ledgerlens.plans.market import pool_price_feed_view
 from ledgerlens.plans.storage import job_table_path
+from ledgerlens.session import materialise
 from ledgerlens.sources import Tables
 
 
@@ -136,10 +138,7 @@ def leveraged_staking_yield(spark: SparkSession, root: str) -> DataFrame:
     return rates.leveraged_staking_yield(leverage_frame(t), as_of_fill_frame(t))
 
 
-def incentivised_liquidity(spark: SparkSession, root: str, symbol: str = D.PRODUCT,
-                           as_of: str = D.AS_OF_DATE) -> DataFrame:
-    """Daily split of the product held in its pool into staked and other liquidity."""
-    t = Tables(spark, root)
+def incentivised_frame(t: Tables, symbol: str = D.PRODUCT, as_of: str = D.AS_OF_DATE) -> DataFrame:
     labels = t.address_labels
     return liquidity.incentivised_liquidity(
         t.token_transfers, t.balances_daily, labelled_address(labels, D.LP_TOKEN_NAME),
@@ -147,8 +146,53 @@ def incentivised_liquidity(spark: SparkSession, root: str, symbol: str = D.PRODU
         product_address(t.products, symbol), as_of)
 
 
+def incentivised_liquidity(spark: SparkSession, root: str, symbol: str = D.PRODUCT,
+                           as_of: str = D.AS_OF_DATE) -> DataFrame:
+    """Daily split of the product held in its pool into staked and other liquidity."""
+    return incentivised_frame(Tables(spark, root), symbol, as_of)
+
+
 def lp_staking_positions(spark: SparkSession, root: str, as_of: str = D.AS_OF_TIME) -> DataFrame:
     """Current staked LP tokens per wallet."""
     t = Tables(spark, root)
     return liquidity.lp_staking_positions(t.token_transfers, labelled_address(t.address_labels, D.LP_TOKEN_NAME),
                                           labelled_address(t.address_labels, D.STAKING_NAME), as_of)
+
+
+def nav_all_products_daily(spark: SparkSession, root: str, as_of: str = D.AS_OF_DATE) -> DataFrame:
+    """Daily NAV and AUM of every product from its list of components."""
+    t = Tables(spark, root)
+    return performance.nav_all_products_daily(t.set_positions, t.minute_prices, t.token_transfers, as_of, D.NATIVE)
+
+
+def product_risk_return(spark: SparkSession, root: str, as_of: str = D.AS_OF_DATE) -> DataFrame:
+    """Return, volatility and deepest fall of every product over 30, 90 and 365 days."""
+    t = Tables(spark, root)
+    return performance.product_risk_return(t.products, t.minute_prices, as_of, native_symbol=D.NATIVE)
+
+
+def product_dashboard_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Supply, value, premium, holders, flows, volume, revenue, yield and liquidity of the product per day.
+
+    The days are those with a closing NAV.  The result replaces the published
+    table of the last run.
+    """
+    t = Tables(spark, root)
+    product = product_address(t.products, D.PRODUCT)
+    feed = materialise(pool_price_feed_view(t))
+    premium = nav.market_premium(nav_frame(t, grain="hour"), feed).filter(F.hour("hour") == 23)
+    issued = nav.mint_redeem_volume_usd(issuance_daily_view(t), feed, D.PRODUCT)
+    revenue = nav.streaming_fee_revenue(t.token_transfers, feed, product, D.AS_OF_DATE, D.STREAMING_FEE)
+    yields = rates.leveraged_staking_yield(leverage_frame(t), as_of_fill_frame(t))
+    board = performance.beside_days(
+        nav_frame(t, grain="day", close=True).select("day", "supply", "aum_usd", "nav_usd"),
+        premium.select(F.to_date("hour").alias("day"), "market_price_usd", "premium"),
+        balances.daily_holders(t.balances_daily, product).select("day", "holders"),
+        issued.select("day", "issued_usd", "redeemed_usd"),
+        dex.dex_trade_volume(t.dex_trades, t.minute_prices, product).select("day", "volume_usd"),
+        revenue.select("day", F.col("revenue").alias("revenue_usd")),
+        yields.select("day", "leverage", "product_yield"),
+        incentivised_frame(t).select("day", F.col("incentivised").alias("incentivised_units"), F.col("other").alias("other_units")))
+    target = job_table_path(spark, root, f"product_dashboard_daily/{D.PRODUCT}")
+    board.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -97,6 +97,8 @@ POOLS = _schema(
     ("token0_decimals", T.IntegerType()), ("token1_decimals", T.IntegerType()), ("fee_tier", T.IntegerType()),
 )
 
+WALLET_OWNERS = _schema(("wallet_address", ADDRESS), ("owner_id", T.LongType()))
+
 SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "token_transfers": TOKEN_TRANSFERS,
@@ -111,4 +113,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "protocol_logs": PROTOCOL_LOGS,
     "address_labels": ADDRESS_LABELS,
     "pools": POOLS,
+    "wallet_owners": WALLET_OWNERS,
 }

@@ -152,6 +152,10 @@ class Tables:
     def pools(self) -> DataFrame:
         return self.read("pools")
 
+    @cached_property
+    def wallet_owners(self) -> DataFrame:
+        return self.read("wallet_owners")
+
     @cached_property
     def address_labels(self) -> DataFrame:
         return self.read("address_labels")

@@ -12,7 +12,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["products", "token_transfers", "issuance_logs", "router_logs", "chain_txs", "pool_logs", "minute_prices",
-          "dex_trades", "balances_daily", "set_positions", "protocol_logs", "address_labels", "pools"]
+          "dex_trades", "balances_daily", "set_positions", "protocol_logs", "address_labels", "pools",
+          "wallet_owners"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

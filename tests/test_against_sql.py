@@ -85,6 +85,8 @@ JOBS = {
     "holder_growth": (cohorts.holder_growth, ["exposure", "cohort"]),
     "repeat_buyers": (cohorts.repeat_buyers, ["dt", "buys"]),
     "wallet_holding_periods": (cohorts.wallet_holding_periods, ["address"]),
+    "nav_all_products_daily": (product.nav_all_products_daily, ["set_address", "day"]),
+    "product_risk_return": (product.product_risk_return, ["symbol", "period_days"]),
     "holder_pnl": (cohorts.holder_pnl, ["address"]),
 }
 
