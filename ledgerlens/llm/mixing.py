@@ -8,6 +8,8 @@ of its cell, so the expected tokens of the sample meet the targets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = SWEEPS,
                 margin, F.when(F.col("have") > 0, F.coalesce("share", F.lit(0.0)) / F.col("have")).otherwise(0.0).alias("factor"))
             now = now.join(factor, margin).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
         now = materialise(now)
-        first, shares = next(iter(targets.items()))
-        off = (now.groupBy(first).agg(F.sum("weight").alias("have")).join(shares, first)
-               .agg(F.max(F.abs(F.col("have") - F.col("share")))).first()[0])
+        gaps = [now.groupBy(margin).agg(F.sum("weight").alias("have")).join(shares, margin)
+                .select(F.abs(F.col("have") - F.col("share")).alias("gap")) for margin, shares in targets.items()]
+        off = reduce(DataFrame.union, gaps).agg(F.max("gap")).first()[0]
         if off is None or off <= tolerance:
             break
     return now

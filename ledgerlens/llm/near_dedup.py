@@ -169,9 +169,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     ``docs`` has ``doc_id`` (long, unique) and ``text``; other columns are
     ignored.  Words are runs without ASCII white space, A-Z lower-cased.  Two
     documents are linked if their sets' Jaccard similarity is at least
-    ``similarity`` (in whole percent).  One tree finds a linked pair with a
-    probability of at least the similarity, so ``trees`` trees miss
-    ``(1 - similarity) ** trees`` of them.
+    ``similarity`` (in whole percent).  One tree finds a pair of similarity s
+    with probability s in a node that is small at once, and with s to the
+    power of the path's length (``depth`` at most) where nodes had to be
+    branched.  More ``trees`` miss fewer pairs.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links reach) and ``kept`` (true for that smallest document).  Null texts
