@@ -4,17 +4,13 @@ from ledgerlens.functions.timeseries import (
     as_of_lookup,
     bucket,
     ceil_bucket,
-    forward_fill,
     moving_average,
     running_total,
-    running_total_and_fill,
     spine,
     spine_state,
 )
 from ledgerlens.functions.units import (
     ZERO_ADDRESS,
-    address_lit,
-    exact_add,
     exact_running_sum,
     exact_sub,
     exact_sum,
@@ -23,7 +19,7 @@ from ledgerlens.functions.units import (
 )
 
 __all__ = [
-    "ZERO_ADDRESS", "address_lit", "as_of_lookup", "bucket", "ceil_bucket", "exact_add", "exact_running_sum",
-    "exact_sub", "exact_sum", "forward_fill", "moving_average", "running_total", "running_total_and_fill",
+    "ZERO_ADDRESS", "as_of_lookup", "bucket", "ceil_bucket", "exact_running_sum",
+    "exact_sub", "exact_sum", "moving_average", "running_total",
     "scale", "spine", "spine_state", "zero_address",
 ]

@@ -105,69 +105,6 @@ def running_total(df: DataFrame, keys: Sequence[str], order_col: str,
     return joined.select(*df.columns, *outs)
 
 
-def forward_fill(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                 by_day: bool = False) -> DataFrame:
-    """Replace NULLs of ``cols`` with the latest earlier non-NULL value of the key.
-
-    Rows before the first non-NULL value stay NULL.  ``by_day=True`` uses the
-    two-level form: the last non-NULL value of each (key, day) is carried
-    into later days with a small window over days, and a window inside each
-    (key, day) fills the rest.
-    """
-    keys = list(keys)
-    if not by_day:
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            *[c for c in df.columns if c not in cols],
-            *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols],
-        ).select(*df.columns)
-
-    blocked = df.withColumn("_blk", F.to_date(F.col(order_col)))
-    per_block = blocked.groupBy(*keys, "_blk").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_bl{i}")
-          for i, c in enumerate(cols)]
-    )
-    prior = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry_df = per_block.select(
-        *keys, "_blk",
-        *[F.last(f"_bl{i}", ignorenulls=True).over(prior).alias(f"_c{i}") for i in range(len(cols))],
-    )
-    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = blocked.join(carry_df, on=[*keys, "_blk"], how="left")
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(inner), F.col(f"_c{i}")).alias(c)
-              for i, c in enumerate(cols)}
-    return joined.select(*[filled.get(c, F.col(c)) for c in df.columns])
-
-
-def running_total_and_fill(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                           sum_out: Sequence[str], fill_cols: Sequence[str]) -> DataFrame:
-    """Two-level running sums of ``sum_cols`` and forward fill of ``fill_cols`` in one pass.
-
-    Same results as :func:`running_total` (``by_day=True``) followed by
-    :func:`forward_fill` (``by_day=True``), but the per-(key, day) summary,
-    the carry window over days and the join back are shared, so the series
-    is shuffled and joined once instead of twice.
-    """
-    keys, sum_cols, sum_out, fill_cols = list(keys), list(sum_cols), list(sum_out), list(fill_cols)
-    blocked = df.withColumn("_blk", F.to_date(F.col(order_col)))
-    per_block = blocked.groupBy(*keys, "_blk").agg(
-        *[F.sum(c).alias(f"_bt{i}") for i, c in enumerate(sum_cols)],
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_bl{i}")
-          for i, c in enumerate(fill_cols)])
-    prior = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(
-        *keys, "_blk",
-        *[F.coalesce(F.sum(f"_bt{i}").over(prior), F.lit(0.0)).alias(f"_c{i}") for i in range(len(sum_cols))],
-        *[F.last(f"_bl{i}", ignorenulls=True).over(prior).alias(f"_f{i}") for i in range(len(fill_cols))])
-    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = blocked.join(carry, on=[*keys, "_blk"], how="left")
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(inner), F.col(f"_f{i}")).alias(c)
-              for i, c in enumerate(fill_cols)}
-    sums = [(F.col(f"_c{i}") + F.coalesce(F.sum(c).over(inner), F.lit(0.0))).alias(o)
-            for i, (c, o) in enumerate(zip(sum_cols, sum_out))]
-    return joined.select(*[filled.get(c, F.col(c)) for c in df.columns], *sums)
-
-
 def spine_state(grid: DataFrame, facts: DataFrame, keys: Sequence[str], time_col: str,
                 sum_cols: Sequence[str], sum_out: Sequence[str], fill_cols: Sequence[str],
                 tie_col: str | None = None) -> DataFrame:

@@ -20,14 +20,6 @@ def zero_address() -> Column:
     return F.lit(ZERO_ADDRESS)
 
 
-def address_lit(address: bytes | str) -> Column:
-    """Binary literal for an address given as bytes or hex text (``0x`` optional)."""
-    if isinstance(address, str):
-        text = address[2:] if address.lower().startswith("0x") else address
-        address = bytes.fromhex(text)
-    return F.lit(address)
-
-
 def scale(raw: Column | str, decimals: int | Column = 18) -> Column:
     """Raw integer amount to token units as a double."""
     raw_col = F.col(raw) if isinstance(raw, str) else raw
@@ -45,10 +37,6 @@ def exact_sub(a: Column, b: Column) -> Column:
     return F.try_subtract(a, b)
 
 
-def exact_add(a: Column, b: Column) -> Column:
-    return F.try_add(a, b)
-
-
 def exact_running_sum(col: Column | str, window: Window) -> Column:
     """Running exact decimal sum over ``window``.
 

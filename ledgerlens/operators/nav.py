@@ -98,25 +98,6 @@ def nav_aum(transfers: DataFrame, events: DataFrame, minute_prices: DataFrame, p
                       _ratio(F.col("aum_native"), F.col("supply")).alias("nav_native"))
 
 
-def nav_aum_minute(transfers: DataFrame, events: DataFrame, minute_prices: DataFrame, product: bytes,
-                   symbol: str, collateral: bytes, debt: bytes, as_of_minute: str,
-                   native_symbol: str = "NTV", decimals: int = 18) -> DataFrame:
-    """Per-minute collateral, debt, supply, AUM and NAV per unit of one product (see :func:`nav_aum`)."""
-    return nav_aum(transfers, events, minute_prices, product, symbol, collateral, debt, as_of_minute,
-                   native_symbol, decimals, "minute")
-
-
-def nav_aum_daily_close(nav_minute: DataFrame) -> DataFrame:
-    """The row of each day's last minute of a minute series, keyed by the day.
-
-    Equal to :func:`nav_aum` with ``grain="day", close=True``, which
-    computes the closes directly from the raw tables.
-    """
-    last = nav_minute.groupBy(F.to_date("minute").alias("day")).agg(
-        F.max_by(F.struct(*NAV_COLUMNS), F.col("minute")).alias("_r"))
-    return last.select("day", *[F.col(f"_r.{c}").alias(c) for c in NAV_COLUMNS])
-
-
 def market_premium(nav: DataFrame, feed: DataFrame, since: str | None = None,
                    until: str | None = None) -> DataFrame:
     """Premium of the pool's USD price over NAV at each hour start present in both.

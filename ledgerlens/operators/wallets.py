@@ -208,32 +208,36 @@ def holder_pnl(movements: DataFrame, feed: DataFrame, as_of_hour: str) -> DataFr
                       (value + proceeds - cost).alias("pnl_usd"), "moves", "unpriced_moves")
 
 
-def wallet_holding_periods(grid: DataFrame, min_balance: float = 0.01) -> DataFrame:
-    """First holding period of each wallet, from the dense wallet x day grid.
+def wallet_holding_periods(exposure: DataFrame, cohorts: DataFrame, spine_start: str, as_of: str,
+                           min_balance: float = 0.01) -> DataFrame:
+    """First holding period of each wallet between ``spine_start`` and ``as_of``.
 
     A day counts as holding when the running balance is above
     ``min_balance`` (the retention rule).  ``first_held_dt`` is the first
     holding day (NULL if the wallet never held), ``exit_dt`` the first later
     day that is not holding (NULL while the first period lasts),
-    ``days_held`` the days from ``first_held_dt`` to the exit, or to the last
-    grid day inclusive for a period still running (0 if never held), and
-    ``still_holding`` whether the last grid day holds.  The "held before"
-    flag is a window per wallet over its day rows, in the order the grid's
-    running balance already uses; the rest is one aggregation per wallet.
+    ``days_held`` the days from ``first_held_dt`` to the exit, or to ``as_of``
+    inclusive for a period still running (0 if never held), and
+    ``still_holding`` whether the last day holds.  A balance only changes on
+    days with movements, so only those days are read, not every day.
     """
-    holding = F.col("running_amount") > min_balance
-    before = Window.partitionBy("address").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = grid.select("address", "dt", "running_amount", "cohort", "exposure", holding.alias("_h"),
-                          F.max(holding.cast("int")).over(before).alias("_before"))
-    per = flagged.groupBy("address").agg(
-        F.min("dt").alias("start_dt"), F.max("dt").alias("_last"),
+    start, end = F.lit(spine_start).cast("date"), F.lit(as_of).cast("date")
+    known = cohorts.select("address", "cohort", "exposure", F.greatest("start_dt", start).alias("start_dt")).filter(
+        F.col("start_dt") <= end)
+    moved = exposure.select("address", F.to_date("dt").alias("dt"), "amount").filter(F.col("dt").between(start, end))
+    # Wallets that moved before the first day start with an empty balance.
+    opening = known.select("address", F.col("start_dt").alias("dt"), F.lit(0.0).alias("amount"))
+    daily = moved.unionByName(opening).groupBy("address", "dt").agg(F.sum("amount").alias("_amt"))
+    order = Window.partitionBy("address").orderBy("dt")
+    balance = daily.select("address", "dt", F.sum("_amt").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_units"))
+    balance = balance.withColumn("_h", F.col("_units") > min_balance)
+    before = F.max(F.col("_h").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    per = balance.withColumn("_before", before).groupBy("address").agg(
         F.min(F.when(F.col("_h"), F.col("dt"))).alias("first_held_dt"),
         F.min(F.when(~F.col("_h") & (F.col("_before") == 1), F.col("dt"))).alias("exit_dt"),
-        F.max_by("_h", F.col("dt")).alias("still_holding"),
-        F.max("running_amount").alias("peak_amount"),
-        F.max("cohort").alias("cohort"), F.max("exposure").alias("exposure"))
+        F.max_by("_h", "dt").alias("still_holding"), F.max("_units").alias("peak_amount"))
     held = (F.when(F.col("first_held_dt").isNull(), F.lit(0))
             .when(F.col("exit_dt").isNotNull(), F.datediff("exit_dt", "first_held_dt"))
-            .otherwise(F.datediff("_last", "first_held_dt") + 1))
-    return per.select("address", "cohort", "exposure", "start_dt", "first_held_dt", "exit_dt",
-                      held.alias("days_held"), "still_holding", "peak_amount")
+            .otherwise(F.datediff(end, "first_held_dt") + 1))
+    return known.join(per, "address").select("address", "cohort", "exposure", "start_dt", "first_held_dt", "exit_dt",
+                                             held.alias("days_held"), "still_holding", "peak_amount")

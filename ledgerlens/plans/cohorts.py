@@ -107,11 +107,13 @@ def holder_pnl_average_cost(spark: SparkSession, root: str, as_of: str = D.AS_OF
                                                product_address(t.products, D.PRODUCT), as_of)
 
 
-def wallet_holding_periods(spark: SparkSession, root: str, spine_start: str = D.DATA_START) -> DataFrame:
+def wallet_holding_periods(spark: SparkSession, root: str, spine_start: str = D.DATA_START,
+                           as_of: str = D.AS_OF_DATE) -> DataFrame:
     """First day, exit day, days held and peak balance of every wallet in the product.
 
-    The grid runs from ``spine_start`` (by default the start of the data, so
+    Days count from ``spine_start`` (by default the start of the data, so
     every wallet's period starts on its first day), not from the later
     start of the retention grid.
     """
-    return wallets.wallet_holding_periods(grid_frame(Tables(spark, root), spine_start=spine_start))
+    exposure = materialise(exposure_frame(Tables(spark, root)))
+    return wallets.wallet_holding_periods(exposure, wallets.wallet_cohorts(exposure), spine_start, as_of)

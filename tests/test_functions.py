@@ -12,9 +12,7 @@ from ledgerlens.functions.timeseries import (
     as_of_lookup,
     ceil_bucket,
     cumulative_as_of,
-    forward_fill,
     running_total,
-    running_total_and_fill,
     spine,
     spine_state,
 )
@@ -43,34 +41,6 @@ def test_two_level_running_total_equals_brute_force(spark):
         assert abs(got[(k, ts)] - want) < 1e-9
 
 
-def test_two_level_forward_fill_equals_brute_force(spark):
-    data = minute_series(seed=11)
-    df = spark.createDataFrame(data, "k int, ts timestamp, v double")
-    got = {(r.k, r.ts): r.v for r in forward_fill(df, ["k"], "ts", ["v"], by_day=True).collect()}
-    for k, ts, _ in data:
-        earlier = [v for kk, t, v in data if kk == k and t <= ts and v is not None]
-        assert got[(k, ts)] == (earlier[-1] if earlier else None)
-
-
-def test_fused_total_and_fill_equals_brute_force(spark):
-    data = minute_series(seed=23)
-    rnd = random.Random(5)
-    # A second, sparser value column to fill, NULL on most rows and on whole days.
-    rows = [(k, ts, v, None if rnd.random() < 0.8 else rnd.uniform(1, 2)) for k, ts, v in data]
-    df = spark.createDataFrame(rows, "k int, ts timestamp, v double, p double")
-    out = running_total_and_fill(df, ["k"], "ts", ["v"], ["v_run"], ["p"])
-    assert out.columns == ["k", "ts", "v", "p", "v_run"]
-    got = {(r.k, r.ts): (r.v, r.p, r.v_run) for r in out.collect()}
-    assert len(got) == len(rows)
-    for k, ts, v, _ in rows:
-        run = sum(x for kk, t, x, _ in rows if kk == k and t <= ts and x is not None)
-        seen = [p for kk, t, _, p in rows if kk == k and t <= ts and p is not None]
-        gv, gp, grun = got[(k, ts)]
-        assert gv == v
-        assert gp == (seen[-1] if seen else None)
-        assert abs(grun - run) < 1e-9
-
-
 def test_spine_state_equals_brute_force(spark):
     rnd = random.Random(31)
     start = dt.datetime(2022, 1, 1)

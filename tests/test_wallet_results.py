@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from ledgerlens.operators.wallets import holder_pnl
+from ledgerlens.operators.wallets import holder_pnl, wallet_cohorts, wallet_holding_periods
 
 MOVES = "address binary, evt_block_minute timestamp, amount double, type string, evt_tx_hash binary"
 FEED = "hour timestamp, usd_price double"
@@ -78,21 +78,29 @@ def test_holder_pnl_equals_brute_force(spark, as_of_index, priced_end):
     assert all((r.value_usd is None) != priced_end for r in got.values())
 
 
-GRID = "address binary, dt date, running_amount double, cohort string, exposure string"
+EXPOSURE = "address binary, dt timestamp, amount double, running_exposure double"
 
 
 def test_holding_periods_equal_brute_force(spark):
-    from ledgerlens.operators.wallets import wallet_holding_periods
     day = dt.date(2022, 3, 1)
     series = {
         b"a": [0.0, 5.0, 5.0, 0.005, 0.0, 3.0],   # holds, exits, comes back
         b"b": [-1.0, -1.0, -2.0],                 # never holds
-        b"c": [0.5, 0.5, 0.02],                   # still holding
+        b"c": [0.5, 0.5, 0.25],                   # still holding
         b"d": [0.01],                             # exactly the floor: not holding
-        b"e": [7.0],                              # one day, holding
+        b"e": [7.0],                              # bought once, holding
+        b"f": [0.0, 0.0, -1.0, 2.0],              # first moved before the first day
     }
-    rows = [(a, day + dt.timedelta(days=i), v, "Mar 2022", "<10") for a, vs in series.items() for i, v in enumerate(vs)]
-    got = {bytes(r.address): r for r in wallet_holding_periods(spark.createDataFrame(rows, GRID)).collect()}
+    series = {a: vs + vs[-1:] * (6 - len(vs)) for a, vs in series.items()}
+    moves = [(b"f", dt.datetime(2022, 2, 20), 9.0, 9.0)]
+    for a, vs in series.items():
+        for i, (old, new) in enumerate(zip([0.0, *vs], vs)):
+            if new != old or i == 0 and a != b"f":
+                moves.append((a, dt.datetime(2022, 3, 1 + i, 12), new - old, new))
+    exposure = spark.createDataFrame(moves, EXPOSURE)
+    got = {bytes(r.address): r for r in
+           wallet_holding_periods(exposure, wallet_cohorts(exposure), "2022-03-01", "2022-03-06").collect()}
+    assert set(got) == set(series)
     for a, vs in series.items():
         held = [v > 0.01 for v in vs]
         first = next((i for i, h in enumerate(held) if h), None)
@@ -102,4 +110,5 @@ def test_holding_periods_equal_brute_force(spark):
         assert r.start_dt == day
         assert r.first_held_dt == (None if first is None else day + dt.timedelta(days=first))
         assert r.exit_dt == (None if exit_ is None else day + dt.timedelta(days=exit_))
-        assert (r.days_held, r.still_holding, r.peak_amount) == (days, held[-1], max(vs))
+        assert (r.days_held, r.still_holding) == (days, held[-1])
+        assert r.peak_amount == pytest.approx(max(vs))
