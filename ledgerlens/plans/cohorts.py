@@ -7,24 +7,29 @@ Those three results are materialised once into the shared checkpoint
 folder, so the transfer scan behind the ledger runs once per job and a
 lost executor replays one step, not the chain.
 
-``cohort_retention`` is the full job: it builds the wallet x day grid,
-writes it as a table, computes the retention curve from the written grid
-and publishes the result table.
+The wallet x day grid is kept as a table that ``cohort_retention``,
+``holder_growth`` and ``repeat_buyers`` share; it is built anew when a file
+of its source tables has changed.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.lookups import labelled_address, product_address
 from ledgerlens.operators import performance, wallets
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.market import pool_price_feed_view
 from ledgerlens.plans.storage import job_table_path
+from ledgerlens.plans.tables import FILE_KEY, parquet_files, read_if_exists
 from ledgerlens.session import materialise
 from ledgerlens.sources import Tables
 
 GRID_TABLE = "daily_wallet_balance"
+GRID_SOURCES = ("token_transfers", "pool_logs", "chain_txs", "address_labels", "products")
 RETENTION_TABLE = "cohort_retention"
 
 
@@ -43,6 +48,27 @@ def grid_frame(t: Tables, spine_start: str = D.COHORT_SPINE_START, as_of: str =
     return wallets.daily_wallet_balance(exposure, wallets.wallet_cohorts(exposure), spine_start, as_of)
 
 
+def kept_grid(t: Tables, spine_start: str = D.COHORT_SPINE_START, as_of: str = D.AS_OF_DATE) -> DataFrame:
+    """The wallet x day grid as a table, built once for each state of its source files.
+
+    A record, named by the files' names, sizes and times, tells where the grid
+    lies.  It is written last, and no grid is ever overwritten, so a stopped
+    run leaves nothing half-done and jobs may run side by side.
+    """
+    files, digest = parquet_files(t.spark, [t.path(name) for name in GRID_SOURCES]).agg(
+        F.count("*"), F.sum(F.xxhash64(*FILE_KEY).cast("decimal(20,0)"))).first()
+    home = job_table_path(t.spark, t.root, GRID_TABLE)
+    record = f"{home}/records/{spine_start}_{as_of}_{files}_{digest}"
+    known = read_if_exists(t.spark, record)
+    row = None if known is None else known.first()
+    if row is not None:
+        return t.spark.read.parquet(row.grid)
+    path = f"{home}/grids/{uuid4().hex}"
+    grid_frame(t, spine_start, as_of).write.parquet(path)
+    t.spark.range(1).select(F.lit(path).alias("grid")).write.mode("overwrite").parquet(record)
+    return t.spark.read.parquet(path)
+
+
 def wallet_movements(spark: SparkSession, root: str) -> DataFrame:
     """Double-entry ledger of product units per wallet."""
     return movements_frame(Tables(spark, root))
@@ -75,10 +101,7 @@ def mature_cohort_days(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Full retention job: keep the grid, publish the retention curve table."""
-    t = Tables(spark, root)
-    grid_path = job_table_path(spark, root, GRID_TABLE)
-    grid_frame(t).write.mode("overwrite").parquet(grid_path)
-    grid = spark.read.parquet(grid_path)
+    grid = kept_grid(Tables(spark, root))
     result_path = job_table_path(spark, root, RETENTION_TABLE)
     wallets.cohort_retention(wallets.mature_cohort_days(grid)).write.mode("overwrite").parquet(result_path)
     return spark.read.parquet(result_path)
@@ -86,12 +109,12 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def holder_growth(spark: SparkSession, root: str) -> DataFrame:
     """Holders by exposure bucket and cohort."""
-    return wallets.holder_growth(wallets.mature_cohort_days(materialise(grid_frame(Tables(spark, root)))))
+    return wallets.holder_growth(wallets.mature_cohort_days(kept_grid(Tables(spark, root))))
 
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Wallets per day by number of buy days so far."""
-    return wallets.repeat_buyers(materialise(grid_frame(Tables(spark, root))))
+    return wallets.repeat_buyers(kept_grid(Tables(spark, root)))
 
 
 def holder_pnl(spark: SparkSession, root: str, as_of_hour: str = D.AS_OF_HOUR) -> DataFrame:

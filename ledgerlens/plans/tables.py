@@ -110,10 +110,15 @@ def product_dimension_load(spark: SparkSession, root: str) -> DataFrame:
 FILE_KEY = ["file", "length", "modificationTime"]
 
 
+def parquet_files(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """Parquet files at ``source`` with their size and time (``FILE_KEY``); contents are not read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    return found.where(F.col("path").endswith(".parquet")).select(F.col("path").alias("file"), *FILE_KEY[1:])
+
+
 def unprocessed_files(spark: SparkSession, source: str | list[str], log_path: str) -> DataFrame:
     """Files of ``source`` that the log lacks; a file rewritten under its old name counts as new."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-    found = found.where(F.col("path").endswith(".parquet")).select(F.col("path").alias("file"), *FILE_KEY[1:])
+    found = parquet_files(spark, source)
     log = read_if_exists(spark, log_path)
     return found if log is None else found.join(log, FILE_KEY, "left_anti")
 

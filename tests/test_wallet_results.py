@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.operators.wallets import holder_pnl, wallet_cohorts, wallet_holding_periods
+from ledgerlens.plans import cohorts
+from ledgerlens.sources import Tables
 
 MOVES = "address binary, evt_block_minute timestamp, amount double, type string, evt_tx_hash binary"
 FEED = "hour timestamp, usd_price double"
@@ -112,3 +116,18 @@ def test_holding_periods_equal_brute_force(spark):
         assert r.exit_dt == (None if exit_ is None else day + dt.timedelta(days=exit_))
         assert (r.days_held, r.still_holding) == (days, held[-1])
         assert r.peak_amount == pytest.approx(max(vs))
+
+
+def test_grid_is_shared_until_a_source_changes(spark, sf001, scratch_dir):
+    for name in cohorts.GRID_SOURCES:
+        shutil.copy(f"{sf001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    tables = Tables(spark, scratch_dir)
+    first = cohorts.kept_grid(tables)
+    assert cohorts.kept_grid(tables).inputFiles() == first.inputFiles()
+    rows = lambda grid: {(r.address, r.dt): round(r.running_amount, 6) for r in grid.collect()}
+    assert rows(first) == rows(cohorts.daily_wallet_balance(spark, scratch_dir))
+    transfers = pq.read_table(f"{sf001}/token_transfers.parquet")
+    pq.write_table(transfers.slice(0, len(transfers) // 4), f"{scratch_dir}/token_transfers.parquet")
+    later = cohorts.kept_grid(Tables(spark, scratch_dir))
+    assert set(later.inputFiles()).isdisjoint(first.inputFiles())
+    assert later.count() < first.count()
