@@ -9,8 +9,10 @@ within a stronger detection is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -123,14 +125,21 @@ def detect(words: list[bytes]) -> list[Found]:
     if not needed:
         return []
     text, found = b" ".join(words), []
+    begins = list(accumulate(len(w) + 1 for w in words))  # of the second word, the third and so on
     for rule in rules():
         if rule.keyword in needed:
-            found += [Found(rule.label, rule.priority, text.count(b" ", 0, m.start()), text.count(b" ", 0, m.end()))
+            found += [Found(rule.label, rule.priority, bisect_right(begins, m.start()), bisect_right(begins, m.end()))
                       for m in rule.pattern.finditer(text)]
     kept: list[Found] = []
+    firsts: list[int] = []  # ranges kept so far that no other contains, from left to right
+    lasts: list[int] = []
     for one in sorted(found, key=lambda x: (x.priority, x.first - x.last, x.first, x.label)):
-        if not any(k.first <= one.first and one.last <= k.last for k in kept):
-            kept.append(one)
+        before = bisect_right(firsts, one.first)
+        if before and lasts[before - 1] >= one.last:
+            continue
+        kept.append(one)
+        inside = slice(bisect_left(firsts, one.first), bisect_right(lasts, one.last))
+        firsts[inside], lasts[inside] = [one.first], [one.last]
     return kept
 
 

@@ -23,7 +23,7 @@ SMOOTHING = 0.7
 #: Words that mark a topic, in the order in which topics are tried.
 TOPICS = {
     "legal": r"(?i)\b(licen[sc]ed?|copyright|rights reserved|warranty)\b",
-    "contact": r"(?i)[\w.+-]+@[\w-]+\.[a-z]{2,}|\+?\d[\d ()-]{8,}\d",
+    "contact": r"(?i)(?<![\w.+-])[\w.+-]+@[\w-]+\.[a-z]{2,}|\+?\d[\d ()-]{8,}\d",
     "table": r"( \| [^\n|]*){3}",
 }
 

@@ -41,6 +41,16 @@ def _plain_byte_level(spec: dict) -> bool:
             and not any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")))
 
 
+@cache
+def _library_counter(spec: str) -> Callable[[str], int]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
 @cache
 def token_counter(spec: str) -> Callable[[str], int]:
     """Function that counts a text's tokens, from the content of a ``tokenizers`` JSON file.
@@ -51,23 +61,25 @@ def token_counter(spec: str) -> Callable[[str], int]:
     faster; all other files run in tokenizers.
     """
     described = json.loads(spec)
-    if _plain_byte_level(described):
-        import tiktoken
-
-        symbols = _byte_symbols()
-        ranks = {bytes([b]): k for k, b in enumerate(symbols.values())}
-        for merge in described["model"]["merges"]:
-            pair = merge.split(" ") if isinstance(merge, str) else merge
-            ranks.setdefault(bytes(symbols[c] for c in "".join(pair)), len(ranks))
-        special = {t["content"]: len(ranks) + k for k, t in enumerate(described["added_tokens"])}
-        encoding = tiktoken.Encoding("counts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: len(encoding.encode(text, allowed_special="all"))
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+    if not _plain_byte_level(described):
+        return _library_counter(spec)
+    import tiktoken
+
+    symbols = _byte_symbols()
+    ranks = {bytes([b]): k for k, b in enumerate(symbols.values())}
+    for merge in described["model"]["merges"]:
+        pair = merge.split(" ") if isinstance(merge, str) else merge
+        ranks.setdefault(bytes(symbols[c] for c in "".join(pair)), len(ranks))
+    special = {t["content"]: len(ranks) + k for k, t in enumerate(described["added_tokens"])}
+    encoding = tiktoken.Encoding("counts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def count(text: str) -> int:
+        try:
+            return len(encoding.encode(text, allowed_special="all"))
+        except ValueError:  # a million white-space characters in a row exceed the pattern's stack
+            return _library_counter(spec)(text)
+
+    return count
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:

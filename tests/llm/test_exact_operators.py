@@ -138,6 +138,12 @@ def test_contained_detections_are_suppressed():
     assert [(f.label, f.first, f.last) for f in found] == [("lgpl-2.1", 1, 7)]
 
 
+def test_many_detections_in_a_long_text():
+    words = b"gpl version 2 license under the gpl ".split() * 30_000
+    found = license_scan.detect(words)
+    assert len(found) == 60_000 and found[-1] == ("gpl", 2, len(words) - 1, len(words) - 1)
+
+
 def test_url_verdicts(spark):
     rules = {("net", "/"): "block", ("example.net", "/en/"): "allow", ("example.com", "/de/"): "block", ("org", "/fr/"): "allow"}
     urls = {None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"),
@@ -193,6 +199,14 @@ def test_token_counts_and_cache(spark, scratch_dir):
     assert spark.read.parquet(cache).count() == stored + 1
 
 
+def test_a_million_spaces_are_counted():
+    from tokenizers import Tokenizer
+
+    spec = Path(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json").read_text(encoding="utf-8")
+    text = "one" + " " * 1_500_000 + "two"
+    assert token_counts.token_counter(spec)(text) == len(Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids)
+
+
 def test_other_tokenizer_files_run_in_their_library():
     from tokenizers import Tokenizer
 
