@@ -10,8 +10,9 @@ confirmed on the full sets, and the components of the linked documents are
 found by alternating star steps on the link table.
 
 A large group of near copies may share every token of a path.  Such a node is
-compared in parts, each of which also holds the node's first document, so the
-parts stay connected.
+first compared in parts, each of which also holds the node's first document.
+That joins most copies into one component.  Then all documents of the node
+that are still in different components are compared, block by block.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 TREES = 8
 DEPTH = 8
 NODE_DOCS = 100
+BLOCK_DOCS = 1000  # documents of a crowded node whose tokens are compared with those of another block at once
+TEXTS = 200  # texts that are confirmed together
 SLICE = 1 << 15  # shingles hashed at once
 
 
@@ -59,27 +62,52 @@ def _sketches(batches: Iterable[pa.RecordBatch], words: int, keys: np.ndarray) -
 
 
 def _alike(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Of each node, the documents whose minwise tokens agree often enough with another one's."""
+    """Of each node, the documents whose minwise tokens agree often enough with those of another label."""
     found: list[list[int]] = []
     for group in key_groups(batches):
-        docs = np.array(group.column(1).to_pylist(), np.int64)
-        docs, first = np.unique(docs, return_index=True)
-        if len(docs) < 2:
+        docs, first = np.unique(group.column(1).to_numpy(), return_index=True)
+        labels = group.column(2).to_numpy()[first]
+        if labels.min() == labels.max():
             continue
-        tokens = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint32).reshape(group.num_rows, -1)[first]
-        close = np.zeros(len(docs), bool)
+        tokens = np.frombuffer(b"".join(group.column(3).to_pylist()), np.uint32).reshape(group.num_rows, -1)[first]
+        close = np.zeros((len(docs), len(docs)), bool)
         for k in range(len(docs) - 1):
-            same = (tokens[k + 1:] == tokens[k]).mean(axis=1) >= least
-            close[k] |= same.any()
-            close[k + 1:] |= same
-        if close.any():
-            found.append(docs[close].tolist())
+            close[k, k + 1:] = ((tokens[k + 1:] == tokens[k]).mean(axis=1) >= least) & (labels[k + 1:] != labels[k])
+        close |= close.T
+        some = np.flatnonzero(close.any(axis=0))
+        if len(some) <= TEXTS:
+            found += [docs[some].tolist()] if len(some) else []
+        else:
+            some = some[np.argsort(labels[some], kind="stable")]
+            parts = [some[at:at + TEXTS // 2] for at in range(0, len(some), TEXTS // 2)]
+            for k, one in enumerate(parts):
+                for other in parts[k:]:
+                    pairs = close[np.ix_(one, other)]
+                    if pairs.any():
+                        found.append(np.union1d(docs[one[pairs.any(axis=1)]], docs[other[pairs.any(axis=0)]]).tolist())
         if len(found) >= 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["members"])
             found = []
     yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["members"])
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sorted sets share, counted in slices of the hash range."""
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    slices = sum(map(len, sets)) // SLICE + 1
+    edges = np.array([k * ((1 << 64) // slices) for k in range(1, slices)], np.uint64)
+    cuts = [[0, *np.searchsorted(s, edges).tolist(), len(s)] for s in sets]
+    for k in range(slices):
+        parts = [s[c[k]:c[k + 1]] for s, c in zip(sets, cuts, strict=True)]
+        _, places, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        shared = counts > 1
+        held = shared[places]
+        table = np.zeros((len(sets), np.count_nonzero(shared)), np.float32)
+        table[np.repeat(np.arange(len(sets)), [len(x) for x in parts])[held], (np.cumsum(shared) - 1)[places[held]]] = 1
+        both += (table @ table.T).astype(np.int64)
+    return both
+
+
 def _confirmed(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links (later document, first document of its part) that span the confirmed links of each group."""
     for group in key_groups(batches):
@@ -88,15 +116,12 @@ def _confirmed(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> I
         texts = byte_texts(group.column(2).combine_chunks())
         sets = [shingle_set(texts[k], words) for k in order]
         docs, head = docs[order], list(range(len(order)))
-        for a in range(len(docs)):
-            for b in range(a + 1, len(docs)):
-                low, high = sorted((head[a], head[b]))
-                small, large = sorted((len(sets[a]), len(sets[b])))
-                if low == high or 100 * small < percent * large:
-                    continue
-                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * both >= percent * (small + large - both):
-                    head = [low if x == high else x for x in head]
+        sizes, both = np.array([len(x) for x in sets]), overlaps(sets)
+        alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        for a, b in np.argwhere(np.triu(alike, 1)).tolist():
+            low, high = sorted((head[a], head[b]))
+            if low != high:
+                head = [low if x == high else x for x in head]
         linked = [k for k in range(len(docs)) if head[k] != k]
         if linked:
             yield pa.RecordBatch.from_arrays(
@@ -129,10 +154,11 @@ def components(links: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
 
 
-def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> DataFrame:
-    """Small nodes of all trees as rows (node, doc_id, tokens); ``docs`` has one row per class.
+def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Small nodes of all trees, and the nodes that no path splits, as rows (node, doc_id); ``docs`` has one row per class.
 
-    Each step doubles the path and takes only the documents of nodes that are still too large.
+    Each step doubles the path and takes only the documents of nodes that are still too large.  The small nodes
+    include parts of those that stay too large.
     """
     def sized(level: int, least: int) -> DataFrame:
         """Documents by node, which is named by its tree and the tokens that lead to it."""
@@ -159,7 +185,25 @@ def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> DataFrame
         # The first document of a branched node goes along into all that lies below it.
         hubs = ends.select(F.col("hub").alias("doc_id"), "node").distinct()
         chosen = chosen.union(ends.select("doc_id", "node")).union(hubs)
-    return chosen.join(docs, "doc_id").select("node", "doc_id", "tokens")
+    return chosen, nodes.where(~fits).select("node", "doc_id")
+
+
+def _blocks(crowded: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of blocks (node, doc_id, label) that bring together all documents of a node with different labels.
+
+    A document's label is its component in ``known``.  Those of a node's largest component are not paired with each other.
+    """
+    rows = crowded.join(known, "doc_id", "left").select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("label"))
+    rows = materialise(rows)
+    sizes = rows.groupBy("node", "label").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main")).where("size > main.n")
+    outer = F.ceil((F.col("size") - F.col("main.n")) / BLOCK_DOCS)  # blocks of the other components, which come first
+    inner = F.ceil(F.col("main.n") / BLOCK_DOCS)
+    inside, draw = F.col("label") == F.col("main.label"), F.xxhash64("doc_id")
+    rows = rows.join(sizes, "node").select(
+        "node", "doc_id", "label", F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("other"))
+    return rows.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "doc_id", "label")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
@@ -188,15 +232,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         "doc_id long, n_shingles long, set_id binary, tokens binary"))
     classes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     heads = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    nodes = _nodes(heads.select("doc_id", "tokens").dropDuplicates(["doc_id"]), trees, depth, node_docs)
+    heads = heads.select("doc_id", "tokens").dropDuplicates(["doc_id"])
     # Agreement of the tokens estimates the similarity; four deviations below it no link is lost.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (trees * depth))
-    groups = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(
-        lambda batches: _alike(batches, least), "members array<long>").distinct()
-    members = materialise(groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id")))
-    texts = members.join(ids, "doc_id")
-    links = texts.select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
-        lambda batches: _confirmed(batches, shingle_words, percent), "a long, b long")
+
+    def linked(nodes: DataFrame) -> DataFrame:
+        """Confirmed links between documents of a node (node, doc_id, label) with different labels."""
+        rows = nodes.join(heads, "doc_id").select("node", "doc_id", "label", "tokens")
+        groups = rows.repartition("node").sortWithinPartitions("node").mapInArrow(
+            lambda batches: _alike(batches, least), "members array<long>").distinct()
+        members = materialise(groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id")))
+        texts = members.join(ids, "doc_id")
+        return texts.select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
+            lambda batches: _confirmed(batches, shingle_words, percent), "a long, b long")
+
+    nodes, crowded = _nodes(heads, trees, depth, node_docs)
+    links = linked(nodes.withColumn("label", F.col("doc_id")))
+    if not crowded.isEmpty():
+        links = materialise(links)
+        links = links.union(linked(_blocks(crowded, components(links))))
     joined = components(links).withColumnRenamed("doc_id", "class_id")
     return (sketches.join(classes, "set_id", "left").join(joined, "class_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "class_id", "doc_id"))

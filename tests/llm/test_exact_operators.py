@@ -118,6 +118,26 @@ def test_large_group_of_near_copies_stays_one(spark):
     assert all(groups[k] == (k, True) for k in range(400, 420))
 
 
+def test_pairs_in_a_large_family_of_form_letters(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 60)
+    form = [f"f{k}" for k in range(200)]
+    docs = []
+    for k in range(0, 1200, 2):  # 0.7 alike, but 0.86 within a pair
+        own = [f"p{k}x{j}" for j in range(40)]
+        docs += [(k, " ".join(form + own)), (k + 1, " ".join([*form, *own[:-18], *(f"q{k}x{j}" for j in range(18))]))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(docs, DOCS), shingle_words=3, similarity=0.85, node_docs=5)
+    groups = by_id(found, "component_id")
+    assert sum(groups[k + 1] == (k,) for k in range(0, 1200, 2)) >= 570
+
+
+def test_shared_shingles_are_counted_in_slices(monkeypatch):
+    monkeypatch.setattr(near_dedup, "SLICE", 50)
+    rng = random.Random(9)
+    sets = [near_dedup.shingle_set(" ".join(rng.choices("abcdef", k=n)).encode(), 3) for n in (0, 1, 40, 200, 300)]
+    both = near_dedup.overlaps(sets)
+    assert all(both[a, b] == len({*sets[a].tolist()} & {*sets[b].tolist()}) for a in range(5) for b in range(5) if a != b)
+
+
 def test_components_of_a_chain(spark):
     links = [(k, k + 1) for k in range(10, 60)] + [(5, 100), (100, 101)]
     found = near_dedup.components(spark.createDataFrame(links, "a long, b long"))
