@@ -31,8 +31,9 @@ from ledgerlens.session import materialise
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES = 8
-DEPTH = 8
+RECALL = 0.999  # least chance to find a pair that is just similar enough, however crowded its nodes are
+DEPTH = 3
+TOKENS = 64  # least number of minwise tokens, from which similarities are estimated
 NODE_DOCS = 100
 BLOCK_DOCS = 1000  # documents of a crowded node whose tokens are compared with those of another block at once
 TEXTS = 200  # texts that are confirmed together
@@ -154,10 +155,16 @@ def components(links: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
 
 
+def trees_for(similarity: float, depth: int, recall: float) -> int:
+    """Trees needed to find a pair with probability ``recall`` if all its nodes are branched to full depth."""
+    kept = min(similarity, 0.999) ** depth
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - kept)))
+
+
 def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> tuple[DataFrame, DataFrame]:
     """Small nodes of all trees, and the nodes that no path splits, as rows (node, doc_id); ``docs`` has one row per class.
 
-    Each step doubles the path and takes only the documents of nodes that are still too large.  The small nodes
+    Each step adds a token to the path and takes only the documents of nodes that are still too large.  The small nodes
     include parts of those that stay too large.
     """
     def sized(level: int, least: int) -> DataFrame:
@@ -176,7 +183,7 @@ def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> tuple[Dat
     while level <= depth and not nodes.where(~fits).isEmpty():
         open_docs = nodes.where(~fits).select("doc_id", "tree", F.coalesce("hub", "first").alias("hub"))
         nodes = sized(level, 1)
-        level *= 2
+        level += 1
         if level > depth:  # what no path splits is compared in parts
             part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") / node_docs))
             ends = nodes.withColumn("node", F.when(fits, F.col("node")).otherwise(F.xxhash64("node", part)))
@@ -207,7 +214,7 @@ def _blocks(crowded: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
-                    trees: int = TREES, depth: int = DEPTH, node_docs: int = NODE_DOCS) -> DataFrame:
+                    recall: float = RECALL, depth: int = DEPTH, node_docs: int = NODE_DOCS) -> DataFrame:
     """The near-duplicate component of every document.
 
     ``docs`` has ``doc_id`` (long, unique) and ``text``; other columns are
@@ -216,7 +223,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     ``similarity`` (in whole percent).  One tree finds a pair of similarity s
     with probability s in a node that is small at once, and with s to the
     power of the path's length (``depth`` at most) where nodes had to be
-    branched.  More ``trees`` miss fewer pairs.
+    branched.  There are as many trees as it takes to find a pair at the
+    threshold with probability ``recall`` at full depth.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links reach) and ``kept`` (true for that smallest document).  Null texts
@@ -226,7 +234,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     """
     percent = round(100 * similarity)
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    keys = np.random.default_rng(7).integers(1, 1 << 63, trees * depth, np.uint64) * np.uint64(2) + np.uint64(1)
+    trees = trees_for(similarity, depth, recall)
+    tokens = max(TOKENS, trees * depth)
+    keys = np.random.default_rng(7).integers(1, 1 << 63, tokens, np.uint64) * np.uint64(2) + np.uint64(1)
     sketches = materialise(ids.mapInArrow(
         lambda batches: _sketches(batches, shingle_words, keys),
         "doc_id long, n_shingles long, set_id binary, tokens binary"))
@@ -234,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     heads = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     heads = heads.select("doc_id", "tokens").dropDuplicates(["doc_id"])
     # Agreement of the tokens estimates the similarity; four deviations below it no link is lost.
-    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (trees * depth))
+    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / tokens)
 
     def linked(nodes: DataFrame) -> DataFrame:
         """Confirmed links between documents of a node (node, doc_id, label) with different labels."""

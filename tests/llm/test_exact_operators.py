@@ -127,7 +127,7 @@ def test_pairs_in_a_large_family_of_form_letters(spark, monkeypatch):
         docs += [(k, " ".join(form + own)), (k + 1, " ".join([*form, *own[:-18], *(f"q{k}x{j}" for j in range(18))]))]
     found = near_dedup.near_duplicates(spark.createDataFrame(docs, DOCS), shingle_words=3, similarity=0.85, node_docs=5)
     groups = by_id(found, "component_id")
-    assert sum(groups[k + 1] == (k,) for k in range(0, 1200, 2)) >= 570
+    assert sum(groups[k + 1] == (k,) for k in range(0, 1200, 2)) >= 597
 
 
 def test_shared_shingles_are_counted_in_slices(monkeypatch):
