@@ -1,8 +1,8 @@
 """Language identification with language-bitmask n-gram filters.
 
-The filters of all languages lie bit-sliced in one table: slot ``s`` holds a
-word whose bit ``l`` says that language ``l`` has set slot ``s`` of its Bloom
-filter.  ANDing the slots of an n-gram gives every language that contains it
+The filters of all languages lie bit-sliced in tables of 64 languages each:
+slot ``s`` holds a word whose bit ``l`` says that the table's language ``l``
+has set slot ``s`` of its Bloom filter.  ANDing the slots of an n-gram gives every language that contains it
 at once.  A language's score is the share of a text's n-grams in its filter,
 corrected for the filter's rate of false positives.
 """
@@ -26,13 +26,14 @@ COMMON = 2e-4  # share of a language's n-grams that one must have to enter its f
 SLOTS = 1 << 18
 PROBES = 2
 SAMPLE = 4000  # most texts of a language that the filters are learned from
+HELD = 1 << 22  # most n-grams that a task counts before it hands them on
 SLICE = 1 << 20  # bytes of a text that are looked up at once
 UNKNOWN = "und"
 
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters of up to 64 languages."""
+    """Bit-sliced filters; row ``k`` of ``slots`` has the 64 languages from number ``64 * k`` on."""
 
     languages: list[str]
     slots: np.ndarray
@@ -77,6 +78,9 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     grams, at = np.unique(grams, return_inverse=True)
                     counts = np.bincount(at, counts).astype(np.int64)
             sums[lang] = grams, counts
+        if sum(len(g) for g, _ in sums.values()) > HELD:
+            yield flush()
+            sums.clear()
     if sums:
         yield flush()
 
@@ -88,25 +92,24 @@ def learn_filters(texts: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     counted over about ``sample`` texts of it at most, taken by a hash of the id.  Rows
     without text or language teach nothing.
     """
-    known = texts.where("lang IS NOT NULL AND text IS NOT NULL")
+    known = texts.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     share = known.groupBy("lang").agg(F.count("*").alias("texts"))
-    sizes = {r["lang"]: r["texts"] for r in share.orderBy(F.desc("texts"), "lang").limit(64).collect()}
-    if not sizes:
-        return LanguageFilters([], np.zeros(SLOTS, np.uint64), np.zeros(0))
-    chance = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
+    languages = sorted(r["lang"] for r in share.collect())
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    if not languages:
+        return LanguageFilters([], slots, np.zeros(0))
     draw = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     counts = materialise(
-        known.where(F.col("lang").isin(list(sizes))).where(draw < chance[F.col("lang")]).select("lang", "text")
+        known.join(F.broadcast(share), "lang").where(draw < sample / F.col("texts")).select("lang", "text")
         .mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    least = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, COMMON * n)]) if totals else F.lit(None)
-    common = counts.where(F.col("n") >= least[F.col("lang")]).collect() if totals else []
-    languages, slots = sorted(sizes), np.zeros(SLOTS, np.uint64)
-    for bit, lang in enumerate(languages):
-        own = np.array([r["gram"] for r in common if r["lang"] == lang], np.int64).view(np.uint64)
-        for places in _places(own):
-            slots[places] |= np.uint64(1 << bit)
-    filled = np.array([((slots >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(languages))])
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= COMMON * F.col("total"))
+    numbers = {lang: k for k, lang in enumerate(languages)}
+    for lang, grams in common.groupBy("lang").agg(F.collect_list("gram")).collect():
+        row, bit = divmod(numbers[lang], 64)
+        for places in _places(np.array(grams, np.int64).view(np.uint64)):
+            slots[row, places] |= np.uint64(1 << bit)
+    filled = np.array([((slots[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).mean() for k in range(len(languages))])
     return LanguageFilters(languages, slots, filled ** PROBES)
 
 
@@ -115,9 +118,11 @@ def score_text(filters: LanguageFilters, text: bytes) -> np.ndarray:
     hits, total = np.zeros(len(filters.languages)), 0
     for at in range(0, max(1, len(text)), SLICE):
         grams = ngrams(text[at:at + SLICE])
-        found = np.bitwise_and.reduce([filters.slots[p] for p in _places(grams)])
-        for bit in range(len(hits)):
-            hits[bit] += np.count_nonzero(found & np.uint64(1 << bit))
+        places = _places(grams)
+        for row, slots in enumerate(filters.slots):
+            found = np.bitwise_and.reduce([slots[p] for p in places])
+            for k in range(64 * row, min(64 * row + 64, len(hits))):
+                hits[k] += np.count_nonzero(found & np.uint64(1 << k % 64))
         total += len(grams)
     return np.clip((hits / max(total, 1) - filters.false_rate) / (1 - filters.false_rate), 0, 1)
 
@@ -137,7 +142,7 @@ def predict(filters: LanguageFilters, text: bytes | None) -> tuple[str, float]:
 
 def _predicted(texts: DataFrame, filters: LanguageFilters, known_only: bool) -> DataFrame:
     """``texts`` with ``lang_pred`` and ``score`` behind its columns."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)  # SLOTS words, whatever the corpus
+    shared = texts.sparkSession.sparkContext.broadcast(filters)  # SLOTS words for each 64 languages, whatever the corpus
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,6 +32,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_more_than_64_languages(spark):
+    rng = random.Random(4)
+    sounds = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(5)] for k in range(130)}
+    rows = [(9 * k + j, " ".join("".join(rng.choices(parts, k=2)) for _ in range(40)), lang)
+            for k, (lang, parts) in enumerate(sounds.items()) for j in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, language_id.learn_filters(docs)).collect()}
+    assert found == {doc: lang for doc, _, lang in rows}
+
+
 def test_texts_without_letters_have_no_language(spark):
     schema = "doc_id long, text string, lang string"
     docs = spark.createDataFrame([(k, t, "aa") for k, t in enumerate(ODD_TEXTS)], schema)
