@@ -61,11 +61,19 @@ NAMES = {
 #: Elements of Creative Commons licences, and their versions.
 CC_ELEMENTS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+CC_WORDS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:s|atives?)(?: works?)?"}
 
 #: Sentences of licence texts and notices: label, keyword, pattern.
 SENTENCES = (
     ("mit", "granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("boost", "granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    # "mit" is also a German word, so it needs a neighbour that tells of a licence.
+    ("mit", "mit", r"license identifier mit|licen[cs]ed under (?:the )?mit|mit (?:or|and) apache"
+                   r"|(?:0|clause|later|only|isc|zlib|unlicense) (?:or|and) mit"),
+    *((label, "identifier", f"license identifier {name}") for label, name in (
+        ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"), ("postgresql", "postgresql"), ("ms-pl", "ms pl"),
+        ("ms-rl", "ms rl"), ("epl-1.0", "epl 1 0"), ("epl-2.0", "epl 2 0"), ("boost-1.0", "bsl 1 0"), ("ofl-1.1", "ofl 1 1"),
+        ("artistic-2.0", "artistic 2 0"), ("osl-3.0", "osl 3 0"), ("afl-3.0", "afl 3 0"), ("psf-2", "psf 2 0"))),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
     ("bsd", "contributors", r"neither the name of (?:[^ ]+ ){1,12}nor the names of its contributors"),
@@ -79,7 +87,8 @@ SENTENCES = (
     ("proprietary", "proprietary", r"confidential and proprietary|proprietary and confidential"),
     ("proprietary", "unauthorized", r"unauthorized (?:copying|reproduction|distribution|use) (?:of|is)"),
     ("proprietary", "permission", r"may not be (?:copied|reproduced|distributed) without (?:[^ ]+ ){0,3}permission"),
-    ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
+    ("copyright", "copyright", r"copyright (?:c |© ?)?(?:19|20)\d\d"),
+    ("copyright", "©", r"© (?:19|20)\d\d"),
 )
 
 CONFIDENCE = (1.0, 0.9, 0.7, 0.5)  # by priority; the last is that of a phrase alone
@@ -104,8 +113,16 @@ def rules() -> tuple[Rule, ...]:
              for label, (names, versions) in NAMES.items() for name in names]
     named += [("cc-" + part.replace(" ", "-"), word, f"{before}{part}", CC_VERSIONS)
               for part in CC_ELEMENTS for word, before in (("cc", "cc "), ("creative", "creative commons "))]
+    named += [("cc-" + part.replace(" ", "-"), "creative",
+               " ".join(["creative commons", *(CC_WORDS[x] for x in part.split())]) + "(?: licen[cs]e)?", CC_VERSIONS)
+              for part in CC_ELEMENTS]
+    # "GPLv2" is one word, and so is the start of "LGPLv2.1".
+    joined = [(f"{label}-{v.replace(' ', '.')}", f"{name}{mark}{v}") for label, (names, versions) in NAMES.items()
+              for name in names if " " not in name for v in versions for mark in ("v", "")]
     return (*(rule(f"{label}-{v.replace(' ', '.')}", word, 0, rf"{name}(?: version| v)? v?{v}")
               for label, word, name, versions in named for v in versions),
+            *(rule(label, name.split()[0], 0, name) for label, name in joined),
+            *(rule(f"apache-{v.replace(' ', '.')}", "apache", 0, rf"apache(?: version| v)? v?{v}") for v in ("1 0", "1 1", "2 0")),
             *(rule(label, word, 1, pattern) for label, word, pattern in SENTENCES),
             *(rule(label, word, 2, name) for label, word, name, _ in named))
 

@@ -153,6 +153,19 @@ def test_license_phrases_and_names(spark):
     assert labels[6] == ("mit",) and labels[3] == labels[7] == ("",) and labels[2] == ("gpl,gpl-3",)
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Creative Commons Attribution 4.0 International License", {"cc-by-4.0"}),
+    ("Creative Commons Attribution-ShareAlike License", {"cc-by-sa"}),
+    ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", {"cc-by-nc-nd-3.0"}),
+    ("under GPLv2 or GPLv3", {"gpl-2", "gpl-3"}), ("LGPLv2.1+", {"lgpl-2.1"}),
+    ("SPDX-License-Identifier: Apache-2.0", {"apache-2.0"}), ("SPDX-License-Identifier: MIT", {"mit"}),
+    ("Apache-2.0 OR MIT", {"apache-2.0", "mit"}), ("SPDX-License-Identifier: ISC", {"isc"}), ("Kaffee mit Milch", set()),
+    ("Copyright © 2020 Example", {"copyright"}), ("Copyright ©2020 Example", {"copyright"}), ("© 2020 Example", {"copyright"}),
+])
+def test_common_license_forms(text, labels):
+    assert {f.label for f in license_scan.detect(license_scan.WORD.findall(text.encode().lower()))} == labels
+
+
 def test_contained_detections_are_suppressed():
     found = license_scan.detect(b"gnu lesser general public license version 2 1 applies".split())
     assert [(f.label, f.first, f.last) for f in found] == [("lgpl-2.1", 1, 7)]
