@@ -163,8 +163,13 @@ def identify(texts: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(texts: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """The rows of ``texts`` whose language can be told, with it in ``lang``; other columns stay as they are."""
-    rows = _predicted(texts, filters, known_only=True)
+    """The rows of ``texts`` whose language can be told, with it in ``lang``; other columns stay as they are.
+
+    A text in which no filter finds anything keeps the language that it came with, and is left out if it has none.
+    """
+    given = F.col("lang") if "lang" in texts.columns else F.lit(None)
+    told = F.when(F.col("__score") > 0, F.col("__lang")).otherwise(given)
+    rows = _predicted(texts, filters, known_only=True).withColumn("__lang", told).where("__lang IS NOT NULL")
     return rows.select(*[F.col("__lang").alias(c) if c == "lang" else F.col(c) for c in texts.columns])
 
 

@@ -54,6 +54,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, none).collect()} == {"und"}
 
 
+def test_texts_unlike_all_learned_ones_keep_their_language(spark):
+    schema = "doc_id long, text string, lang string"
+    learned = language_id.learn_filters(spark.createDataFrame([(1, "kalo mitu", "aa"), (2, "schung eitver", "bb")], schema))
+    docs = spark.createDataFrame([(3, "中文", "zz"), (4, "中文", None), (5, "kalo mitu", "zz")], schema)
+    assert {r["doc_id"]: r["lang"] for r in language_id.keep_identified(docs, learned).collect()} == {3: "zz", 5: "aa"}
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     texts = [(k, sentence(rng, "aa", 50) if k % 4 else " | ".join(["!!! $$$"] * 30) + sentence(rng, "aa", 9)) for k in range(400)]
