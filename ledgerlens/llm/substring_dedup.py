@@ -1,8 +1,8 @@
 """Removal of passages that already stand earlier in the corpus.
 
-Relative Lempel-Ziv parsing: the corpus is cut into reference blocks, the
-phrases of every block are indexed, and each document is factored greedily
-against that index.  A factor is a longest run of words in which each phrase
+The corpus is cut into blocks, the phrases of every block are indexed, and
+each document's phrases are looked up in that index.  Overlapping hits are
+merged into factors: a factor is a longest run of words in which each phrase
 of ``phrase_words`` words also starts at an earlier place, in a document with
 a smaller id or further up in the same one.  Phrases that cross the boundary
 of two factors are looked up like all others, so no repeat is lost where one
