@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     decontamination,
+    exact_dedup,
     language_id,
     license_scan,
     mixing,
@@ -98,3 +100,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.quality_scores(_table(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= GOOD_TEXT).cast("int").alias("predicted"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy that stays of every document's text; all documents are read anew, as their files may have changed."""
+    return exact_dedup.exact_duplicates(spark, table_path(folder, "documents"), job_table_path(spark, folder, f"copies-{uuid4().hex}"))

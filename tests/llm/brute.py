@@ -6,6 +6,8 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 RUN = re.compile(r"[^\x20\x09-\x0D]+")
@@ -103,3 +105,70 @@ def top_matches(vectors, k=20, every=20):
             scores = [(-sum(a * b for a, b in zip(rows[q], v, strict=False)), i) for i, v in rows.items() if i != q]
             out[q] = [(i, -s) for s, i in sorted(scores)[:k]]
     return out
+
+
+def repair(turns):
+    """(gaps, blank, duplicate, truncated, illegal, cost, audit, repaired_sha256) of one conversation.
+
+    ``turns`` holds (turn, role, text) in order, without null roles and texts.
+    """
+    numbers = {t for t, _, _ in turns if t is not None}
+    faults, seen = [], set()
+    for _, role, text in turns:
+        last = re.sub(r"[\x20\x09-\x0D]", "", text)[-1:]
+        faults.append("blank" if not last else "duplicate" if (role, text) in seen else "truncated" if last not in ".!?" else "")
+        seen.add((role, text))
+    initials = [role[:1] for _, role, _ in turns]
+
+    @cache
+    def best(k, last, inserted=0):
+        due = "a" if last == "u" else "u"
+        options = [(0, "")] if k == len(turns) and last in ("", "a") else []
+
+        def add(price, name, *place):
+            cost, rest = best(*place)
+            options.append((cost + price, name + rest))
+
+        if inserted < 2:
+            add(3, "I", k, due, inserted + 1)
+        if k < len(turns):
+            add(4, "D", k + 1, last)
+            if faults[k] not in ("blank", "duplicate"):
+                extra = 3 * (faults[k] == "truncated")
+                if initials[k] and last + initials[k] in ("s", "u", "su", "ua", "au"):
+                    add(extra, "K", k + 1, initials[k])
+                add(extra + 3, "R", k + 1, due)
+        return min(options, default=(math.inf, ""))
+
+    cost, audit = best(0, "")
+    lines, rows = [], iter(turns)
+    for edit in audit:
+        _, role, text = (None, "", "") if edit == "I" else next(rows)
+        if edit in "IR":
+            role = "assistant" if lines and lines[-1].startswith("u") else "user"
+        if edit != "D":
+            lines.append(f"{role}:{text}")
+    return (max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0, *(faults.count(f) for f in ("blank", "duplicate", "truncated")),
+            sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials)), cost, audit, sha("\n".join(lines)))
+
+
+def hard_negatives(vectors, is_anchor):
+    """Rows (anchor, positive, rank, negative, positive score, negative score) from (id, label, vector)."""
+    rows = {i: (label, [math.floor(256 * float(x)) for x in v]) for i, label, v in vectors
+            if label is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    out = set()
+    for anchor, (label, own) in rows.items():
+        if is_anchor(anchor):
+            scores = sorted((-sum(a * b for a, b in zip(own, v, strict=False)), i) for i, (_, v) in rows.items() if i != anchor)
+            for best, positive in [x for x in scores if rows[x[1]][0] == label][:5]:
+                fits = [(s, i) for s, i in scores if rows[i][0] != label and -30 * best <= -100 * s <= -90 * best]
+                out |= {(anchor, positive, k, i, -best, -s) for k, (s, i) in enumerate(fits[:10], 1)}
+    return out
+
+
+def copies(docs):
+    """Sorted rows (doc_id, keep_id, group_size, kept, text_sha256); ids are unique."""
+    groups: dict = {}
+    for doc, text in docs:
+        groups.setdefault(text or "", []).append(doc)
+    return sorted((d, max(own), len(own), d == max(own), sha(text)) for text, own in groups.items() for d in own)
