@@ -22,7 +22,12 @@ from ledgerlens.session import materialise
 from ledgerlens.sources.tables import stream_location
 
 BATCH_BYTES = 1 << 40  # input of one step of the stream
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PART_TEXTS = 1_000_000  # documents in the first run for each part of the state; a state keeps its number of parts
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else every part reserves megabytes of disk
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 FREQUENT = 1000  # a digest is frequent if it has more than a thousandth of all documents, so there are fewer than this
 
 Normalise = Callable[[Column], Column]
@@ -48,9 +53,11 @@ def follow_copies(spark: SparkSession, path: str, state: str, normalise: Normali
     Files must not change once they have been read.
     """
     folder, name = stream_location(spark, path)
-    own = spark.newSession()  # the state store is chosen for this stream only
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
-    reader = own.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", BATCH_BYTES)
+    docs = spark.read.parquet(path)
+    own = spark.newSession()  # with settings for this stream only
+    for key, value in {**STORE, "spark.sql.shuffle.partitions": str(max(8, docs.count() // PART_TEXTS))}.items():
+        own.conf.set(key, value)
+    reader = own.readStream.schema(docs.schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     entries = (_digested(reader.parquet(folder), normalise)
