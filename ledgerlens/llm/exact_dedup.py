@@ -86,12 +86,12 @@ def exact_duplicates(spark: SparkSession, path: str, state: str, normalise: Norm
     entries = materialise(follow_copies(spark, path, state, normalise))
     docs = _digested(spark.read.parquet(path), normalise)
     texts = docs.groupBy("digest", "text").agg(F.count("*").alias("copies"), F.max("copy").alias("kept"))
-    # Texts that are not the one at the stored place although they have its digest.
-    other = materialise(texts.join(entries.select("digest", F.col("kept").alias("stored")), "digest").where("kept != stored"))
+    # Digests with a text that is not the one at the stored place.
+    shared = materialise(texts.select("digest", "kept").join(entries.select("digest", F.col("kept").alias("stored")), "digest")
+                         .where("kept != stored").select("digest").distinct())
     rows = materialise(docs.select("copy", "digest"))
     found = _joined(rows, entries)
-    if not other.isEmpty():
-        shared = other.select("digest").distinct()
+    if not shared.isEmpty():
         apart = docs.join(shared, "digest").join(texts.join(shared, "digest"), ["digest", "text"])
         found = found.join(shared, "digest", "left_anti").unionByName(apart.select(found.columns))
     return found.select("copy.doc_id", F.col("kept.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
