@@ -9,16 +9,20 @@ lost executor replays one step, not the chain.
 
 The wallet x day grid is kept as a table that ``cohort_retention``,
 ``holder_growth`` and ``repeat_buyers`` share; it is built anew when a file
-of its source tables has changed.
+of its source tables or the code that computes it has changed.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+from types import ModuleType
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import lookups, timeseries, units
 from ledgerlens.functions.lookups import labelled_address, product_address
 from ledgerlens.operators import performance, wallets
 from ledgerlens.plans import defaults as D
@@ -30,6 +34,7 @@ from ledgerlens.sources import Tables
 
 GRID_TABLE = "daily_wallet_balance"
 GRID_SOURCES = ("token_transfers", "pool_logs", "chain_txs", "address_labels", "products")
+GRID_RULES = (wallets, lookups, timeseries, units, D)  # modules that decide what the grid holds
 RETENTION_TABLE = "cohort_retention"
 
 
@@ -48,17 +53,22 @@ def grid_frame(t: Tables, spine_start: str = D.COHORT_SPINE_START, as_of: str =
     return wallets.daily_wallet_balance(exposure, wallets.wallet_cohorts(exposure), spine_start, as_of)
 
 
+def rules_version(modules: tuple[ModuleType, ...] = GRID_RULES) -> str:
+    """A digest of the modules' source: any correction of the rules gives another one."""
+    return hashlib.sha256("".join(map(inspect.getsource, modules)).encode()).hexdigest()[:16]
+
+
 def kept_grid(t: Tables, spine_start: str = D.COHORT_SPINE_START, as_of: str = D.AS_OF_DATE) -> DataFrame:
-    """The wallet x day grid as a table, built once for each state of its source files.
+    """The wallet x day grid as a table, built once for each state of its source files and rules.
 
-    A record, named by the files' names, sizes and times, tells where the grid
-    lies.  It is written last, and no grid is ever overwritten, so a stopped
+    A record, named by the rules' version and the files' names, sizes and
+    times, tells where the grid lies.  It is written last, and no grid is ever overwritten, so a stopped
     run leaves nothing half-done and jobs may run side by side.
     """
     files, digest = parquet_files(t.spark, [t.path(name) for name in GRID_SOURCES]).agg(
         F.count("*"), F.sum(F.xxhash64(*FILE_KEY).cast("decimal(20,0)"))).first()
     home = job_table_path(t.spark, t.root, GRID_TABLE)
-    record = f"{home}/records/{spine_start}_{as_of}_{files}_{digest}"
+    record = f"{home}/records/{spine_start}_{as_of}_{files}_{digest}_{rules_version()}"
     known = read_if_exists(t.spark, record)
     row = None if known is None else known.first()
     if row is not None:

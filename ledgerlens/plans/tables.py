@@ -3,6 +3,8 @@
 All jobs are idempotent: a rerun on the same input leaves the same table,
 and a run that stopped half-way is completed by the next run.
 
+* Transfer rows are stored once, in a table that all jobs over transfers load
+  and read.
 * New rows are appended only after an anti join against the target's rows
   of the days they touch, so a replayed or repeated append adds nothing.
 * Partition rewrites (``mode("overwrite")`` with dynamic partition
@@ -13,6 +15,7 @@ and a run that stopped half-way is completed by the next run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +61,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partitio
     full = T.StructType(schema.fields + [T.StructField(partition_col, T.DateType(), True)])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE:
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -127,37 +132,45 @@ def record_files(files: DataFrame, log_path: str) -> None:
     files.write.mode("append").parquet(log_path)
 
 
-def ingest_transfers(spark: SparkSession, source: str, target: str, quarantine: str,
-                     log_path: str | None = None) -> DataFrame:
-    """Load transfer logs into a day-partitioned table, quarantining undecoded rows.
+def load_transfers(spark: SparkSession, source: str | list[str], target: str) -> None:
+    """Append the transfer logs of new files to the day-partitioned row table ``target``.
+
+    Only source files not yet in the processed-file log (``<target>_files``)
+    are read, so a run costs the new files, not the whole history.  Each new
+    file must match the declared schema exactly.  Every distinct row is kept
+    once; the anti join also covers a run that stopped before it logged its
+    files, and logs repeated across files.  Rows whose value is NULL are also
+    listed in ``<target>_quarantine`` with a reason.
 
-    Only source files not yet in the processed-file log (``log_path``,
-    default ``<target>_files``) are read, so a run costs the new files,
-    not the whole history.  Each new file must match the declared schema
-    exactly.  Rows whose value is NULL go to ``quarantine`` with a reason;
-    all other distinct rows are appended to ``target`` unless already
-    there (the anti join also covers a run that stopped before it logged
-    its files, and logs repeated across files).
+    All jobs over transfers load their files into one such table, whichever
+    comes first; only one of them may load at a time.
     """
     ensure_utc(spark)
-    log_path = log_path or f"{target.rstrip('/')}_files"
-    new = materialise(unprocessed_files(spark, source, log_path))
+    new = materialise(unprocessed_files(spark, source, f"{target}_files"))
     if new_files := sorted(r["file"] for r in new.collect()):
         rows = (read_checked(spark, new_files, SCHEMAS["token_transfers"])
                 .withColumn("day", F.to_date("evt_block_time")))
         bad = rows.filter(F.col("value").isNull()).withColumn("reason", F.lit(BAD_VALUE))
-        append_new_rows(spark, bad, quarantine, TRANSFER_COLUMNS + ["reason"])
-        append_new_rows(spark, rows.filter(F.col("value").isNotNull()), target, TRANSFER_COLUMNS)
-        record_files(new, log_path)
-    return read_or_empty(spark, target, SCHEMAS["token_transfers"]).select(*TRANSFER_COLUMNS, "day")
+        append_new_rows(spark, bad, f"{target}_quarantine", TRANSFER_COLUMNS + ["reason"])
+        append_new_rows(spark, rows, target, TRANSFER_COLUMNS)
+        record_files(new, f"{target}_files")
+
+
+def transfer_table(spark: SparkSession, root: str) -> str:
+    """Path of the one row table that all jobs over the transfers of ``root`` share."""
+    return job_table_path(spark, root, "transfers")
+
+
+def ingest_transfers(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load transfer logs into the row table ``target``; return its rows with a decoded value."""
+    load_transfers(spark, source, target)
+    rows = read_or_empty(spark, target, SCHEMAS["token_transfers"])
+    return rows.filter(F.col("value").isNotNull()).select(*TRANSFER_COLUMNS, "day")
 
 
 def transfers_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the transfer logs of ``root`` into its clean day-partitioned table."""
-    return ingest_transfers(spark, table_path(root, "token_transfers"),
-                            job_table_path(spark, root, "transfers_clean"),
-                            job_table_path(spark, root, "transfers_quarantine"),
-                            job_table_path(spark, root, "transfers_clean_files"))
+    return ingest_transfers(spark, table_path(root, "token_transfers"), transfer_table(spark, root))
 
 
 def daily_transfer_totals(rows: DataFrame) -> DataFrame:
@@ -176,32 +189,34 @@ def daily_transfer_totals(rows: DataFrame) -> DataFrame:
     return out
 
 
-def update_daily_transfer_totals(spark: SparkSession, files: list[str], state: str, target: str) -> DataFrame:
+def update_daily_transfer_totals(spark: SparkSession, files: list[str], rows_table: str, target: str) -> DataFrame:
     """Fold new transfer files into per-day totals, rewriting only the days they touch.
 
-    ``state`` keeps the processed-file log and the distinct rows seen so far
-    (day-partitioned); ``target`` holds the totals, partitioned by day.
+    The files' rows are loaded into ``rows_table``, unless another job did so.
+    ``target`` holds the totals, partitioned by day, and ``<target>_files`` names
+    the files that they include.
     """
     ensure_utc(spark)
-    log_path, store = f"{state}/processed_files", f"{state}/rows"
-    new = materialise(unprocessed_files(spark, files, log_path))
+    new = materialise(unprocessed_files(spark, files, f"{target}_files"))
     if new_files := sorted(r["file"] for r in new.collect()):
-        rows = read_table_files(spark, new_files).withColumn("day", F.to_date("evt_block_time"))
-        append_new_rows(spark, rows, store, TRANSFER_COLUMNS)
-        stored = in_partitions_of(spark.read.parquet(store), rows)
-        write_by_day(daily_transfer_totals(stored), target, "overwrite")
-        record_files(new, log_path)
+        load_transfers(spark, new_files, rows_table)
+        rewrite_days(spark, new_files, rows_table, daily_transfer_totals, target)
+        record_files(new, f"{target}_files")
     return spark.read.parquet(target).select("token", "day", "transfers", "volume", "null_values", "senders")
 
 
-def read_table_files(spark: SparkSession, files: list[str]) -> DataFrame:
-    return spark.read.schema(SCHEMAS["token_transfers"]).parquet(*files)
+def rewrite_days(spark: SparkSession, files: list[str], rows_table: str, totals: Callable[[DataFrame], DataFrame],
+                 target: str) -> None:
+    """Compute ``totals`` anew for the days that ``files`` touch, and replace those partitions of ``target``."""
+    days = (spark.read.schema(SCHEMAS["token_transfers"]).parquet(*files)
+            .select(F.to_date("evt_block_time").alias("day")))
+    write_by_day(totals(in_partitions_of(spark.read.parquet(rows_table), days)), target, "overwrite")
 
 
 def transfers_daily_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Keep per-token daily transfer totals current with the files of ``root``."""
     files = sorted(read_table(spark, root, "token_transfers").inputFiles())
-    return update_daily_transfer_totals(spark, files, job_table_path(spark, root, "transfers_daily_state"),
+    return update_daily_transfer_totals(spark, files, transfer_table(spark, root),
                                         job_table_path(spark, root, "transfers_daily"))
 
 

@@ -1,13 +1,13 @@
 """Streaming jobs over the transfer log: de-duplicated ingest and hourly totals.
 
-Both jobs read the transfer files as a stream with the declared schema and
-process micro-batches with ``foreachBatch``.  Exactly-once output comes
-from idempotent batch writes rather than from unbounded streaming state:
-
-* rows are appended to a day-partitioned row table only after an anti join
-  against that table's partitions of the batch's days, so logs delivered
-  twice -- in one batch or in different batches, however late -- are kept
-  once, and a batch replayed after a restart adds nothing;
+Both jobs follow the transfer files as a stream and process micro-batches
+with ``foreachBatch``.  Exactly-once output comes from idempotent batch
+writes rather than from unbounded streaming state:
+
+* a batch's files are loaded into the day-partitioned row table that all
+  jobs over transfers share, so logs delivered twice -- in one batch or in
+  different batches, however late -- are kept once, and a batch replayed
+  after a restart, or loaded by another job before, adds nothing;
 * hourly totals are recomputed from the row table for the days a batch
   touches and those day partitions are overwritten.
 
@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.units import exact_sum
 from ledgerlens.plans.storage import job_table_path
-from ledgerlens.plans.tables import TRANSFER_COLUMNS, append_new_rows, in_partitions_of, write_by_day
+from ledgerlens.plans.tables import TRANSFER_COLUMNS, load_transfers, rewrite_days, transfer_table
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources import SCHEMAS, read_stream, table_path
 
 
-def transfer_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """The transfer files under ``source`` as a stream with the declared schema."""
-    return (read_stream(spark, source, SCHEMAS["token_transfers"], max_files_per_trigger)
-            .withColumn("day", F.to_date("evt_block_time")))
+def transfer_files(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """The transfer files under ``source`` as a stream; a batch names the file of each of its rows."""
+    stream = read_stream(spark, source, SCHEMAS["token_transfers"], max_files_per_trigger)
+    return stream.select(F.col("_metadata.file_path").alias("file"))
+
+
+def files_of(batch: DataFrame) -> list[str]:
+    """The files of a micro-batch, at most as many as the stream takes at a time."""
+    return sorted(r["file"] for r in batch.distinct().collect())
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -45,9 +50,9 @@ def ingest_transfer_stream(spark: SparkSession, source: str, target: str, checkp
     ensure_utc(spark)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        append_new_rows(batch.sparkSession, batch, target, TRANSFER_COLUMNS)
+        load_transfers(batch.sparkSession, files_of(batch), target)
 
-    run_available(transfer_stream(spark, source), handle, checkpoint, "transfers_stream_ingest")
+    run_available(transfer_files(spark, source), handle, checkpoint, "transfers_stream_ingest")
     return spark.read.parquet(target).select(*TRANSFER_COLUMNS, "day")
 
 
@@ -70,24 +75,22 @@ def hourly_transfer_stream(spark: SparkSession, source: str, rows_table: str, ta
     ensure_utc(spark)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        session = batch.sparkSession
-        append_new_rows(session, batch, rows_table, TRANSFER_COLUMNS)
-        stored = in_partitions_of(session.read.parquet(rows_table), batch)
-        write_by_day(hourly_totals(stored), target, "overwrite")
+        session, files = batch.sparkSession, files_of(batch)
+        load_transfers(session, files, rows_table)
+        rewrite_days(session, files, rows_table, hourly_totals, target)
 
-    run_available(transfer_stream(spark, source), handle, checkpoint, "transfers_hourly_stream")
+    run_available(transfer_files(spark, source), handle, checkpoint, "transfers_hourly_stream")
     return spark.read.parquet(target).select("token", "hour", "transfers", "volume", "senders")
 
 
 def transfers_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the transfer logs of ``root`` into its de-duplicated day-partitioned table."""
-    base = job_table_path(spark, root, "transfers_stream")
-    return ingest_transfer_stream(spark, table_path(root, "token_transfers"), f"{base}/rows",
-                                  f"{base}/_checkpoint")
+    return ingest_transfer_stream(spark, table_path(root, "token_transfers"), transfer_table(spark, root),
+                                  job_table_path(spark, root, "transfers_stream_checkpoint"))
 
 
 def transfers_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the transfer logs of ``root`` into hourly per-token totals."""
     base = job_table_path(spark, root, "transfers_hourly")
-    return hourly_transfer_stream(spark, table_path(root, "token_transfers"), f"{base}/rows", f"{base}/totals",
-                                  f"{base}/_checkpoint")
+    return hourly_transfer_stream(spark, table_path(root, "token_transfers"), transfer_table(spark, root),
+                                  f"{base}/totals", f"{base}/_checkpoint")

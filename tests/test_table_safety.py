@@ -28,11 +28,11 @@ def transfer_rows(spark, count, day=1):
 def test_one_bad_file_beside_a_good_one_fails_the_ingest(spark, scratch_dir, broken):
     source, target = f"{scratch_dir}/in.parquet", f"{scratch_dir}/clean"
     transfer_rows(spark, 5).write.parquet(source)
-    assert tables.ingest_transfers(spark, source, target, f"{scratch_dir}/bad").count() == 5
+    assert tables.ingest_transfers(spark, source, target).count() == 5
     log = spark.read.parquet(f"{target}_files").count()
     broken(transfer_rows(spark, 9)).write.mode("append").parquet(source)
     with pytest.raises(SchemaMismatch):
-        tables.ingest_transfers(spark, source, target, f"{scratch_dir}/bad")
+        tables.ingest_transfers(spark, source, target)
     assert spark.read.parquet(target).count() == 5 and spark.read.parquet(f"{target}_files").count() == log
 
 

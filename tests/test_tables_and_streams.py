@@ -40,15 +40,15 @@ def as_set(df, cols):
 
 def test_transfers_ingest_reruns_and_quarantine(spark, table_root, scratch_dir):
     source = table_path(table_root, "token_transfers")
-    target, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/bad"
-    first = jobs.ingest_transfers(spark, source, target, quarantine)
+    target = f"{scratch_dir}/clean"
+    first = jobs.ingest_transfers(spark, source, target)
     n = first.count()
-    again = jobs.ingest_transfers(spark, source, target, quarantine)
+    again = jobs.ingest_transfers(spark, source, target)
     assert again.count() == n
     raw = read_table(spark, table_root, "token_transfers")
     good = raw.filter(F.col("value").isNotNull()).dropDuplicates()
     assert n == good.count()
-    bad = spark.read.parquet(quarantine)
+    bad = spark.read.parquet(f"{target}_quarantine")
     assert bad.count() == raw.filter(F.col("value").isNull()).dropDuplicates().count()
     assert bad.select("reason").distinct().count() == 1
     cols = jobs.TRANSFER_COLUMNS
@@ -60,10 +60,10 @@ def test_transfers_ingest_rejects_wrong_schema(spark, sf001, scratch_dir):
     raw = read_table(spark, sf001, "token_transfers")
     raw.withColumn("value", F.col("value").cast("string")).write.parquet(f"{scratch_dir}/src")
     with pytest.raises(SchemaMismatch):
-        jobs.ingest_transfers(spark, f"{scratch_dir}/src", f"{scratch_dir}/t", f"{scratch_dir}/q")
+        jobs.ingest_transfers(spark, f"{scratch_dir}/src", f"{scratch_dir}/t")
     raw.drop("evt_index").write.parquet(f"{scratch_dir}/src2")
     with pytest.raises(SchemaMismatch):
-        jobs.ingest_transfers(spark, f"{scratch_dir}/src2", f"{scratch_dir}/t2", f"{scratch_dir}/q2")
+        jobs.ingest_transfers(spark, f"{scratch_dir}/src2", f"{scratch_dir}/t2")
 
 
 def test_daily_incremental_equals_full_recompute(spark, table_root, scratch_dir):
@@ -162,11 +162,11 @@ def test_transfers_ingest_reads_only_new_files(spark, table_root, scratch_dir):
     # The source folder receives the early file, then the late file (which repeats early rows).
     source = f"{scratch_dir}/source"
     spark.read.parquet(*first).coalesce(1).write.parquet(source)
-    target, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/bad"
-    jobs.ingest_transfers(spark, source, target, quarantine)
+    target = f"{scratch_dir}/clean"
+    jobs.ingest_transfers(spark, source, target)
     spark.read.parquet(*second).coalesce(1).write.mode("append").parquet(source)
-    result = jobs.ingest_transfers(spark, source, target, quarantine)
-    again = jobs.ingest_transfers(spark, source, target, quarantine)
+    result = jobs.ingest_transfers(spark, source, target)
+    again = jobs.ingest_transfers(spark, source, target)
     cols = jobs.TRANSFER_COLUMNS
     good = rows.filter(F.col("value").isNotNull()).dropDuplicates()
     assert result.count() == good.count() == again.count()
@@ -189,3 +189,24 @@ def test_balances_upsert_on_tables_equals_brute_force(spark, table_root, scratch
     got = {(r.day, bytes(r.wallet_address), bytes(r.token_address)): (r.amount_raw, r.amount) for r in out.collect()}
     assert out.count() == len(got) == len(best)
     assert got == {k: v for k, (_, v) in best.items()}
+
+
+def test_all_transfer_jobs_store_rows_once(spark, table_root, scratch_dir):
+    rows, first, second = split_transfers(spark, table_root, scratch_dir)
+    source, target = f"{scratch_dir}/incoming", f"{scratch_dir}/transfers"
+    hourly = (target, f"{scratch_dir}/hourly", f"{scratch_dir}/hourly_checkpoint")
+    spark.read.parquet(*first).coalesce(1).write.parquet(source)
+    jobs.ingest_transfers(spark, source, target)
+    transfers_stream.hourly_transfer_stream(spark, source, *hourly)
+    spark.read.parquet(*second).coalesce(1).write.mode("append").parquet(source)
+    # The later file is loaded by another job than the first one; every job's own result must take it in.
+    files = spark.read.parquet(source).inputFiles()
+    daily = jobs.update_daily_transfer_totals(spark, files, target, f"{scratch_dir}/daily")
+    totals = transfers_stream.hourly_transfer_stream(spark, source, *hourly)
+    stream = transfers_stream.ingest_transfer_stream(spark, source, target, f"{scratch_dir}/checkpoint")
+    clean = jobs.ingest_transfers(spark, source, target)
+    distinct = rows.dropDuplicates()
+    count = distinct.count()
+    assert spark.read.parquet(target).count() == stream.count() == count
+    assert clean.count() == distinct.filter(F.col("value").isNotNull()).count()
+    assert daily.agg(F.sum("transfers")).first()[0] == totals.agg(F.sum("transfers")).first()[0] == count

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import inspect
 import shutil
 
 import pyarrow.parquet as pq
@@ -118,9 +119,20 @@ def test_holding_periods_equal_brute_force(spark):
         assert r.peak_amount == pytest.approx(max(vs))
 
 
+def test_a_correction_of_the_rules_gives_a_new_grid(spark, sf001, monkeypatch):
+    tables = Tables(spark, sf001)
+    first = cohorts.kept_grid(tables)
+    assert cohorts.kept_grid(tables).inputFiles() == first.inputFiles()
+    corrected = inspect.getsource(cohorts.wallets).replace("0.01", "0.02")
+    monkeypatch.setattr(cohorts.inspect, "getsource", lambda module: corrected if module is cohorts.wallets else "")
+    later = cohorts.kept_grid(tables)
+    assert set(later.inputFiles()).isdisjoint(first.inputFiles())
+    assert later.count() == first.count()
+
+
 def test_grid_is_shared_until_a_source_changes(spark, sf001, scratch_dir):
     for name in cohorts.GRID_SOURCES:
-        shutil.copy(f"{sf001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
     tables = Tables(spark, scratch_dir)
     first = cohorts.kept_grid(tables)
     assert cohorts.kept_grid(tables).inputFiles() == first.inputFiles()
