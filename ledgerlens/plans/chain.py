@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.functions.lookups import product_address
-from ledgerlens.operators import audit, balances, prices, registry, transfers
+from ledgerlens.functions.lookups import normalised_label_type, product_address
+from ledgerlens.operators import audit, balances, prices, registry, tracing, transfers
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.issuance import issuance_daily_view
 from ledgerlens.sources import Tables
@@ -132,3 +133,12 @@ def coheld_tokens(spark: SparkSession, root: str, symbol: str = D.PRODUCT, as_of
     """What else the product's holders hold."""
     t = Tables(spark, root)
     return transfers.coheld_tokens(t.token_transfers, t.address_labels, product_address(t.products, symbol), as_of)
+
+
+def fund_trace(spark: SparkSession, root: str, symbol: str = D.PRODUCT, sources: DataFrame | None = None) -> DataFrame:
+    """Addresses that product units from ``sources`` (by default all MEV bots of the address book) can have reached."""
+    t = Tables(spark, root)
+    token = product_address(t.products, symbol)
+    if sources is None:
+        sources = t.address_labels.filter(normalised_label_type() == "mev bot").select("address")
+    return tracing.fund_trace(t.token_transfers.filter(F.col("contract_address") == F.lit(token)), t.address_labels, sources)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import lookups, timeseries, units
 from ledgerlens.functions.lookups import labelled_address, product_address
-from ledgerlens.operators import performance, wallets
+from ledgerlens.operators import lots, performance, wallets
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.market import pool_price_feed_view
 from ledgerlens.plans.storage import job_table_path
@@ -140,6 +140,12 @@ def holder_pnl_average_cost(spark: SparkSession, root: str, as_of: str = D.AS_OF
                                                product_address(t.products, D.PRODUCT), as_of)
 
 
+def holder_lots_fifo(spark: SparkSession, root: str, as_of: str = D.AS_OF_TIME) -> DataFrame:
+    """Every disposal of the product with the holder's oldest units that it used up, their cost and gain."""
+    t = Tables(spark, root)
+    return lots.holder_lots_fifo(t.token_transfers, t.wallet_owners, pool_price_feed_view(t), product_address(t.products, D.PRODUCT), as_of)
+
+
 def wallet_holding_periods(spark: SparkSession, root: str, spine_start: str = D.DATA_START,
                            as_of: str = D.AS_OF_DATE) -> DataFrame:
     """First day, exit day, days held and peak balance of every wallet in the product.

@@ -87,3 +87,9 @@ def pool_fee_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily fee revenue of every pool's liquidity providers."""
     t = Tables(spark, root)
     return prices.pool_fee_revenue_daily(t.pool_logs, t.pools, t.minute_prices)
+
+
+def sandwich_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps of a trader just before and just after others' swaps, in every pool."""
+    t = Tables(spark, root)
+    return dex.sandwich_trades(t.pool_logs, t.chain_txs)

@@ -87,9 +87,12 @@ JOBS = {
     "wallet_holding_periods": (cohorts.wallet_holding_periods, ["address"]),
     "nav_all_products_daily": (product.nav_all_products_daily, ["set_address", "day"]),
     "product_risk_return": (product.product_risk_return, ["symbol", "period_days"]),
+    "sandwich_trades": (market.sandwich_trades, None),
     "holder_pnl": (cohorts.holder_pnl, ["address"]),
 }
 
+NONE_GIVEN = {"sandwich_trades"}  # the test tables hold no such rows; made-up ones are compared in test_lots_and_traces
+
 WITH_SQL = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
@@ -102,4 +105,4 @@ def test_job_matches_sql(spark, sf01, name):
     job, key = JOBS[name]
     sql = (SQL_DIR / f"{name}.sql").read_text()
     rows = assert_same(job(spark, sf01), sql, sf01, key, rel=1e-7, abs_tol=1e-7)
-    assert rows > 0
+    assert rows > 0 or name in NONE_GIVEN
