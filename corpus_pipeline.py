@@ -4,6 +4,10 @@ Each stage takes (spark, documents, table folder).  All but the last return
 the columns of ``documents``.  :func:`run` writes every stage's result to the
 shared folder and reads it again, so a lost executor never costs more than
 the stage at work.
+
+Every stage takes rows without an id, repeated rows, null or empty texts, further
+columns and empty tables.  Repeated rows stay or go together, and a row without an
+id is never taken for a near duplicate.
 """
 
 from __future__ import annotations
@@ -30,7 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that stand earlier in the corpus."""
-    return substring_dedup.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = substring_dedup.remove_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +47,7 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents drawn for the mix, with the number of copies to take of each."""
-    drawn = mixing.mixture(docs).where("copies > 0").select("doc_id", "topic", "rate", "copies")
-    return docs.join(drawn, "doc_id")
+    return mixing.draw(docs)
 
 
 STAGES = [

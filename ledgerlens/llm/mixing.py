@@ -8,9 +8,10 @@ of its cell, so the expected tokens of the sample meet the targets.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import materialise
@@ -19,6 +20,7 @@ MARGINS = ("source", "lang", "topic")
 SWEEPS = 20
 TOLERANCE = 1e-3
 SMOOTHING = 0.7
+SALTS = 128  # parts over which the documents of a cell are spread when they get its rate
 
 #: Words that mark a topic, in the order in which topics are tried.
 TOPICS = {
@@ -48,25 +50,49 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = SWEEPS,
 
     ``cells`` has the margins' columns and ``tokens``; a target table has its
     margin's column and ``share``.  Values without a target get weight 0.
-    Stops when no margin is off by more than ``tolerance``, after ``sweeps``
-    sweeps at the latest.
+    Stops when no margin is off by more than ``tolerance``.  Targets that
+    contradict each other never fit; after ``sweeps`` sweeps the weights are taken
+    as they are, with a warning that tells how far they are off.
     """
     now = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for margin, shares in targets.items():
+        now = now.join(shares.select(margin, F.col("share").alias(f"__{margin}")), margin, "left")
+    # Sums over windows, as joins of a table with itself would multiply its estimated size with every sweep.
     for _ in range(sweeps):
-        for margin, shares in targets.items():
-            have = now.groupBy(margin).agg(F.sum("weight").alias("have"))
-            factor = have.join(shares, margin, "left").select(
-                margin, F.when(F.col("have") > 0, F.coalesce("share", F.lit(0.0)) / F.col("have")).otherwise(0.0).alias("factor"))
-            now = now.join(factor, margin).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        for margin in targets:
+            have = F.sum("weight").over(Window.partitionBy(margin))
+            factor = F.when(have > 0, F.coalesce(f"__{margin}", F.lit(0.0)) / have).otherwise(0.0)
+            now = now.withColumn("weight", F.col("weight") * factor)
         now = materialise(now)
-        gaps = [now.groupBy(margin).agg(F.sum("weight").alias("have")).join(shares, margin)
-                .select(F.abs(F.col("have") - F.col("share")).alias("gap")) for margin, shares in targets.items()]
+        gaps = [now.groupBy(margin).agg(F.abs(F.sum("weight") - F.max(f"__{margin}")).alias("gap")).select("gap") for margin in targets]
         off = reduce(DataFrame.union, gaps).agg(F.max("gap")).first()[0]
         if off is None or off <= tolerance:
-            break
+            return now
+    warnings.warn(f"the mix can't meet its targets: a share is off by {off:.4f}", stacklevel=2)
     return now
 
 
+def _cells(docs: DataFrame, topic: Column | None) -> dict[str, Column]:
+    """Margins and tokens of a document, as expressions over its row."""
+    return {**{m: F.coalesce(docs[m], F.lit("")) for m in MARGINS[:2]},
+            "topic": F.coalesce(topic if topic is not None else topic_of(docs["text"]), F.lit("")),
+            "n_tokens": F.coalesce(F.size(F.array_remove(F.split(docs["text"], r"[ \t-\r]+"), "")), F.lit(0)).cast("long")}
+
+
+def cell_rates(rows: DataFrame, targets: dict[str, DataFrame] | None, budget: float) -> DataFrame:
+    """Expected copies of the documents of each cell; ``rows`` has the margins and ``n_tokens`` of every document."""
+    cells = materialise(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
+    given = targets or {}
+    shares = {m: given[m] if m in given else materialise(smoothed_targets(cells, m)) for m in MARGINS}
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    return rake(cells, shares).select(*MARGINS, (F.col("weight") * (budget * total) / F.col("tokens")).alias("rate"))
+
+
+def _copies(rate: Column, seed: int, doc_id: Column) -> Column:
+    chance = F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(1 << 30)) / float(1 << 30)
+    return F.floor(rate + chance)
+
+
 def mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Column | None = None,
             budget: float = 1.0, seed: int = 0) -> DataFrame:
     """The rate and the number of times at which every document enters the mix.
@@ -82,17 +108,32 @@ def mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic:
     source may be taken several times.  Null margins are a value of their own,
     written as an empty string.  Documents without words have rate 0.
     """
-    rows = docs.select(
-        F.col("doc_id").cast("long"), *(F.coalesce(m, F.lit("")).alias(m) for m in MARGINS[:2]),
-        F.coalesce(topic if topic is not None else topic_of(F.col("text")), F.lit("")).alias("topic"),
-        F.coalesce(F.size(F.array_remove(F.split("text", r"[ \t-\r]+"), "")), F.lit(0)).cast("long").alias("n_tokens"))
-    rows = materialise(rows)
-    cells = materialise(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
-    given = targets or {}
-    shares = {m: given[m] if m in given else materialise(smoothed_targets(cells, m)) for m in MARGINS}
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    rates = rake(cells, shares).select(*MARGINS, (F.col("weight") * (budget * total) / F.col("tokens")).alias("rate"))
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    out = rows.join(rates, list(MARGINS), "left").withColumn(
+    rows = materialise(docs.select(F.col("doc_id").cast("long"), *(c.alias(name) for name, c in _cells(docs, topic).items())))
+    out = rows.join(cell_rates(rows, targets, budget), list(MARGINS), "left").withColumn(
         "rate", F.when(F.col("n_tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0))
-    return out.select("doc_id", *MARGINS, "n_tokens", "rate", F.floor(F.col("rate") + chance).alias("copies"))
+    return out.select("doc_id", *MARGINS, "n_tokens", "rate", _copies(F.col("rate"), seed, F.col("doc_id")).alias("copies"))
+
+
+def draw(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Column | None = None, budget: float = 1.0,
+         seed: int = 0) -> DataFrame:
+    """The documents that enter the mix, each once, with the columns ``topic``, ``rate`` and ``copies`` added.
+
+    Rates and copies are those of :func:`mixture`.  Every row is drawn for itself, so repeated
+    rows and rows without an id stay as many as they are.  A new column whose name is taken gets
+    underscores behind it.
+    """
+    cells = _cells(docs, topic)
+    rows = docs.select(*(c.alias(name) for name, c in cells.items()))
+    rates = cell_rates(rows, targets, budget).toDF(*(f"__{m}" for m in MARGINS), "__rate")
+    rates = rates.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(SALTS)).cast("int")
+    same = reduce(Column.__and__, [cells[m] == rates[f"__{m}"] for m in MARGINS], salt == rates["__salt"])
+    copies = _copies(F.col("__rate"), seed, docs["doc_id"].cast("long"))
+    found = docs.join(rates, same).where((cells["n_tokens"] > 0) & (copies > 0))
+    names = []
+    for name in ("topic", "rate", "copies"):
+        while name in docs.columns:
+            name += "_"
+        names.append(name)
+    new = (F.col("__topic"), F.col("__rate"), copies)
+    return found.select(*(docs[c] for c in docs.columns), *(c.alias(n) for c, n in zip(new, names, strict=True)))
