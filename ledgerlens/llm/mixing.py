@@ -122,18 +122,18 @@ def draw(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Co
     rows and rows without an id stay as many as they are.  A new column whose name is taken gets
     underscores behind it.
     """
+    own = [f"__{name}" for name in (*MARGINS, "n_tokens")]
     cells = _cells(docs, topic)
     rows = docs.select(*(c.alias(name) for name, c in cells.items()))
-    rates = cell_rates(rows, targets, budget).toDF(*(f"__{m}" for m in MARGINS), "__rate")
-    rates = rates.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salt = F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(SALTS)).cast("int")
-    same = reduce(Column.__and__, [cells[m] == rates[f"__{m}"] for m in MARGINS], salt == rates["__salt"])
-    copies = _copies(F.col("__rate"), seed, docs["doc_id"].cast("long"))
-    found = docs.join(rates, same).where((cells["n_tokens"] > 0) & (copies > 0))
+    salt = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int")
+    rates = (cell_rates(rows, targets, budget).toDF(*own[:3], "__rate")
+             .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    copies = _copies(F.col("__rate"), seed, F.col("doc_id").cast("long"))
+    found = (docs.select("*", *(c.alias(name) for name, c in zip(own, cells.values(), strict=True)), salt.alias("__salt"))
+             .where("__n_tokens > 0").join(rates, [*own[:3], "__salt"]).withColumn("__copies", copies).where("__copies > 0"))
     names = []
     for name in ("topic", "rate", "copies"):
         while name in docs.columns:
             name += "_"
         names.append(name)
-    new = (F.col("__topic"), F.col("__rate"), copies)
-    return found.select(*(docs[c] for c in docs.columns), *(c.alias(n) for c, n in zip(new, names, strict=True)))
+    return found.select(*docs.columns, *(F.col(c).alias(n) for c, n in zip(("__topic", "__rate", "__copies"), names, strict=True)))
