@@ -61,6 +61,38 @@ def lp_activity_by_provider(pool_logs: DataFrame, chain_txs: DataFrame) -> DataF
                       exact_sub(F.col("added0"), F.col("removed0")).alias("net0"), "first_at", "last_at")
 
 
+def lp_position_returns(pool_logs: DataFrame, chain_txs: DataFrame, pools: DataFrame, minute_prices: DataFrame, as_of: str) -> DataFrame:
+    """What every provider's pool position is worth on ``as_of``, against having kept the tokens put in.
+
+    ``net0`` and ``net1`` are the tokens put in less those taken out.  The position is the provider's
+    share of all liquidity times the pool's reserves.  Tokens are valued at their mean price on the last day
+    that has one.  A missing input, such as the decimals of an unregistered pool, gives NULL.
+    """
+    end = F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp")
+    events = pool_logs.filter((F.col("evt_block_time") < end) & F.col("event_name").isin("swap", "mint", "burn")).dropDuplicates()
+    sign = F.when(F.col("event_name") == "burn", -1).otherwise(1)
+    sums = [exact_sum(F.col(c) * sign) for c in ("amount0", "amount1")]
+    reserves = events.groupBy(F.col("contract_address").alias("pool")).agg(*(x.alias(f"reserve{k}") for k, x in enumerate(sums)))
+    txs = chain_txs.select(F.col("hash").alias("evt_tx_hash"), F.col("from_address").alias("provider"))
+    own = (events.filter("event_name != 'swap'").join(txs, "evt_tx_hash").groupBy(F.col("contract_address").alias("pool"), "provider")
+           .agg(*(x.alias(f"raw{k}") for k, x in enumerate(sums)), exact_sum(F.coalesce("liquidity", raw_zero()) * sign).alias("liquidity")))
+    every = exact_sum("liquidity").over(Window.partitionBy("pool"))
+    share = F.when(every != 0, F.col("liquidity").cast("double") / every.cast("double"))
+    rows = own.withColumn("pool_share", share).join(reserves, "pool")
+    rows = rows.join(pools.select(F.col("pool_address").alias("pool"), "token0_address", "token1_address", "token0_decimals", "token1_decimals"), "pool", "left")
+    daily = (minute_prices.filter((F.col("minute") < end) & F.col("price").isNotNull() & F.col("contract_address").isNotNull()).dropDuplicates()
+             .groupBy("contract_address", F.to_date("minute").alias("day")).agg(F.avg("price").alias("price")))
+    latest = daily.groupBy("contract_address").agg(F.max_by("price", "day").alias("price"))
+    for k in "01":
+        rows = rows.join(latest.select(F.col("contract_address").alias(f"token{k}_address"), F.col("price").alias(f"price{k}")), f"token{k}_address", "left")
+        decimals = F.col(f"token{k}_decimals")
+        rows = rows.withColumn(f"net{k}", scale(f"raw{k}", decimals)).withColumn(
+            f"position{k}", F.col("pool_share") * scale(f"reserve{k}", decimals))
+    held, position = (F.col(f"{x}0") * F.col("price0") + F.col(f"{x}1") * F.col("price1") for x in ("net", "position"))
+    return rows.select("pool", "provider", "net0", "net1", "pool_share", "position0", "position1", held.alias("held_usd"),
+                       position.alias("position_usd"), (position - held).alias("result_usd"))
+
+
 def lp_staking_positions(transfers: DataFrame, lp_token: bytes, staking: bytes, as_of: str,
                          decimals: int = 18) -> DataFrame:
     """Staked, unstaked and current position per wallet in a staking contract."""

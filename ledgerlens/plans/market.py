@@ -83,6 +83,12 @@ def lp_activity_by_provider(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.lp_activity_by_provider(t.pool_logs, t.chain_txs)
 
 
+def lp_position_returns(spark: SparkSession, root: str, as_of: str = D.AS_OF_DATE) -> DataFrame:
+    """Every liquidity provider's position against having kept the tokens."""
+    t = Tables(spark, root)
+    return liquidity.lp_position_returns(t.pool_logs, t.chain_txs, t.pools, t.minute_prices, as_of)
+
+
 def pool_fee_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily fee revenue of every pool's liquidity providers."""
     t = Tables(spark, root)

@@ -87,6 +87,7 @@ JOBS = {
     "wallet_holding_periods": (cohorts.wallet_holding_periods, ["address"]),
     "nav_all_products_daily": (product.nav_all_products_daily, ["set_address", "day"]),
     "product_risk_return": (product.product_risk_return, ["symbol", "period_days"]),
+    "lp_position_returns": (market.lp_position_returns, ["pool", "provider"]),
     "sandwich_trades": (market.sandwich_trades, None),
     "holder_pnl": (cohorts.holder_pnl, ["address"]),
 }
