@@ -10,9 +10,11 @@ confirmed on the full sets, and the components of the linked documents are
 found by alternating star steps on the link table.
 
 A large group of near copies may share every token of a path.  Such a node is
-first compared in parts, each of which also holds the node's first document.
-That joins most copies into one component.  Then all documents of the node
-that are still in different components are compared, block by block.
+first compared in parts, drawn anew in every tree, which joins most copies
+into one component.  Then all documents of the node that are still in
+different components are compared, block by block.  Only one-byte signatures
+meet there.  They tell pages of one template from near copies well enough that
+few texts have to be read again.
 """
 
 from __future__ import annotations
@@ -33,9 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999  # least chance to find a pair that is just similar enough, however crowded its nodes are
 DEPTH = 3
-TOKENS = 64  # least number of minwise tokens, from which similarities are estimated
+BINS = 512  # equal parts of the hash range; the least shingle of each gives a byte of the signature
 NODE_DOCS = 100
-BLOCK_DOCS = 1000  # documents of a crowded node whose tokens are compared with those of another block at once
+BLOCK_DOCS = 1000  # documents of a crowded node whose signatures are compared with those of another block at once
 TEXTS = 200  # texts that are confirmed together
 SLICE = 1 << 15  # shingles hashed at once
 
@@ -46,9 +48,25 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(phrase_hashes(found, min(words, len(found)))) if len(found) else found
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """A byte from the least shingle of each bin, 0 where a bin has none; ``shingles`` are sorted."""
+    edges = np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS)
+    first = np.searchsorted(shingles, edges)
+    held = np.diff(first, append=len(shingles)) > 0
+    out = np.zeros(BINS, np.uint8)
+    out[held] = shingles[first[held]] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def similarities(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Estimated similarity of a signature to each of the others, over the bins that either of the two fills."""
+    filled = np.count_nonzero(others | one, axis=1)
+    return 1 - np.count_nonzero(others != one, axis=1) / np.maximum(filled, 1)
+
+
 def _sketches(batches: Iterable[pa.RecordBatch], words: int, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, tokens = [], [], []
+        sizes, sets, tokens, signatures = [], [], [], []
         for text in byte_texts(batch.column(1)):
             own = shingle_set(text or b"", words)
             sizes.append(len(own))
@@ -57,23 +75,25 @@ def _sketches(batches: Iterable[pa.RecordBatch], words: int, keys: np.ndarray) -
             for at in range(0, len(own), SLICE):
                 np.minimum(least, ((own[at:at + SLICE, None] ^ keys) * keys).min(axis=0), out=least)
             tokens.append((least >> np.uint64(32)).astype(np.uint32).tobytes() if len(own) else None)
+            signatures.append(signature(own).tobytes() if len(own) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(tokens, pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "tokens"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(tokens, pa.binary()),
+             pa.array(signatures, pa.binary())],
+            ["doc_id", "n_shingles", "set_id", "tokens", "signature"])
 
 
 def _alike(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Of each node, the documents whose minwise tokens agree often enough with those of another label."""
+    """Of each node, the documents whose signatures are similar enough to one of another label."""
     found: list[list[int]] = []
     for group in key_groups(batches):
         docs, first = np.unique(group.column(1).to_numpy(), return_index=True)
         labels = group.column(2).to_numpy()[first]
         if labels.min() == labels.max():
             continue
-        tokens = np.frombuffer(b"".join(group.column(3).to_pylist()), np.uint32).reshape(group.num_rows, -1)[first]
+        signatures = np.frombuffer(b"".join(group.column(3).to_pylist()), np.uint8).reshape(group.num_rows, -1)[first]
         close = np.zeros((len(docs), len(docs)), bool)
         for k in range(len(docs) - 1):
-            close[k, k + 1:] = ((tokens[k + 1:] == tokens[k]).mean(axis=1) >= least) & (labels[k + 1:] != labels[k])
+            close[k, k + 1:] = (similarities(signatures[k], signatures[k + 1:]) >= least) & (labels[k + 1:] != labels[k])
         close |= close.T
         some = np.flatnonzero(close.any(axis=0))
         if len(some) <= TEXTS:
@@ -167,31 +187,28 @@ def _nodes(docs: DataFrame, trees: int, depth: int, node_docs: int) -> tuple[Dat
     Each step adds a token to the path and takes only the documents of nodes that are still too large.  The small nodes
     include parts of those that stay too large.
     """
-    def sized(level: int, least: int) -> DataFrame:
+    def sized(level: int) -> DataFrame:
         """Documents by node, which is named by its tree and the tokens that lead to it."""
         path = F.expr(f"substring(tokens, 4 * {depth} * tree + 1, {4 * level})")
         rows = open_docs.join(docs, "doc_id") if level > 1 else open_docs
-        rows = rows.select("doc_id", "tree", "hub", F.xxhash64("tree", path).alias("node"))
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        return materialise(rows.join(sizes.where(F.col("size") >= least), "node"))
+        rows = rows.select("doc_id", "tree", F.xxhash64("tree", path).alias("node"))
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"))
+        return materialise(rows.join(sizes.where(F.col("size") > 1), "node"))
 
     fits = F.col("size") <= node_docs
-    open_docs = docs.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"),
-                            F.lit(None).cast("long").alias("hub"))
-    nodes, level = sized(1, 2), 2
+    open_docs = docs.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    nodes, level = sized(1), 2
     chosen = nodes.where(fits).select("doc_id", "node")
     while level <= depth and not nodes.where(~fits).isEmpty():
-        open_docs = nodes.where(~fits).select("doc_id", "tree", F.coalesce("hub", "first").alias("hub"))
-        nodes = sized(level, 1)
+        open_docs = nodes.where(~fits).select("doc_id", "tree")
+        nodes = sized(level)
         level += 1
         if level > depth:  # what no path splits is compared in parts
             part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") / node_docs))
             ends = nodes.withColumn("node", F.when(fits, F.col("node")).otherwise(F.xxhash64("node", part)))
         else:
             ends = nodes.where(fits)
-        # The first document of a branched node goes along into all that lies below it.
-        hubs = ends.select(F.col("hub").alias("doc_id"), "node").distinct()
-        chosen = chosen.union(ends.select("doc_id", "node")).union(hubs)
+        chosen = chosen.union(ends.select("doc_id", "node"))
     return chosen, nodes.where(~fits).select("node", "doc_id")
 
 
@@ -235,20 +252,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     percent = round(100 * similarity)
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     trees = trees_for(similarity, depth, recall)
-    tokens = max(TOKENS, trees * depth)
-    keys = np.random.default_rng(7).integers(1, 1 << 63, tokens, np.uint64) * np.uint64(2) + np.uint64(1)
+    keys = np.random.default_rng(7).integers(1, 1 << 63, trees * depth, np.uint64) * np.uint64(2) + np.uint64(1)
     sketches = materialise(ids.mapInArrow(
         lambda batches: _sketches(batches, shingle_words, keys),
-        "doc_id long, n_shingles long, set_id binary, tokens binary"))
+        "doc_id long, n_shingles long, set_id binary, tokens binary, signature binary"))
     classes = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     heads = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    heads = heads.select("doc_id", "tokens").dropDuplicates(["doc_id"])
-    # Agreement of the tokens estimates the similarity; four deviations below it no link is lost.
-    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / tokens)
+    heads = heads.select("doc_id", "tokens", "signature").dropDuplicates(["doc_id"])
+    # Four deviations below the threshold: fewer than one link in ten thousand is missed for its estimate.
+    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / BINS)
 
     def linked(nodes: DataFrame) -> DataFrame:
         """Confirmed links between documents of a node (node, doc_id, label) with different labels."""
-        rows = nodes.join(heads, "doc_id").select("node", "doc_id", "label", "tokens")
+        rows = nodes.join(heads, "doc_id").select("node", "doc_id", "label", "signature")
         groups = rows.repartition("node").sortWithinPartitions("node").mapInArrow(
             lambda batches: _alike(batches, least), "members array<long>").distinct()
         members = materialise(groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id")))
@@ -256,7 +272,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         return texts.select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group").mapInArrow(
             lambda batches: _confirmed(batches, shingle_words, percent), "a long, b long")
 
-    nodes, crowded = _nodes(heads, trees, depth, node_docs)
+    nodes, crowded = _nodes(heads.drop("signature"), trees, depth, node_docs)
     links = linked(nodes.withColumn("label", F.col("doc_id")))
     if not crowded.isEmpty():
         links = materialise(links)

@@ -10,6 +10,7 @@ import random
 import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,25 @@ def test_pairs_in_a_large_family_of_form_letters(spark, monkeypatch):
     assert sum(groups[k + 1] == (k,) for k in range(0, 1200, 2)) >= 597
 
 
+@pytest.mark.parametrize("size", [1, 30, 1000, 20_000])
+def test_signatures_tell_similarities(size):
+    rng = np.random.default_rng(size)
+    shared, own, other = (np.unique(rng.integers(0, 1 << 64, n, np.uint64)) for n in (8 * size, size, size))
+    one, two = (near_dedup.signature(np.union1d(shared, x)) for x in (own, other))
+    found = near_dedup.similarities(one, np.stack([one, two, near_dedup.signature(own)]))
+    assert found[0] == 1
+    assert abs(found[1] - 0.8) < 0.071
+    assert abs(found[2] - 1 / 9) < 0.071
+
+
+def test_template_pages_are_told_apart_by_their_signatures():
+    """Made-up pages that are 0.7 alike: nearly none of them has to be read again to rule out a link at 0.85."""
+    form = [f"f{k}" for k in range(200)]
+    pages = [" ".join([*form, *(f"p{k}x{j}" for j in range(40))]).encode() for k in range(300)]
+    signatures = np.stack([near_dedup.signature(near_dedup.shingle_set(page, 3)) for page in pages])
+    assert max(near_dedup.similarities(signatures[k], signatures[k + 1:]).max() for k in range(299)) < 0.78
+
+
 def test_shared_shingles_are_counted_in_slices(monkeypatch):
     monkeypatch.setattr(near_dedup, "SLICE", 50)
     rng = random.Random(9)
