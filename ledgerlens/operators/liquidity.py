@@ -144,3 +144,39 @@ def incentivised_liquidity(transfers: DataFrame, balances: DataFrame, lp_token:
     return out.select("day", "lp_net", "staked_net", "lp_total", "staked_total", "share", "pooled",
                       (F.col("pooled") * F.col("share")).alias("incentivised"),
                       (F.col("pooled") - F.col("pooled") * F.col("share")).alias("other"))
+
+
+def liquidity_rewards(transfers: DataFrame, lp_token: bytes, staking: bytes, as_of: str, budget: float, decimals: int = 18) -> DataFrame:
+    """How each month's ``budget`` is shared among those who stake the LP token, by amount and time staked.
+
+    ``stake_days`` is the stake times the days it was held within the UTC month, up to the end of ``as_of``.
+    A stake below 0, which only missing transfers can cause, counts as 0.  Every wallet's
+    months start from the stake carried over, so one wallet's transfers are spread over its months.
+    """
+    end, stake = F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp"), F.lit(staking)
+    rows = valued_transfers(transfers.filter(
+        (F.col("contract_address") == F.lit(lp_token)) & (F.col("evt_block_time") < end)
+        & ((F.col("to_address") == stake) != (F.col("from_address") == stake))))
+    staked = F.col("to_address") == stake
+    changes = rows.select(
+        F.when(staked, F.col("from_address")).otherwise(F.col("to_address")).alias("wallet"),
+        F.trunc("evt_block_time", "month").alias("month"), F.col("evt_block_time").alias("at"),
+        F.when(staked, F.col("value")).otherwise(-F.col("value")).alias("change")).filter(F.col("wallet") != F.lit(ZERO_ADDRESS))
+    monthly = changes.groupBy("wallet", "month").agg(exact_sum("change").alias("change"))
+    months = monthly.groupBy("wallet").agg(F.min("month").alias("first")).select(
+        "wallet", F.explode(F.sequence("first", F.trunc(F.lit(as_of).cast("date"), "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    before = Window.partitionBy("wallet").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = months.join(monthly, ["wallet", "month"], "left").select(
+        "wallet", "month", F.col("month").cast("timestamp").alias("at"),
+        F.coalesce(exact_running_sum(F.coalesce("change", raw_zero()), before), raw_zero()).alias("change"))
+    in_time = Window.partitionBy("wallet", "month").orderBy("at")
+    month_end = F.least(F.add_months("month", 1).cast("timestamp"), end)
+    until = F.coalesce(F.lead("at").over(in_time), month_end)
+    held = changes.unionByName(opening).select(
+        "wallet", "month", scale(exact_running_sum("change", in_time.rangeBetween(Window.unboundedPreceding, 0)), decimals).alias("stake"),
+        ((F.unix_micros(until) - F.unix_micros("at")) / F.lit(86_400e6)).alias("days"))
+    earned = (held.groupBy("month", "wallet").agg(F.sum(F.greatest("stake", F.lit(0.0)) * F.col("days")).alias("stake_days"))
+              .filter("stake_days > 0"))
+    share = F.col("stake_days") / F.col("total")
+    return (earned.join(earned.groupBy("month").agg(F.sum("stake_days").alias("total")), "month")
+            .select("month", "wallet", "stake_days", share.alias("share"), (share * F.lit(float(budget))).alias("reward")))

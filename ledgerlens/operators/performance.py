@@ -14,10 +14,23 @@ from ledgerlens.functions.units import ZERO_ADDRESS
 from ledgerlens.operators.positions import daily_price, distinct_positions
 from ledgerlens.operators.prices import priced_minutes
 from ledgerlens.operators.transfers import token_supply_daily, valued_transfers
+from ledgerlens.session import materialise
 
 RAW_UNIT = 10 ** 18
 
 
+def _prices_on(days: DataFrame, minute_prices: DataFrame) -> DataFrame:
+    """``days`` (``token``, ``day``) with the token's mean price of the day, or of the latest earlier day that has one."""
+    tokens = days.select("token").distinct()
+    means = (priced_minutes(minute_prices.join(tokens, F.col("contract_address") == F.col("token"), "left_semi"))
+             .groupBy(F.col("contract_address").alias("token"), F.to_date("minute").alias("day")).agg(F.avg("price").alias("price")))
+    return as_of_lookup(days.distinct(), means, ["token"], "day", ["price"])
+
+
+def _components(positions: DataFrame) -> DataFrame:
+    return distinct_positions(positions).select("set_address", "day", F.col("component_address").alias("token"), "real_units")
+
+
 def nav_all_products_daily(positions: DataFrame, minute_prices: DataFrame, transfers: DataFrame, as_of: str,
                            native_symbol: str = "NTV") -> DataFrame:
     """Net asset value per unit, supply and assets under management of every product and day with positions.
@@ -27,11 +40,8 @@ def nav_all_products_daily(positions: DataFrame, minute_prices: DataFrame, trans
     mean of the day, or that of the latest earlier day with one.  Supply is
     mints minus burns up to that day, known to ``as_of``.
     """
-    rows = distinct_positions(positions).select("set_address", "day", F.col("component_address").alias("token"), "real_units")
-    components = rows.select("token").distinct()
-    means = (priced_minutes(minute_prices.join(components, F.col("contract_address") == F.col("token"), "left_semi"))
-             .groupBy(F.col("contract_address").alias("token"), F.to_date("minute").alias("day")).agg(F.avg("price").alias("price")))
-    price = as_of_lookup(rows.select("token", "day").distinct(), means, ["token"], "day", ["price"])
+    rows = _components(positions)
+    price = _prices_on(rows.select("token", "day"), minute_prices)
     value = F.col("real_units") * F.col("price")
     per_day = rows.join(price, ["token", "day"], "left").groupBy("set_address", "day").agg(
         F.count(F.lit(1)).alias("components"),
@@ -47,6 +57,36 @@ def nav_all_products_daily(positions: DataFrame, minute_prices: DataFrame, trans
                       units.alias("supply"), (F.col("nav_usd") * units).alias("aum_usd"))
 
 
+def nav_attribution_monthly(positions: DataFrame, minute_prices: DataFrame) -> DataFrame:
+    """What each component added to a product's net asset value per unit in a month, by price and by changed holdings.
+
+    The value moves in steps from one day with a complete value to the next.  In a step, the earlier units
+    times the change of the price is the price effect, and the change of the units at
+    the later price the units effect, so both add up to the change of the value.
+    A step counts for the month in which it ends.
+    """
+    rows = _components(positions)
+    value = F.col("real_units") * F.col("price")
+    complete = (rows.join(_prices_on(rows.select("token", "day"), minute_prices), ["token", "day"], "left")
+                .groupBy("set_address", "day").agg((F.count(value) == F.count(F.lit(1))).alias("complete")).filter("complete"))
+    following = F.lead("day").over(Window.partitionBy("set_address").orderBy("day"))
+    steps = materialise(complete.select("set_address", F.col("day").alias("start"), following.alias("end")).filter("end IS NOT NULL"))
+    # A component's row counts in the step that starts on its day and in the one that ends there.
+    sides = [rows.withColumnRenamed("day", side).join(steps, ["set_address", side]).select(
+        "set_address", "token", "start", "end", *(F.col("real_units") if side == s else F.lit(0.0) for s in ("start", "end")))
+        .toDF("set_address", "token", "start", "end", "units0", "units1") for side in ("start", "end")]
+    moves = materialise(sides[0].union(sides[1]).groupBy("set_address", "token", "start", "end").agg(
+        F.sum("units0").alias("units0"), F.sum("units1").alias("units1")))
+    price = _prices_on(moves.select("token", F.col("start").alias("day")).union(moves.select("token", "end")), minute_prices)
+    price = materialise(price)
+    for k, side in enumerate(("start", "end")):
+        moves = moves.join(price.toDF("token", side, f"price{k}"), ["token", side], "left")
+    by_price = F.when(F.col("units0") == 0, 0.0).otherwise(F.col("units0") * (F.col("price1") - F.col("price0")))
+    by_units = (F.col("units1") - F.col("units0")) * F.col("price1")
+    return moves.groupBy("set_address", F.col("token").alias("component_address"), F.trunc("end", "month").alias("month")).agg(
+        F.sum(by_price).alias("price_effect_usd"), F.sum(by_units).alias("units_effect_usd"))
+
+
 def daily_closes(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Price at the last priced minute of each key and UTC day (mean of that minute); only prices above 0 count."""
     per_minute = prices.filter(F.col("price") > 0).groupBy(*keys, "minute").agg(F.avg("price").alias("price"))

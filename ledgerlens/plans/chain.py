@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.lookups import normalised_label_type, product_address
-from ledgerlens.operators import audit, balances, prices, registry, tracing, transfers
+from ledgerlens.operators import audit, balances, clusters, prices, registry, tracing, transfers
 from ledgerlens.plans import defaults as D
 from ledgerlens.plans.issuance import issuance_daily_view
 from ledgerlens.sources import Tables
@@ -142,3 +142,9 @@ def fund_trace(spark: SparkSession, root: str, symbol: str = D.PRODUCT, sources:
     if sources is None:
         sources = t.address_labels.filter(normalised_label_type() == "mev bot").select("address")
     return tracing.fund_trace(t.token_transfers.filter(F.col("contract_address") == F.lit(token)), t.address_labels, sources)
+
+
+def owner_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The holder behind every wallet, from known owners and shared deposit addresses."""
+    t = Tables(spark, root)
+    return clusters.owner_clusters(t.token_transfers, t.address_labels, t.wallet_owners)

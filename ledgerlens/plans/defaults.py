@@ -25,3 +25,6 @@ COHORT_SPINE_START = "2022-03-05"
 
 # Streaming fee of the product per year.
 STREAMING_FEE = 0.0195
+
+# Liquidity incentive: tokens paid per month to those who stake the LP token.
+REWARD_BUDGET = 1000.0

@@ -13,6 +13,7 @@ from ledgerlens.plans import defaults as D
 from ledgerlens.plans.issuance import issuance_daily_view, issuance_events_view
 from ledgerlens.plans.market import pool_price_feed_view
 from ledgerlens.plans.storage import job_table_path
+from ledgerlens.plans.tables import write_by_day
 from ledgerlens.session import materialise
 from ledgerlens.sources import Tables
 
@@ -165,6 +166,28 @@ def nav_all_products_daily(spark: SparkSession, root: str, as_of: str = D.AS_OF_
     return performance.nav_all_products_daily(t.set_positions, t.minute_prices, t.token_transfers, as_of, D.NATIVE)
 
 
+def nav_attribution_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Why every product's net asset value moved: price and units effect of each component per month."""
+    t = Tables(spark, root)
+    return performance.nav_attribution_monthly(t.set_positions, t.minute_prices)
+
+
+def liquidity_rewards_payout(spark: SparkSession, root: str, as_of: str = D.AS_OF_DATE, budget: float = D.REWARD_BUDGET) -> DataFrame:
+    """Monthly payout to the stakers of the pool's LP token, published by month.
+
+    A rerun replaces the months' payouts.  Each month also gets a row without a wallet, so
+    that a month in which nobody is paid any more is replaced too.
+    """
+    t = Tables(spark, root)
+    target = job_table_path(spark, root, "liquidity_rewards_payout")
+    paid = liquidity.liquidity_rewards(t.token_transfers, labelled_address(t.address_labels, D.LP_TOKEN_NAME),
+                                       labelled_address(t.address_labels, D.STAKING_NAME), as_of, budget)
+    months = spark.range(1).select(F.explode(F.expr(
+        f"sequence(trunc(DATE'{D.DATA_START}', 'month'), trunc(DATE'{as_of}', 'month'), INTERVAL 1 MONTH)")).alias("month"))
+    write_by_day(paid.unionByName(months, allowMissingColumns=True), target, "overwrite", "month")
+    return spark.read.schema(paid.schema).parquet(target).filter("wallet IS NOT NULL").select(*paid.columns)
+
+
 def product_risk_return(spark: SparkSession, root: str, as_of: str = D.AS_OF_DATE) -> DataFrame:
     """Return, volatility and deepest fall of every product over 30, 90 and 365 days."""
     t = Tables(spark, root)

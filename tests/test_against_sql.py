@@ -88,6 +88,9 @@ JOBS = {
     "nav_all_products_daily": (product.nav_all_products_daily, ["set_address", "day"]),
     "product_risk_return": (product.product_risk_return, ["symbol", "period_days"]),
     "lp_position_returns": (market.lp_position_returns, ["pool", "provider"]),
+    "nav_attribution_monthly": (product.nav_attribution_monthly, ["set_address", "component_address", "month"]),
+    "liquidity_rewards_payout": (product.liquidity_rewards_payout, ["month", "wallet"]),
+    "owner_clusters": (chain.owner_clusters, ["wallet"]),
     "sandwich_trades": (market.sandwich_trades, None),
     "holder_pnl": (cohorts.holder_pnl, ["address"]),
 }
