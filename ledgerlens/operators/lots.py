@@ -11,7 +11,8 @@ it.  The units so missing are the highest lead that the units sent ever had over
 those received, which is a running maximum.
 
 Totals run within a day, on top of those of earlier days, and a long line is cut
-into parts, so one busy holder is spread over many tasks.
+into parts, so one busy holder is spread over many tasks.  A line may be longer than
+38 digits tell; places on it are wide numbers, and plain ones within a part.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.units import ZERO_ADDRESS, scale
+from ledgerlens.functions.units import ZERO_ADDRESS, comparable, narrow, scale, wide, wide_add, wide_double, wide_sub, wide_sum
 from ledgerlens.operators.transfers import valued_transfers
 from ledgerlens.session import materialise
 
 PART_LEGS = 100_000  # receipts and disposals for each part of a holder's line
+PART_UNITS = 1e37  # the longest part, so that places within it fit 38 digits
 ORDER = ("evt_block_time", "evt_tx_hash", "evt_index", "from_address", "to_address", "value")
 UNITS = "decimal(38,0)"
 
@@ -54,46 +56,60 @@ def _located(moves: DataFrame) -> DataFrame:
     sides = F.array(F.struct(F.col("to_holder").alias("holder"), F.col("value").alias("got"), _zero().alias("gave")),
                     F.struct(F.col("from_holder").alias("holder"), _zero().alias("got"), F.col("value").alias("gave")))
     legs = (moves.select(F.struct(*ORDER).alias("place"), "from_address", "owner_id", "usd_price", F.explode(sides).alias("side"))
-            .select("*", "side.*").drop("side").filter("holder IS NOT NULL").withColumn("day", F.to_date("place.evt_block_time")))
+            .select("*", "side.*").drop("side").filter("holder IS NOT NULL").withColumn("day", F.to_date("place.evt_block_time"))
+            .withColumn("got_wide", wide(F.col("got"))).withColumn("gave_wide", wide(F.col("gave"))))
 
     in_day = Window.partitionBy("holder", "day").orderBy("place")
     so_far, before = in_day.rowsBetween(Window.unboundedPreceding, 0), in_day.rowsBetween(Window.unboundedPreceding, -1)
-    legs = (legs.withColumn("got_day", F.sum("got").over(so_far)).withColumn("gave_day", F.sum("gave").over(so_far))
-            .withColumn("lead", (F.col("gave_day") - F.col("got_day")).cast(UNITS))
+    legs = (legs.withColumn("got_day", wide_sum("got_wide", so_far)).withColumn("gave_day", wide_sum("gave_wide", so_far))
+            .withColumn("lead", comparable(wide_sub(F.col("gave_day"), F.col("got_day"))))
             .withColumn("lead_before", F.max("lead").over(before)))
-    days = legs.groupBy("holder", "day").agg(F.sum("got").alias("got"), F.sum("gave").alias("gave"), F.max("lead").alias("lead"),
-                                             F.count("*").alias("legs"))
+    days = legs.groupBy("holder", "day").agg(wide_sum("got_wide").alias("got"), wide_sum("gave_wide").alias("gave"),
+                                             F.max("lead").alias("lead"), F.count("*").alias("legs"))
     earlier = Window.partitionBy("holder").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("holder")
-    days = (days.withColumn("got_before", F.coalesce(F.sum("got").over(earlier), _zero()))
-            .withColumn("gave_before", F.coalesce(F.sum("gave").over(earlier), _zero()))
-            .withColumn("lead", F.col("gave_before") - F.col("got_before") + F.col("lead"))
-            .select("holder", "day", "got_before", "gave_before",
-                    F.greatest(_zero(), F.max("lead").over(earlier)).alias("missing_before"),
-                    F.sum("got").over(whole).alias("line"), F.ceil(F.sum("legs").over(whole) / PART_LEGS).alias("parts")))
+    line = wide_double(wide_sum("got", whole))
+    days = (days.withColumn("got_before", wide_sum("got", earlier)).withColumn("gave_before", wide_sum("gave", earlier))
+            .withColumn("ahead", wide_sub(F.col("gave_before"), F.col("got_before")))
+            .withColumn("lead", comparable(wide_add(F.col("ahead"), F.col("lead"))))
+            .select("holder", "day", "got_before", "gave_before", "ahead", F.max("lead").over(earlier).alias("lead_of_days"), line.alias("line"),
+                    F.greatest(F.ceil(F.sum("legs").over(whole) / PART_LEGS), F.ceil(line / PART_UNITS)).alias("parts")))
     legs = legs.join(days, ["holder", "day"])
-    ahead = F.col("gave_before") - F.col("got_before")
-    legs = (legs.withColumn("missing_before", F.greatest("missing_before", ahead + F.col("lead_before")))
-            .withColumn("missing", F.greatest(_zero(), ahead + F.col("lead") - F.col("missing_before"))))
-    received = F.col("got") > 0
-    end = F.when(received, F.col("got_before") + F.col("got_day")).otherwise(
-        F.col("gave_before") + F.col("gave_day") - F.col("missing_before") - F.col("missing"))
-    return legs.select("holder", "place", "from_address", "owner_id", "usd_price", received.alias("received"),
-                       F.when(received, _zero()).otherwise(F.col("missing")).cast(UNITS).alias("missing"),
-                       (end - F.when(received, F.col("got")).otherwise(F.col("gave") - F.col("missing"))).cast(UNITS).alias("first"),
-                       end.cast(UNITS).alias("end"), (F.col("line").cast("double") / F.col("parts") + 1).cast(UNITS).alias("width"))
+    led = F.when(F.col("lead_before").isNotNull(), comparable(wide_add(F.col("ahead"), F.col("lead_before"))))
+    received, nothing = F.col("got") > 0, wide(_zero())
+    legs = (legs.withColumn("missing_before", F.greatest(nothing, "lead_of_days", led))
+            .withColumn("beyond", comparable(wide_sub(wide_add(F.col("ahead"), F.col("lead")), F.col("missing_before"))))
+            .withColumn("missing", F.when(received | (F.col("beyond") < nothing), _zero()).otherwise(narrow(F.col("beyond"))))
+            .withColumn("end", comparable(F.when(received, wide_add(F.col("got_before"), F.col("got_day"))).otherwise(
+                wide_sub(wide_sub(wide_add(F.col("gave_before"), F.col("gave_day")), F.col("missing_before")), wide(F.col("missing"))))))
+            .withColumn("units", F.when(received, F.col("got")).otherwise(F.col("gave") - F.col("missing"))))
+    return legs.select("holder", "place", "from_address", "owner_id", "usd_price", received.alias("received"), "missing",
+                       comparable(wide_sub(F.col("end"), wide(F.col("units")))).alias("first"), "end",
+                       (F.col("line") / F.col("parts") + 1).cast(UNITS).alias("width"))
+
+
+def _in_part(place: str) -> Column:
+    """The part of the line that ``place`` lies in, and how many units into it."""
+    width = wide(F.col("width"))
+    near = F.floor(wide_double(F.col(place)) / F.col("width").cast("double"))  # at most one off, as doubles are rounded
+    times = near.cast("decimal(19,0)")
+    into = narrow(wide_sub(F.col(place), F.struct((times * width["high"]).alias("high"), (times * width["low"]).alias("low"))))
+    step = F.when(into < 0, -1).when(into >= F.col("width"), 1).otherwise(0)
+    return F.struct((near + step).alias("part"), (into - step * F.col("width")).cast(UNITS).alias("into"))
 
 
 def _shared_units(legs: DataFrame) -> DataFrame:
     """The units that each disposal took from each lot."""
-    parts = legs.filter("end > first").withColumn("part", F.explode(F.expr("sequence(first div width, (end - 1) div width)")))
-    start = F.greatest("first", (F.col("part").cast("decimal(19,0)") * F.col("width")).cast(UNITS))
-    stop = F.least("end", ((F.col("part") + 1).cast("decimal(19,0)") * F.col("width")).cast(UNITS))
-    own = F.struct("first", "place", "from_address", "owner_id", "usd_price", stop.alias("stop"))
+    parts = (legs.filter("end > first").withColumn("from", _in_part("first")).withColumn("to", _in_part("end"))
+             .withColumn("part", F.explode(F.sequence("from.part", "to.part")))
+             .withColumn("start", F.when(F.col("part") == F.col("from.part"), F.col("from.into")).otherwise(_zero()))
+             .withColumn("stop", F.when(F.col("part") == F.col("to.part"), F.col("to.into")).otherwise(F.col("width"))))
+    own = F.struct("first", "place", "from_address", "owner_id", "usd_price", "stop")
     line = Window.partitionBy("holder", "part").orderBy("start", "received")
     so_far = line.rowsBetween(Window.unboundedPreceding, 0)
-    shared = (parts.select("holder", "part", "received", start.alias("start"), F.when(F.col("received"), own).alias("lot"),
-                           F.when(~F.col("received"), own).alias("disposal"))
+    shared = (parts.filter("start < stop")
+              .select("holder", "part", "received", "start", F.when(F.col("received"), own).alias("lot"),
+                      F.when(~F.col("received"), own).alias("disposal"))
               .select("holder", "start", F.lead("start").over(line).alias("next"), F.last("lot", True).over(so_far).alias("lot"),
                       F.last("disposal", True).over(so_far).alias("disposal")))
     units = F.least("next", "lot.stop", "disposal.stop") - F.col("start")

@@ -65,15 +65,16 @@ def found_lots(df):
                     r.units, cut(r.cost_usd), cut(r.proceeds_usd)) for r in rows)
 
 
-@pytest.mark.parametrize("part", [100_000, 7])
-def test_lots_equal_a_replay(spark, monkeypatch, part):
+@pytest.mark.parametrize("part, largest", [(100_000, 10**19), (7, 10**19), (100_000, 10**38), (7, 10**38)])
+def test_lots_equal_a_replay(spark, monkeypatch, part, largest):
+    """Single amounts fit 38 digits; a holder's total may not."""
     monkeypatch.setattr(lots, "PART_LEGS", part)
     rnd = random.Random(part)
     wallets = [ZERO] + [bytes([i]) * 20 for i in range(1, 7)]
     owners = {wallets[1]: 7, wallets[2]: 7, wallets[3]: 8}
     rows = []
     for n in range(500):
-        value = rnd.choice([None, 0, 1, 10**17, 3 * 10**17, rnd.randrange(10**19)])
+        value = rnd.choice([None, 0, 1, 10**17, 3 * 10**17, rnd.randrange(largest)])
         rows.append((START + dt.timedelta(hours=n // 6), bytes([n % 5]) * 32, n, rnd.choice(wallets), rnd.choice(wallets[:5]), value))
     rows += rows[:40]
     table = spark.createDataFrame([(TOKEN, s, r, None if v is None else Decimal(v), t, n, tx, n) for t, tx, n, s, r, v in rows], SCHEMAS["token_transfers"])
