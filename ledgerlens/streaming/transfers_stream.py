@@ -27,14 +27,14 @@ from ledgerlens.session import ensure_utc
 from ledgerlens.sources import SCHEMAS, read_stream, table_path
 
 
-def transfer_files(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
+def transfer_files(spark: SparkSession, source: str) -> DataFrame:
     """The transfer files under ``source`` as a stream; a batch names the file of each of its rows."""
-    stream = read_stream(spark, source, SCHEMAS["token_transfers"], max_files_per_trigger)
+    stream = read_stream(spark, source, SCHEMAS["token_transfers"])
     return stream.select(F.col("_metadata.file_path").alias("file"))
 
 
 def files_of(batch: DataFrame) -> list[str]:
-    """The files of a micro-batch, at most as many as the stream takes at a time."""
+    """Names of the files of a micro-batch."""
     return sorted(r["file"] for r in batch.distinct().collect())
 
 

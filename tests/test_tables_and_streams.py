@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +139,16 @@ def test_hourly_stream_matches_batch(spark, table_root, scratch_dir):
     assert as_set(out, cols) == as_set(batch.select(*cols), cols)
 
 
+def test_many_waiting_files_make_one_batch(spark, sf001, scratch_dir):
+    """Each further batch would read and write the same days again."""
+    source, checkpoint = f"{scratch_dir}/incoming", f"{scratch_dir}/ckpt"
+    rows = read_table(spark, sf001, "token_transfers")
+    rows.repartition(20).write.parquet(source)
+    out = transfers_stream.hourly_transfer_stream(spark, source, f"{scratch_dir}/rows", f"{scratch_dir}/totals", checkpoint)
+    assert out.agg(F.sum("transfers")).first()[0] == rows.dropDuplicates().count()
+    assert len(list(Path(checkpoint, "commits").glob("[0-9]*"))) == 1
+
+
 def test_issuance_stream_with_late_router_logs(spark, table_root, scratch_dir):
     logs = read_table(spark, table_root, "issuance_logs")
     routers = read_table(spark, table_root, "router_logs")
