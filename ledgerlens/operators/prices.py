hourly_price_fill: fill gaps after the window, not before it

Symptom: The hourly price fill spilled to disk on larger price tables and took most of its time sorting hours that have no price.
Evidence: Every hour of every token was generated first, then shuffled and sorted with the prices: 22.7 million rows for 0.4 million priced hours at ten times sf0.1. On 10.3 million price rows (local run, 8 cores, 4 GB) this spilled 1,633 MB.
Fix: The window now reads only the hours with a price and finds where each price stops being the latest. The hours in between are laid out after it. The price table is read once instead of twice. The pool price feeds use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 393 s, shuffle 2.01 -> 0.23 GB, spill 0.80 -> 0.00 GB, read 0.33 -> 0.16 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 940 -> 134 MB; at 6 GB of input CPU 3311 -> 1686 s, shuffle 11.68 -> 0.98 GB, spill 0.71 -> 0.00 GB, read 1.95 -> 0.97 GB, longest task 386 -> 147 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 782 -> 438 s, shuffle 2.01 -> 0.23 GB, spill 0.80 -> 0.00 GB, read 0.33 -> 0.16 GB, longest task 62 -> 30 s, peak JVM execution memory of a task 940 -> 134 MB.

@@ -2,8 +2,8 @@
 
 A token is ``(symbol, contract_address)``; the native asset has a NULL
 contract address and is its own token.  Grouping and windows treat NULL
-keys as equal, so no null-safe join is needed: gap filling unions a spine
-with the facts and aggregates instead of joining.
+keys as equal, so no null-safe join is needed: gap filling reads the facts
+with one window and spreads each over the buckets up to the next.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timeseries import as_of_lookup, bucket, spine
+from ledgerlens.functions.timeseries import GRAIN_STEP, as_of_lookup, bucket, spine
 
 TOKEN = ["symbol", "contract_address"]
 
@@ -34,25 +34,20 @@ def fill_gaps(facts: DataFrame, keys: Sequence[str], time_col: str, value_cols:
     """Dense series per key from its first fact bucket to ``end`` with forward fill.
 
     ``facts`` has one row per (keys, time_col).  Adds ``filled`` = true for
-    buckets without a fact.  Spine rows and fact rows are unioned and read
-    with one window per key ordered by (bucket, fact before spine): the
-    latest non-NULL value up to a spine row is its filled value, and the
-    row just before it tells whether the bucket had a fact.  One shuffle
-    by key; a key's window holds one spine row and at most one fact row
-    per bucket.  NULL keys (the native asset) group together.
+    buckets without a fact.  A window per key over the facts alone finds the
+    latest non-NULL values and the bucket where each fact's stretch ends; the
+    stretches are laid out bucket by bucket after it, so dense rows are never
+    shuffled or sorted.  A key's window holds one row per bucket with a fact.
+    NULL keys (the native asset) group together.
     """
     keys = list(keys)
-    starts = facts.groupBy(*keys).agg(F.min(time_col).alias("_first"))
-    grid = spine(starts, keys, "_first", end, grain, out_col=time_col).withColumn("_side", F.lit(1))
-    marked = facts.select(*keys, time_col, *value_cols, F.lit(0).alias("_side"))
-    rows = marked.unionByName(grid, allowMissingColumns=True)
-    order = Window.partitionBy(*keys).orderBy(time_col, "_side")
+    order = Window.partitionBy(*keys).orderBy(time_col)
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    had_fact = (F.lag("_side").over(order) == 0) & (F.lag(time_col).over(order) == F.col(time_col))
-    out = rows.select(*keys, time_col, "_side",
-                      *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
-                      (~F.coalesce(had_fact, F.lit(False))).alias("filled"))
-    return out.filter(F.col("_side") == 1).drop("_side")
+    before_next = F.lead(time_col).over(order) - F.expr(GRAIN_STEP[grain])
+    stretches = facts.select(*keys, *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in value_cols],
+                             F.col(time_col).alias("_fact"), F.least(before_next, end).alias("_until"))
+    out = spine(stretches, [*keys, *value_cols, "_fact", "_until"], "_fact", F.col("_until"), grain, out_col=time_col)
+    return out.select(*keys, time_col, *value_cols, (F.col(time_col) > F.col("_fact")).alias("filled"))
 
 
 def hourly_price_fill(minute_prices: DataFrame, as_of_hour: str) -> DataFrame:

@@ -103,6 +103,14 @@ def test_fact_grain_jobs_gather_only_aggregates(spark, sf001, name):
     assert "CartesianProduct" not in plan
 
 
+@pytest.mark.parametrize("job", [market.hourly_price_fill, market.pool_price_feed])
+def test_filled_hours_are_laid_out_last(spark, sf001, job):
+    """Only hours with a price are shuffled and sorted, not the many more hours of the filled series."""
+    above, explode, _ = plan_text(job(spark, sf001)).partition("Generate explode(sequence")
+    assert explode
+    assert not any(step in above for step in ("Exchange", "Sort", "Window"))
+
+
 def test_no_python_in_any_batch_plan(spark, sf001):
     jobs = [chain.top_tokens_daily, chain.wallet_first_seen, market.dex_volume_by_project, product.market_premium,
             cohorts.repeat_buyers, product.leveraged_staking_yield, market.trade_dedup]

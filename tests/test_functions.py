@@ -17,6 +17,7 @@ from ledgerlens.functions.timeseries import (
     spine_state,
 )
 from ledgerlens.functions.units import exact_running_sum, exact_sum, scale
+from ledgerlens.operators.prices import fill_gaps
 from ledgerlens.operators.wallets import exposure_bucket, trim_to_mature_days
 
 
@@ -41,6 +42,32 @@ def test_two_level_running_total_equals_brute_force(spark):
         assert abs(got[(k, ts)] - want) < 1e-9
 
 
+def test_gap_filling_equals_brute_force(spark):
+    rnd = random.Random(5)
+    start, hour = dt.datetime(2022, 1, 1), dt.timedelta(hours=1)
+    end = start + 60 * hour
+    # Some facts lie after the end, some values are NULL, and one key is NULL.
+    times = [(k, start + h * hour) for k in (None, 1, 2) for h in sorted(rnd.sample(range(3, 80), 15))]
+    facts = [(k, t, *(None if rnd.random() < 0.4 else rnd.randrange(100) for _ in range(2))) for k, t in times]
+    facts += [(3, end, None, 1), (4, end + hour, 1, 1)]
+    # A fact without a time is older than all others; alone it starts no series.
+    facts += [(1, None, 7, 8), (3, None, 9, 9), (5, None, 1, 1)]
+    want = {}
+    for key in {f[0] for f in facts}:
+        own = sorted((f for f in facts if f[0] == key), key=lambda f: f[1] or dt.datetime.min)
+        timed = [f[1] for f in own if f[1]]
+        at = min(timed, default=end + hour)
+        while at <= end:
+            past = [f for f in own if f[1] is None or f[1] <= at]
+            latest = [next((f[i] for f in reversed(past) if f[i] is not None), None) for i in (2, 3)]
+            want[key, at] = (*latest, at not in timed)
+            at += hour
+    df = spark.createDataFrame(facts, "k int, ts timestamp, a int, b int")
+    got = fill_gaps(df, ["k"], "ts", ["a", "b"], F.lit(end), "hour").collect()
+    assert len(got) == len(want)
+    assert {(r.k, r.ts): (r.a, r.b, r.filled) for r in got} == want
+
+
 def test_spine_state_equals_brute_force(spark):
     rnd = random.Random(31)
     start = dt.datetime(2022, 1, 1)
