@@ -103,12 +103,12 @@ def test_fact_grain_jobs_gather_only_aggregates(spark, sf001, name):
     assert "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("job", [market.hourly_price_fill, market.pool_price_feed])
+@pytest.mark.parametrize("job", [market.hourly_price_fill, market.pool_price_feed, market.pool_price_feed_all_pools])
 def test_filled_hours_are_laid_out_last(spark, sf001, job):
-    """Only hours with a price are shuffled and sorted, not the many more hours of the filled series."""
+    """Only hours with a price are shuffled, sorted and joined, not the many more hours of the filled series."""
     above, explode, _ = plan_text(job(spark, sf001)).partition("Generate explode(sequence")
     assert explode
-    assert not any(step in above for step in ("Exchange", "Sort", "Window"))
+    assert not any(step in above for step in ("Exchange", "Sort", "Window", "Join"))
 
 
 def test_no_python_in_any_batch_plan(spark, sf001):

@@ -17,8 +17,9 @@ from ledgerlens.functions.timeseries import (
     spine_state,
 )
 from ledgerlens.functions.units import exact_running_sum, exact_sum, scale
-from ledgerlens.operators.prices import fill_gaps
+from ledgerlens.operators.prices import fill_gaps, pool_price_feed_all_pools
 from ledgerlens.operators.wallets import exposure_bucket, trim_to_mature_days
+from ledgerlens.sources.schemas import POOL_LOGS
 
 
 def minute_series(seed: int = 7, keys: int = 3, rows: int = 400):
@@ -68,6 +69,21 @@ def test_gap_filling_equals_brute_force(spark):
     assert {(r.k, r.ts): (r.a, r.b, r.filled) for r in got} == want
 
 
+def test_pool_feed_counts_the_swaps_of_each_hour(spark):
+    def swap(pool, hour, index, amount0, amount1):
+        amounts = [None if a is None else Decimal(a) for a in (amount0, amount1, None)]
+        return pool, "swap", dt.datetime(2022, 1, 1, hour, 30), b"t", index, b"s", *amounts
+
+    a, b = b"a" * 20, b"b" * 20
+    rows = [swap(a, 1, 1, 2, -4), swap(a, 1, 1, 2, -4), swap(a, 1, 2, -1, 4),  # one comes twice
+            swap(a, 3, 3, 0, 5), swap(a, 4, 4, 1, None), swap(a, 6, 5, 1, 1),  # no ratio at 3 and 4; 6 is after the end
+            swap(None, 4, 6, 1, 3), swap(b, 7, 7, 1, 1)]
+    feed = pool_price_feed_all_pools(spark.createDataFrame(rows, POOL_LOGS), "2022-01-01 05:00:00").collect()
+    got = sorted((bytes(r.pool or b""), r.hour.hour, r.ratio_mean, r.swaps, r.filled) for r in feed)
+    assert got == [(b"", 4, 3.0, 0, False), (b"", 5, 3.0, 0, True),  # swaps without a pool are not counted
+                   (a, 1, 3.0, 2, False), (a, 2, 3.0, 0, True), (a, 3, 3.0, 0, True), (a, 4, 3.0, 1, False), (a, 5, 3.0, 0, True)]
+
+
 def test_spine_state_equals_brute_force(spark):
     rnd = random.Random(31)
     start = dt.datetime(2022, 1, 1)
