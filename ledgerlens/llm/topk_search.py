op8_top_matches: score queries in groups with one matrix product

Symptom: The search for the best matches of vectors used far more CPU than its multiplications need, nearly all of it in Python.
Evidence: Each query was scored alone, with about twenty small numpy steps and copies of most of the shard's weights. Of 914 CPU seconds a GB, 711 were Python's. The search alone took 33.5 s for 2,565 queries over 51,282 vectors.
Fix: 64 queries are scored together: one matrix product covers the essential terms, and the other terms are still probed only for vectors that can compete. Terms count as essential until the rest add little, because probing many vectors costs more than the product.
Effect: at 0.6 GB of input CPU 192 -> 165 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4117 -> 1100 s, shuffle 13.10 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 183 -> 167 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,11 +1,12 @@
 """Exact top-k search over vectors by inner product, pruned with MaxScore.
 
 Every component of a vector is a term, its value the term's weight, and a
-shard of vectors keeps one posting column per term.  For a query the terms are
-ordered by the most they can add to a score.  The essential ones, without
-which no vector of the shard can reach the query's current k-th score, are
-traversed for all vectors; the others are probed only for vectors that can
-still compete.  The best of all shards are merged by query.
+shard of vectors keeps one posting column per term.  For a group of queries the
+terms are ordered by the most they can add to a score.  The essential ones,
+without which no vector of the shard can reach a query's k-th score, are
+traversed for all vectors and queries of the group in one matrix product; the
+others are probed only for vectors that can still compete.  The best of all
+shards are merged by query.
 
 Queries and vectors meet in blocks: each pair of a query block and a shard is
 one row of work, so neither side is ever held whole.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 1024
+GROUP_QUERIES = 64  # queries that are scored together; bounds the scores held at once
 PROBED_TERMS = 8  # terms probed before vectors are dropped again
 
 
@@ -43,41 +45,43 @@ def _matrix(ids: bytes, terms: int, weights: bytes, width: int) -> tuple[np.ndar
     return ids_, np.pad(own, ((0, 0), (0, width - terms)))
 
 
-def max_score(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, own: int | None,
-              k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of the ``k`` best vectors of a shard for one query, ties to earlier rows.
+def max_score(queries: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, own: np.ndarray,
+              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and score of each query's ``k`` best vectors of a shard, ties to earlier vectors.
 
-    ``postings`` has a row per term and a column per vector; ``low`` and
-    ``high`` bound each term's weights; ``own`` is left out.
+    ``queries`` has a row per query, ``postings`` a row per term and a column
+    per vector; ``low`` and ``high`` bound each term's weights; ``own`` is the
+    column that a query leaves out, -1 for none.
     """
-    most = np.maximum(query * low, query * high)  # what each term adds at most
-    order = np.argsort(-most, kind="stable")
-    rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)  # most that the terms from here on add
-    count, lead = postings.shape[1], -(-len(order) // 4)
-    # The k-th full score of the vectors that lead after the strongest terms is a lower bound of the k-th best.
-    ahead = query[order[:lead]] @ postings[order[:lead]]
-    if own is not None:
-        ahead[own] = ahead.min()
-    seeds = np.argpartition(-ahead, 2 * k)[:2 * k] if count > 2 * k else np.arange(count)
-    known = query @ postings[:, seeds[seeds != own]]
-    bar = np.partition(known, len(known) - k)[len(known) - k] if len(known) >= k else -np.inf
-    # Essential: without them the other terms can't lift a vector to the bar.
-    essential = int(np.argmax(rest < bar)) if (rest < bar).any() else len(order)
-    rows = np.arange(count)
-    scores = query[order[:essential]] @ postings[order[:essential]]
-    at = essential
-    while True:
-        stays = scores + rest[at] >= bar
-        rows, scores = rows[stays], scores[stays]
-        if at >= len(order):
-            break
-        terms = order[at:at + PROBED_TERMS]
-        scores = scores + query[terms] @ postings[np.ix_(terms, rows)]
-        at += len(terms)
-    if own is not None:
-        scores, rows = scores[rows != own], rows[rows != own]
-    best = np.lexsort((rows, -scores))[:k]
-    return rows[best], scores[best]
+    most = np.maximum(queries * low, queries * high)  # what each term adds at most
+    order = np.argsort(-most.max(axis=0), kind="stable")
+    queries, postings = queries[:, order], postings[order]
+    rest = np.zeros((len(queries), len(order) + 1), queries.dtype)  # most that the terms from here on add
+    rest[:, :-1] = np.cumsum(most[:, order[::-1]], axis=1)[:, ::-1]
+    # The k-th score among some of the vectors is a lower bound of the k-th best; one more, as a query may be among them.
+    known = queries @ (postings[:, ::4] if postings.shape[1] > 8 * k else postings)
+    last = max(known.shape[1] - k - 1, 0)
+    bar = np.partition(known, last, axis=1)[:, last]
+    # Essential: all but the last terms that together add less than an eighth of the bar; with more of them left out, too many
+    # vectors would have to be probed.
+    spare = (rest < bar[:, None] / 8).all(axis=0)
+    at = int(np.argmax(spare)) if spare.any() else len(order)
+    scores = queries[:, :at] @ postings[:at]
+    competes = scores + rest[:, at, None] >= bar[:, None]
+    query, vector = np.unravel_index(np.flatnonzero(competes), competes.shape)
+    scores = scores[query, vector]
+    while at < len(order):
+        terms = slice(at, at + PROBED_TERMS)
+        scores = scores + (queries[query, terms] * postings[terms, vector].T).sum(axis=1)
+        at = min(terms.stop, len(order))
+        stays = scores + rest[query, at] >= bar[query]
+        query, vector, scores = query[stays], vector[stays], scores[stays]
+    others = vector != own[query]
+    query, vector, scores = query[others], vector[others], scores[others]
+    best = np.lexsort((-scores, query))
+    asked = query[best]
+    best = best[np.arange(len(best)) - np.searchsorted(asked, asked) < k]  # each query's first k
+    return query[best], vector[best], scores[best]
 
 
 def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -90,14 +94,14 @@ def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             kind = np.float32 if reach < 1 << 24 else np.float64 if reach < 1 << 53 else np.int64  # whole numbers stay exact
             postings = np.ascontiguousarray(vectors.T.astype(kind))
             low, high = postings.min(axis=1), postings.max(axis=1)
-            place = np.searchsorted(ids, q_ids)
-            found = []
-            for query_id, query, at in zip(q_ids, queries.astype(kind), place, strict=True):
-                own = int(at) if at < len(ids) and ids[at] == query_id else None
-                rows, scores = max_score(query, postings, low, high, own, k)
-                found.append((np.full(len(rows), query_id), ids[rows], scores.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
-                                             ["query_id", "vec_id", "score"])
+            place = np.minimum(np.searchsorted(ids, q_ids), len(ids) - 1)
+            own = np.where(ids[place] == q_ids, place, -1)
+            for start in range(0, len(q_ids), GROUP_QUERIES):
+                group = slice(start, start + GROUP_QUERIES)
+                query, vector, scores = max_score(queries[group].astype(kind), postings, low, high, own[group], k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (q_ids[group][query], ids[vector], scores.astype(np.int64))],
+                    ["query_id", "vec_id", "score"])
 
 
 def top_matches(vectors: DataFrame, is_query: Column, scale: float = 64.0, k: int = 20) -> DataFrame:

@@ -236,6 +236,25 @@ def test_top_matches_equal_all_scores(spark, monkeypatch, size):
     assert {q: v for q, v in found.items()} == want
 
 
+@pytest.mark.parametrize("kind", [np.float32, np.int64])
+@pytest.mark.parametrize("count", [1, 5, 60, 900])
+def test_best_matches_of_a_group_of_queries(kind, count):
+    """Weights fade from term to term, so that the last terms are probed for few vectors; many scores are equal."""
+    rng = np.random.default_rng(count)
+    spread = np.array([60, 60, 60, 40, 30, 20, 9, 4, 2, 1, 1, 1, 1, 0, 0, 0, 1, 0, 1, 1])
+    vectors = rng.integers(-spread, spread + 1, (count, len(spread)))
+    vectors[::3] = vectors[0]
+    own = np.array([0, count - 1, -1, -1])
+    queries = np.concatenate([vectors[own[:2]], rng.integers(-spread, spread + 1, (1, len(spread))), np.zeros((1, len(spread)), int)])
+    postings = np.ascontiguousarray(vectors.T.astype(kind))
+    found = topk_search.max_score(queries.astype(kind), postings, postings.min(axis=1), postings.max(axis=1), own, 5)
+    want = []
+    for k, scores in enumerate((queries @ vectors.T).tolist()):
+        others = sorted((-score, v) for v, score in enumerate(scores) if v != own[k])
+        want += [(k, v, -score) for score, v in others[:5]]
+    assert list(zip(*(c.tolist() for c in found), strict=True)) == want
+
+
 def test_token_counts_and_cache(spark, scratch_dir):
     from tokenizers import Tokenizer
 
